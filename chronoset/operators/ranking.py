@@ -9,9 +9,13 @@ _LOCAL_BITS = 33  # monotonically_increasing_id keeps the record number in its l
 
 
 def dense_positions(
-    df: DataFrame, key: str, out: str = "pos", start: int = 0, num_partitions: int | None = None
+    df: DataFrame, key, out: str = "pos", start: int = 0, num_partitions: int | None = None
 ) -> DataFrame:
-    """Add ``out`` = ``start`` + number of rows with a smaller ``key``; ``key`` must be unique.
+    """Add ``out`` = ``start`` + number of rows before it in ascending ``key`` order.
+
+    ``key`` is a column name or a list of them (ascending, nulls first, NaN last). Rows
+    equal in every key column take consecutive positions in some order; for other rows the
+    numbering is exact and repeatable.
 
     A global ``row_number()`` would sort every row in one task. Instead the rows are range
     partitioned on ``key`` and sorted inside each partition; a row's place is its record
@@ -20,9 +24,10 @@ def dense_positions(
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [key] if isinstance(key, str) else list(key)
     ranged = (
-        df.repartitionByRange(n, F.col(key))
-        .sortWithinPartitions(key)
+        df.repartitionByRange(n, *[F.col(k) for k in keys])
+        .sortWithinPartitions(*keys)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright(F.col("_mid"), _LOCAL_BITS))
         .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))

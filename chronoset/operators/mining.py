@@ -36,7 +36,7 @@ def baskets(instances: DataFrame, groups: list[str] | None = None, seq: str = "s
     """
     groups = groups or []
     return instances.groupBy(*groups, seq).agg(
-        F.array_sort(F.collect_set(F.col(event))).alias("labels")
+        F.sort_array(F.collect_set(F.col(event))).alias("labels")
     ).withColumnRenamed(seq, "seq_id")
 
 
@@ -118,7 +118,7 @@ def _restrict(b: DataFrame, labels: DataFrame, groups: list[str]) -> DataFrame:
         b.select(*groups, "seq_id", F.explode("labels").alias("event"))
         .join(labels.select(*groups, "event"), [*groups, "event"], "left_semi")
     )
-    return kept.groupBy(*groups, "seq_id").agg(F.array_sort(F.collect_list("event")).alias("labels"))
+    return kept.groupBy(*groups, "seq_id").agg(F.sort_array(F.collect_list("event")).alias("labels"))
 
 
 def candidate_pairs(level1: DataFrame, self_pairs: bool = True) -> DataFrame:

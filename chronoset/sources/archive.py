@@ -32,7 +32,7 @@ def archive_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     raw = read_table(spark, data_dir, "seq_archive").select(
         "seq_id",
-        F.array_sort(F.array_distinct(F.filter(
+        F.sort_array(F.array_distinct(F.filter(
             F.transform(F.coalesce(F.col("instances"), F.array()), lambda x: x["event"]),
             lambda e: e.isNotNull()))).alias("labels"),
     )

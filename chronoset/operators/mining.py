@@ -258,3 +258,29 @@ def threshold_profile(b: DataFrame, n, steps: int = 20) -> DataFrame:
         F.when(F.col("k") == 0, (f * (f + 1) / 2).cast("bigint"))
         .otherwise(F.coalesce(F.col("n_observed"), F.lit(0))).cast("bigint").alias("n_pairs"),
     )
+
+
+def patterns_from_counts(singles: DataFrame, pairs: DataFrame, min_support: float,
+                         min_confidence: float | None = None, self_pairs: bool = True) -> DataFrame:
+    """The two-level table from precomputed counts, for many thresholds over one pass.
+
+    ``singles`` is (event, seq_count, support) for every label, ``pairs`` the scored
+    observed pairs (event_a, event_b, seq_count, support, confidence).
+    """
+    s = F.lit(float(min_support))
+    level1 = singles.filter(F.col("support") >= s).withColumn("confidence", F.lit(1.0))
+    level2 = pairs.filter(F.col("support") >= s)
+    if min_support <= 0.0:
+        cands = candidate_pairs(level1, self_pairs)
+        missing = cands.join(pairs.select("event_a", "event_b"), ["event_a", "event_b"], "left_anti")
+        level2 = level2.unionByName(missing.select(
+            "event_a", "event_b", F.lit(0).cast("bigint").alias("seq_count"),
+            F.lit(0.0).alias("support"), F.lit(0.0).alias("confidence")))
+    if not self_pairs:
+        level2 = level2.filter(F.col("event_a") != F.col("event_b"))
+    if min_confidence is not None:
+        level2 = level2.filter(F.col("confidence") >= F.lit(float(min_confidence)))
+    one = level1.select(F.lit(1).alias("level"), F.col("event").alias("event_a"),
+                        F.lit(None).cast("string").alias("event_b"), "seq_count", "support", "confidence")
+    two = level2.select(F.lit(2).alias("level"), "event_a", "event_b", "seq_count", "support", "confidence")
+    return one.unionByName(two).select(*_pattern_types())

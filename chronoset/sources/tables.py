@@ -25,3 +25,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(data_dir, name))
+
+
+def table_glob(data_dir: str, name: str) -> str:
+    """A path pattern matching table ``name`` whether it is one file or a folder of files.
+
+    File streams watch patterns or folders, not single files; the pattern lets a stream
+    read a stored table as its source.
+    """
+    return os.path.join(data_dir, f"{name}.parque[t]")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronoset.operators import index, mining
+from chronoset.plans.log_inputs import pattern_sql
 from chronoset.schemas import SEQUENCES, check_threshold
 from chronoset.session import fresh_dir, scalar
 from chronoset.sources import archive
@@ -85,3 +86,39 @@ def write_json_lines(sequences: DataFrame, path: str) -> DataFrame:
     back with the declared schema; doubles are written in round-trip form."""
     sequences.select("seq_id", "instances").write.mode("overwrite").json(path)
     return sequences.sparkSession.read.schema(SEQUENCES).json(path)
+
+
+# Reference SQL (DuckDB) for the archive jobs.
+ARCHIVE_CTE = """
+arc AS (SELECT DISTINCT ON (seq_id) seq_id, instances FROM seq_archive),
+flat AS (
+  SELECT seq_id, i - 1 AS pos, instances[i].event AS event, instances[i].t_start AS t_start,
+         instances[i].t_end AS t_end
+  FROM arc, range(1, coalesce(len(instances), 0) + 1) t(i)
+),
+presence AS (SELECT DISTINCT seq_id, event FROM flat WHERE event IS NOT NULL)"""
+
+ARCHIVE_N = "(SELECT count(DISTINCT seq_id) FROM seq_archive)::DOUBLE"
+
+FLATTEN_SEQUENCES_SQL = f"""WITH {ARCHIVE_CTE}
+SELECT seq_id, pos::INT AS pos, event, t_start, t_end FROM flat
+"""
+
+MAP_TO_ROWS_SQL = f"""WITH {ARCHIVE_CTE}
+SELECT event, seq_id, count(*)::INT AS n_intervals FROM flat WHERE event IS NOT NULL GROUP BY 1, 2
+"""
+
+ALL_PAIR_SCORES_SQL = f"""WITH {ARCHIVE_CTE},
+singles AS (SELECT event, count(*) AS seq_count FROM presence GROUP BY event),
+pairs AS (
+  SELECT a.event AS event_a, b.event AS event_b, count(*) AS seq_count
+  FROM presence a JOIN presence b ON a.seq_id = b.seq_id AND a.event <= b.event GROUP BY 1, 2
+)
+SELECT a.event AS event_a, b.event AS event_b, coalesce(p.seq_count, 0) AS seq_count,
+       coalesce(p.seq_count, 0) / {ARCHIVE_N} AS support,
+       coalesce(p.seq_count, 0) / greatest(a.seq_count, b.seq_count)::DOUBLE AS confidence
+FROM singles a JOIN singles b ON a.event <= b.event
+LEFT JOIN pairs p ON p.event_a = a.event AND p.event_b = b.event
+"""
+
+ARCHIVE_PATTERNS_SQL = pattern_sql(ARCHIVE_CTE, ARCHIVE_N, 0.6)

@@ -40,3 +40,14 @@ def demo_generate_and_mine(spark: SparkSession, data_dir: str, spec_id: int = 1,
     b = seqs.select("seq_id", F.sort_array(F.array_distinct(F.transform("instances", lambda x: x["event"]))).alias("labels"))
     n = specs.select(F.sum("n_sequences")).scalar()
     return mining.mine_patterns(b, n, min_support)
+
+
+# Reference SQL (DuckDB): with at least one occurrence of every label in every sequence
+# (spec 1), the demo result is every label and every pair at support and confidence 1.
+DEMO_PATTERNS_SQL = """
+WITH spec AS (SELECT n_sequences, unnest(labels) AS event FROM synth_specs WHERE spec_id = 1)
+SELECT 1 AS level, event AS event_a, NULL AS event_b, n_sequences AS seq_count, 1.0 AS support,
+       1.0 AS confidence FROM spec
+UNION ALL
+SELECT 2, a.event, b.event, a.n_sequences, 1.0, 1.0 FROM spec a JOIN spec b ON a.event <= b.event
+"""

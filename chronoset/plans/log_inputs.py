@@ -42,3 +42,46 @@ def episode_count(spark: SparkSession, data_dir: str) -> Column:
 def episode_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per episode holding any current instance: its sorted distinct labels."""
     return baskets(episode_instances(spark, data_dir))
+
+
+# Reference SQL (DuckDB) building blocks: current instances, episode instances, presence
+# and N, as common table expressions over the stored tables.
+CURRENT_LOG_CTE = """
+cur AS (
+  SELECT * EXCLUDE (rk) FROM (
+    SELECT *, row_number() OVER (PARTITION BY inst_id ORDER BY rev DESC) AS rk FROM interval_log
+  ) WHERE rk = 1 AND NOT deleted
+),
+ep_inst AS (
+  SELECT * FROM cur
+  WHERE seq_id IS NOT NULL AND event IS NOT NULL AND seq_id IN (SELECT seq_id FROM episodes)
+),
+presence AS (SELECT DISTINCT seq_id, event FROM ep_inst)"""
+
+EPISODE_N = "(SELECT count(*) FROM episodes)::DOUBLE"
+
+
+def pattern_sql(ctes: str, n_expr: str, min_support: float, min_confidence: float | None = None,
+                presence: str = "presence") -> str:
+    """Reference SQL for the two-level pattern table over a (seq_id, event) presence table."""
+    conf = "" if min_confidence is None else f" AND p.seq_count / greatest(a.seq_count, b.seq_count)::DOUBLE >= {min_confidence!r}"
+    return f"""WITH {ctes},
+singles AS (
+  SELECT event, count(*) AS seq_count, count(*) / {n_expr} AS support FROM {presence} GROUP BY event
+), level1 AS (SELECT * FROM singles WHERE support >= {min_support!r}),
+pairs AS (
+  SELECT a.event AS event_a, b.event AS event_b, count(*) AS seq_count
+  FROM {presence} a JOIN {presence} b ON a.seq_id = b.seq_id AND a.event <= b.event GROUP BY 1, 2
+), cands AS (
+  SELECT a.event AS event_a, b.event AS event_b, coalesce(p.seq_count, 0) AS seq_count,
+         a.seq_count AS ca, b.seq_count AS cb
+  FROM level1 a JOIN level1 b ON a.event <= b.event
+  LEFT JOIN pairs p ON p.event_a = a.event AND p.event_b = b.event
+)
+SELECT 1 AS level, event AS event_a, NULL AS event_b, seq_count, support, 1.0 AS confidence FROM level1
+UNION ALL
+SELECT 2, p.event_a, p.event_b, p.seq_count, p.seq_count / {n_expr},
+       p.seq_count / greatest(p.ca, p.cb)::DOUBLE
+FROM cands p JOIN level1 a ON a.event = p.event_a JOIN level1 b ON b.event = p.event_b
+WHERE p.seq_count / {n_expr} >= {min_support!r}{conf}
+"""

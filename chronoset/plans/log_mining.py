@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronoset.operators import mining
-from chronoset.plans.log_inputs import episode_baskets, episode_count
+from chronoset.plans.log_inputs import CURRENT_LOG_CTE, EPISODE_N, episode_baskets, episode_count, pattern_sql
 from chronoset.schemas import check_threshold
 from chronoset.session import fresh_dir
 from chronoset.sources.sinks import write_table
@@ -67,31 +67,56 @@ def threshold_profile(spark: SparkSession, data_dir: str, steps: int = 20) -> Da
 
 
 # Reference SQL (DuckDB) for the two-level pattern table at the default thresholds.
-LOG_PATTERNS_SQL = """
-WITH ranked AS (
-  SELECT seq_id, event, deleted,
-         row_number() OVER (PARTITION BY inst_id ORDER BY rev DESC) AS rk
-  FROM interval_log
-), presence AS (
-  SELECT DISTINCT r.seq_id, r.event FROM ranked r
-  WHERE r.rk = 1 AND NOT r.deleted AND r.event IS NOT NULL
-    AND r.seq_id IN (SELECT seq_id FROM episodes)
-), singles AS (
-  SELECT event, count(*) AS seq_count,
-         count(*) / (SELECT count(*) FROM episodes)::DOUBLE AS support
-  FROM presence GROUP BY event
-), level1 AS (SELECT * FROM singles WHERE support >= 0.6),
-pairs AS (
-  SELECT a.event AS event_a, b.event AS event_b, count(*) AS seq_count
-  FROM presence a JOIN presence b ON a.seq_id = b.seq_id AND a.event <= b.event
-  GROUP BY 1, 2
+LOG_PATTERNS_SQL = pattern_sql(CURRENT_LOG_CTE, EPISODE_N, 0.6)
+
+# Reference SQL (DuckDB): every label's episode count and support.
+EVENT_SUPPORT_SQL = f"""WITH {CURRENT_LOG_CTE}
+SELECT event, count(*) AS seq_count, count(*) / {EPISODE_N} AS support FROM presence GROUP BY event
+"""
+
+_SINGLES = f"""singles AS (
+  SELECT event, count(*) AS seq_count, count(*) / {EPISODE_N} AS support FROM presence GROUP BY event
+), pairs AS (
+  SELECT a.event AS event_a, b.event AS event_b, count(*) AS seq_count,
+         count(*) / {EPISODE_N} AS support
+  FROM presence a JOIN presence b ON a.seq_id = b.seq_id AND a.event <= b.event GROUP BY 1, 2
+)"""
+
+# Reference SQL (DuckDB): support of co-occurring pairs of labels at support >= 0.6.
+PAIR_SUPPORT_SQL = f"""WITH {CURRENT_LOG_CTE}, {_SINGLES}
+SELECT p.event_a, p.event_b, p.seq_count, p.support FROM pairs p
+JOIN singles a ON a.event = p.event_a AND a.support >= 0.6
+JOIN singles b ON b.event = p.event_b AND b.support >= 0.6
+"""
+
+# Reference SQL (DuckDB): candidate pairs of level-1 labels at support 0.6.
+CANDIDATE_PAIRS_SQL = f"""WITH {CURRENT_LOG_CTE}, {_SINGLES}
+SELECT a.event AS event_a, b.event AS event_b FROM singles a JOIN singles b
+  ON a.event <= b.event WHERE a.support >= 0.6 AND b.support >= 0.6
+"""
+
+# Reference SQL (DuckDB): the first 20 level-2 patterns at support 0.6.
+PREVIEW_PATTERNS_SQL = f"""WITH {CURRENT_LOG_CTE}, {_SINGLES},
+level2 AS (
+  SELECT p.event_a, p.event_b, p.seq_count, p.support,
+         p.seq_count / greatest(a.seq_count, b.seq_count)::DOUBLE AS confidence
+  FROM pairs p JOIN singles a ON a.event = p.event_a JOIN singles b ON b.event = p.event_b
+  WHERE p.support >= 0.6 AND a.support >= 0.6 AND b.support >= 0.6
 )
-SELECT 1 AS level, event AS event_a, NULL AS event_b, seq_count, support, 1.0 AS confidence
-FROM level1
-UNION ALL
-SELECT 2, p.event_a, p.event_b, p.seq_count,
-       p.seq_count / (SELECT count(*) FROM episodes)::DOUBLE,
-       p.seq_count / greatest(a.seq_count, b.seq_count)::DOUBLE
-FROM pairs p JOIN level1 a ON a.event = p.event_a JOIN level1 b ON b.event = p.event_b
-WHERE p.seq_count / (SELECT count(*) FROM episodes)::DOUBLE >= 0.6
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY support DESC, event_a, event_b)::INT AS pos,
+         event_a, event_b, seq_count, support, confidence FROM level2
+) WHERE pos <= 20
+"""
+
+# Reference SQL (DuckDB): labels and pairs passing each threshold k/20.
+THRESHOLD_PROFILE_SQL = f"""WITH {CURRENT_LOG_CTE}, {_SINGLES},
+grid AS (SELECT k / 20.0 AS min_support FROM range(0, 21) t(k))
+SELECT g.min_support,
+  (SELECT count(*) FROM singles s WHERE s.support >= g.min_support) AS n_events,
+  (SELECT count(*) FROM singles a JOIN singles b ON a.event <= b.event
+     LEFT JOIN pairs p ON p.event_a = a.event AND p.event_b = b.event
+   WHERE a.support >= g.min_support AND b.support >= g.min_support
+     AND coalesce(p.support, 0.0) >= g.min_support) AS n_pairs
+FROM grid g
 """

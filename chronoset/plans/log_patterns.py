@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronoset.operators import itemsets, mining, temporal
-from chronoset.plans.log_inputs import episode_baskets, episode_count, episode_instances
+from chronoset.plans.log_inputs import CURRENT_LOG_CTE, EPISODE_N, episode_baskets, episode_count, episode_instances
 from chronoset.schemas import check_threshold
 
 
@@ -68,3 +68,63 @@ def temporal_relation_pairs(spark: SparkSession, data_dir: str, min_support: flo
     counts = pres.groupBy("event_a", "relation", "event_b").agg(F.count(F.lit(1)).alias("seq_count"))
     return counts.withColumn("support", F.col("seq_count") / episode_count(spark, data_dir)).filter(
         F.col("support") >= F.lit(float(min_support)))
+
+
+_WELL_FORMED = f"""{CURRENT_LOG_CTE},
+wf AS (SELECT * FROM ep_inst WHERE t_end IS NOT NULL AND NOT (NOT isfinite(t_start) AND NOT isinf(t_start)) AND NOT (NOT isfinite(t_end) AND NOT isinf(t_end))
+       AND t_start >= 0 AND t_start <= t_end)"""
+
+# Reference SQL (DuckDB): ordered follows pairs at support 0.05, by brute force over instance pairs.
+FOLLOWS_PAIRS_SQL = f"""WITH {_WELL_FORMED},
+hits AS (
+  SELECT DISTINCT x.seq_id, x.event AS event_a, y.event AS event_b
+  FROM wf x JOIN wf y ON x.seq_id = y.seq_id AND x.inst_id <> y.inst_id AND x.t_end <= y.t_start
+)
+SELECT event_a, event_b, count(*) AS seq_count, count(*) / {EPISODE_N} AS support
+FROM hits GROUP BY 1, 2 HAVING count(*) / {EPISODE_N} >= 0.05
+"""
+
+# Reference SQL (DuckDB): interval relations at support 0.05, by brute force over instance pairs.
+TEMPORAL_RELATION_PAIRS_SQL = f"""WITH {_WELL_FORMED},
+hits AS (
+  SELECT DISTINCT x.seq_id, x.event AS event_a, y.event AS event_b, CASE
+    WHEN x.t_start = y.t_start AND x.t_end = y.t_end THEN 'equals'
+    WHEN x.t_start = y.t_start THEN 'starts'
+    WHEN x.t_end < y.t_start THEN 'before'
+    WHEN x.t_end = y.t_start THEN 'meets'
+    WHEN x.t_end < y.t_end THEN 'overlaps'
+    WHEN x.t_end = y.t_end THEN 'finished_by'
+    ELSE 'contains' END AS relation
+  FROM wf x JOIN wf y ON x.seq_id = y.seq_id AND x.event <> y.event
+   AND (x.t_start < y.t_start OR (x.t_start = y.t_start AND x.t_end <= y.t_end))
+)
+SELECT event_a, relation, event_b, count(*) AS seq_count, count(*) / {EPISODE_N} AS support
+FROM hits GROUP BY 1, 2, 3 HAVING count(*) / {EPISODE_N} >= 0.05
+"""
+
+# Reference SQL (DuckDB): frequent triples at support 0.1, by a three-way self-join.
+FREQUENT_TRIPLES_SQL = f"""WITH {CURRENT_LOG_CTE},
+singles AS (SELECT event, count(*) AS seq_count FROM presence GROUP BY event),
+tri AS (
+  SELECT a.event AS event_a, b.event AS event_b, c.event AS event_c, count(*) AS seq_count
+  FROM presence a JOIN presence b ON a.seq_id = b.seq_id AND a.event < b.event
+  JOIN presence c ON c.seq_id = a.seq_id AND b.event < c.event GROUP BY 1, 2, 3
+)
+SELECT t.event_a, t.event_b, t.event_c, t.seq_count, t.seq_count / {EPISODE_N} AS support,
+       t.seq_count / greatest(sa.seq_count, sb.seq_count, sc.seq_count)::DOUBLE AS confidence
+FROM tri t JOIN singles sa ON sa.event = t.event_a JOIN singles sb ON sb.event = t.event_b
+JOIN singles sc ON sc.event = t.event_c
+WHERE t.seq_count / {EPISODE_N} >= 0.1
+"""
+
+# Reference SQL (DuckDB): the episodes holding each two-level pattern at support 0.6.
+PATTERN_SEQUENCES_SQL = f"""WITH {CURRENT_LOG_CTE},
+level1 AS (SELECT event FROM presence GROUP BY event HAVING count(*) / {EPISODE_N} >= 0.6),
+p1 AS (SELECT * FROM presence WHERE event IN (SELECT event FROM level1)),
+pairs AS (SELECT a.seq_id, a.event AS event_a, b.event AS event_b
+          FROM p1 a JOIN p1 b ON a.seq_id = b.seq_id AND a.event <= b.event),
+level2 AS (SELECT event_a, event_b FROM pairs GROUP BY 1, 2 HAVING count(*) / {EPISODE_N} >= 0.6)
+SELECT 1 AS level, event AS event_a, NULL AS event_b, seq_id FROM p1
+UNION ALL
+SELECT 2, p.event_a, p.event_b, p.seq_id FROM pairs p JOIN level2 USING (event_a, event_b)
+"""

@@ -9,7 +9,7 @@ from chronoset.operators import bitmaps, index, profiles, quality, sequences
 from chronoset.operators.current import current_instances, distinct_revisions
 from chronoset.operators.mining import frequent_events
 from chronoset.operators.ranking import dense_positions
-from chronoset.plans.log_inputs import (current_log, episode_baskets, episode_count, episode_ids,
+from chronoset.plans.log_inputs import (CURRENT_LOG_CTE, EPISODE_N, current_log, episode_baskets, episode_count, episode_ids,
                                         episode_instances)
 from chronoset.schemas import check_threshold
 from chronoset.session import fresh_dir
@@ -132,3 +132,100 @@ def event_occurrence_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_generator_spec(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per label occurrence ranges over all episodes, to parameterise stand-in data."""
     return profiles.fit_generator_spec(episode_instances(spark, data_dir), episode_count(spark, data_dir))
+
+
+# Reference SQL (DuckDB) for the reshaping, indexing and checking jobs.
+SORT_INSTANCES_SQL = f"""WITH {CURRENT_LOG_CTE}
+SELECT row_number() OVER (ORDER BY event NULLS FIRST, seq_id NULLS FIRST, t_start NULLS FIRST,
+                                   t_end NULLS FIRST) AS pos, event, seq_id, t_start, t_end
+FROM cur
+"""
+
+EVENT_BITMAPS_SQL = f"""WITH {CURRENT_LOG_CTE},
+idx AS (SELECT seq_id, row_number() OVER (ORDER BY seq_id) - 1 AS i FROM episodes)
+SELECT p.event, i // 32 AS word_id, sum(1::BIGINT << (i % 32)::INT)::BIGINT AS bits
+FROM presence p JOIN idx USING (seq_id) GROUP BY 1, 2
+"""
+
+INTERSECT_BITMAPS_SQL = f"""WITH {CURRENT_LOG_CTE},
+idx AS (SELECT seq_id, row_number() OVER (ORDER BY seq_id) - 1 AS i FROM episodes),
+level1 AS (SELECT event FROM presence GROUP BY event HAVING count(*) / {EPISODE_N} >= 0.6),
+bm AS (
+  SELECT p.event, i // 32 AS word_id, sum(1::BIGINT << (i % 32)::INT)::BIGINT AS bits
+  FROM presence p JOIN idx USING (seq_id) WHERE p.event IN (SELECT event FROM level1) GROUP BY 1, 2
+)
+SELECT a.event AS event_a, b.event AS event_b, a.word_id, a.bits & b.bits AS bits
+FROM bm a JOIN bm b ON a.word_id = b.word_id AND a.event <= b.event
+WHERE a.bits & b.bits <> 0
+"""
+
+INGEST_INTERVAL_LOG_SQL = """
+WITH revs AS (SELECT DISTINCT inst_id, rev, seq_id, event, t_start, t_end FROM interval_log)
+SELECT r.inst_id, r.rev, CASE
+  WHEN r.seq_id IS NULL THEN 'null_seq'
+  WHEN e.seq_id IS NULL THEN 'unknown_seq'
+  WHEN r.event IS NULL THEN 'null_event'
+  WHEN r.event NOT IN (SELECT event FROM label_catalog) THEN 'unknown_event'
+  WHEN (NOT isfinite(r.t_start) AND NOT isinf(r.t_start)) OR r.t_start < 0 THEN 'bad_start'
+  WHEN r.t_end IS NULL THEN 'null_end'
+  WHEN (NOT isfinite(r.t_end) AND NOT isinf(r.t_end)) OR r.t_end < r.t_start OR r.t_end > e.horizon THEN 'bad_end'
+  ELSE 'ok' END AS status
+FROM revs r LEFT JOIN episodes e ON e.seq_id = r.seq_id
+"""
+
+UPSERT_CURRENT_INSTANCES_SQL = f"""WITH {CURRENT_LOG_CTE}
+SELECT inst_id, rev, seq_id, event, t_start, t_end, arrived_at AT TIME ZONE 'UTC' AS arrived_at FROM cur
+"""
+
+ORPHAN_INSTANCES_SQL = f"""WITH {CURRENT_LOG_CTE}
+SELECT seq_id, count(*) AS n_instances FROM cur
+WHERE seq_id IS NOT NULL AND seq_id NOT IN (SELECT seq_id FROM episodes) GROUP BY seq_id
+"""
+
+LATE_ARRIVALS_SQL = """
+WITH firsts AS (SELECT DISTINCT inst_id, seq_id, t_end, arrived_at FROM interval_log
+                WHERE rev = 1 AND t_end IS NOT NULL AND NOT (NOT isfinite(t_end) AND NOT isinf(t_end)))
+SELECT f.inst_id, f.seq_id,
+       (epoch_us(f.arrived_at) - epoch_us(e.opened_at)) / 1e6 - f.t_end AS lateness_s
+FROM firsts f JOIN episodes e ON e.seq_id = f.seq_id
+WHERE (epoch_us(f.arrived_at) - epoch_us(e.opened_at)) / 1e6 - f.t_end > 3600
+"""
+
+DUPLICATE_DELIVERIES_SQL = """
+SELECT inst_id, rev, count(*) AS copies FROM interval_log GROUP BY 1, 2 HAVING count(*) > 1
+"""
+
+SELF_OVERLAP_INSTANCES_SQL = f"""WITH {CURRENT_LOG_CTE},
+ok AS (
+  SELECT seq_id, event, t_start, t_end,
+         lag(t_end) OVER (PARTITION BY seq_id, event ORDER BY t_start, t_end) AS prev_end
+  FROM cur WHERE seq_id IS NOT NULL AND event IS NOT NULL AND t_start IS NOT NULL
+    AND t_end IS NOT NULL AND NOT (NOT isfinite(t_start) AND NOT isinf(t_start)) AND NOT (NOT isfinite(t_end) AND NOT isinf(t_end)) AND t_start <= t_end
+)
+SELECT seq_id, event, count(*) AS n_instances,
+       sum(CASE WHEN t_start < prev_end THEN 1 ELSE 0 END)::BIGINT AS n_overlaps
+FROM ok GROUP BY 1, 2 HAVING sum(CASE WHEN t_start < prev_end THEN 1 ELSE 0 END) > 0
+"""
+
+SEQUENCE_PROFILE_SQL = f"""WITH {CURRENT_LOG_CTE}
+SELECT e.seq_id, count(c.seq_id) AS n_instances, count(DISTINCT c.event) AS n_events,
+       min(CASE WHEN NOT (NOT isfinite(c.t_start) AND NOT isinf(c.t_start)) THEN c.t_start END) AS first_start,
+       max(CASE WHEN NOT (NOT isfinite(c.t_end) AND NOT isinf(c.t_end)) THEN c.t_end END) AS last_end
+FROM episodes e LEFT JOIN cur c ON c.seq_id = e.seq_id GROUP BY e.seq_id
+"""
+
+EVENT_OCCURRENCE_STATS_SQL = f"""WITH {CURRENT_LOG_CTE},
+per AS (SELECT event, seq_id, count(*) AS n FROM ep_inst GROUP BY 1, 2)
+SELECT p.event, sum(n)::BIGINT AS n_instances, count(*) AS n_sequences, max(n) AS max_per_sequence,
+  (SELECT avg(t_end - t_start) FROM ep_inst i WHERE i.event = p.event AND NOT (NOT isfinite(t_start) AND NOT isinf(t_start))
+     AND NOT (NOT isfinite(t_end) AND NOT isinf(t_end)) AND t_start >= 0 AND t_end >= t_start) AS mean_duration
+FROM per p GROUP BY p.event
+"""
+
+FIT_GENERATOR_SPEC_SQL = f"""WITH {CURRENT_LOG_CTE},
+per AS (SELECT event, seq_id, count(*) AS n FROM ep_inst GROUP BY 1, 2)
+SELECT event,
+  CASE WHEN count(*) < (SELECT count(*) FROM episodes) THEN 0 ELSE min(n) END AS min_occ,
+  max(n) AS max_occ, sum(n) / {EPISODE_N} AS mean_occ
+FROM per GROUP BY event
+"""

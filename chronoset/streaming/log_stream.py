@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chronoset.operators import mining, sequences
+from chronoset.plans.log_inputs import CURRENT_LOG_CTE, EPISODE_N
 from chronoset.schemas import INTERVAL_LOG
 from chronoset.session import fresh_dir, scalar
 from chronoset.sources.tables import read_table, table_glob
@@ -150,3 +151,22 @@ def stream_windowed_event_counts(spark: SparkSession, data_dir: str, work_dir: s
     run_available(counts, batch_sink(sink), checkpoint, output_mode="update")
     rows = read_sink(spark, sink, WINDOW_ROW)
     return latest_by_key(rows, ["event", "window_start"]).drop("batch_id")
+
+
+# Reference SQL (DuckDB) for the final state of the log streams.
+STREAM_DEDUP_INSTANCES_SQL = """
+SELECT DISTINCT inst_id, rev, seq_id, event, t_start, t_end, deleted,
+       arrived_at AT TIME ZONE 'UTC' AS arrived_at FROM interval_log
+"""
+
+STREAM_PAIR_SUPPORT_SQL = f"""WITH {CURRENT_LOG_CTE}
+SELECT a.event AS event_a, b.event AS event_b, count(*) AS seq_count, count(*) / {EPISODE_N} AS support
+FROM presence a JOIN presence b ON a.seq_id = b.seq_id AND a.event <= b.event GROUP BY 1, 2
+"""
+
+STREAM_WINDOWED_EVENT_COUNTS_SQL = """
+WITH recs AS (SELECT DISTINCT inst_id, rev, event, deleted, arrived_at FROM interval_log)
+SELECT event, date_trunc('hour', arrived_at AT TIME ZONE 'UTC') AS window_start, count(*) AS n_records,
+       sum(CASE WHEN deleted THEN 1 ELSE 0 END) AS n_tombstones
+FROM recs GROUP BY 1, 2
+"""

@@ -5,10 +5,11 @@ Only well-formed intervals take part (both ends present, not NaN, 0 <= start <=
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from chronoset.session import fresh_dir
+from chronoset.sources.sinks import write_table
 
 
 def well_formed(instances: DataFrame) -> DataFrame:
@@ -50,44 +51,21 @@ def follows_presence(instances: DataFrame) -> DataFrame:
 
 RELATIONS = ["equals", "starts", "before", "meets", "overlaps", "finished_by", "contains"]
 
-_RELATION_SCHEMA = T.StructType([
-    T.StructField("seq_id", T.LongType()),
-    T.StructField("event_a", T.StringType()),
-    T.StructField("relation", T.StringType()),
-    T.StructField("event_b", T.StringType()),
-])
-
-
-def _relations_of_sequence():
-    # Built inside a function so the grouped function ships by value and workers need not
-    # import this package.
-    import numpy as np
-
-    names = np.array(["equals", "starts", "before", "meets", "overlaps", "finished_by", "contains"])
-
-    def relations(pdf: pd.DataFrame) -> pd.DataFrame:
-        """Which (a, relation, b) occur in one sequence, vectorised per label pair."""
-        seq = pdf["seq_id"].iloc[0]
-        pdf = pdf.drop_duplicates(["event", "t_start", "t_end"])
-        groups = {e: (g["t_start"].to_numpy(), g["t_end"].to_numpy()) for e, g in pdf.groupby("event", sort=False)}
-        labels = list(groups)
-        out = []
-        for a in labels:
-            xs, xe = groups[a]
-            for b in labels:
-                if a == b:
-                    continue
-                ys, ye = groups[b]
-                XS, XE = xs[:, None], xe[:, None]
-                first = (XS < ys) | ((XS == ys) & (XE <= ye))
-                rel = np.select(
-                    [(XS == ys) & (XE == ye), XS == ys, XE < ys, XE == ys, XE < ye, XE == ye],
-                    [0, 1, 2, 3, 4, 5], default=6)
-                for r in np.unique(rel[first]):
-                    out.append((seq, a, names[r], b))
-        return pd.DataFrame(out, columns=["seq_id", "event_a", "relation", "event_b"])
-
-    return relations
+BUCKETS = 64  # time buckets per sequence for the range join
+
+
+def _pairs_per_sequence(per_label: DataFrame, cond, relation: str) -> DataFrame:
+    """Label pairs a != b of one sequence whose summaries satisfy ``cond(a, b)``."""
+    lists = per_label.groupBy("seq_id").agg(F.collect_list(F.struct(*[c for c in per_label.columns if c != "seq_id"])).alias("_l"))
+    pairs = lists.select("seq_id", F.explode("_l").alias("a"), "_l").select("seq_id", "a", F.explode("_l").alias("b"))
+    return pairs.filter((F.col("a.event") != F.col("b.event")) & cond(F.col("a"), F.col("b"))).select(
+        "seq_id", F.col("a.event").alias("event_a"), F.lit(relation).alias("relation"), F.col("b.event").alias("event_b"))
+
+
+def _self_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    a = left.withColumnRenamed("event", "event_a")
+    b = right.withColumnRenamed("event", "event_b")
+    return a.join(b, keys).filter(F.col("event_a") != F.col("event_b"))
 
 
 def relation_presence(instances: DataFrame) -> DataFrame:
@@ -95,8 +73,101 @@ def relation_presence(instances: DataFrame) -> DataFrame:
     a != b, x of a first (earlier start, or same start and no later end); the relation is
     the first of ``RELATIONS`` that holds.
 
-    The seven relations are decided per sequence by a grouped pandas function; each
-    sequence's distinct intervals are compared label pair by label pair with NumPy.
+    Every relation is found without comparing all instance pairs of a sequence:
+
+    * before      -- per-label aggregates: min end of a < max start of b;
+    * equals      -- equi-join on (sequence, start, end);
+    * starts      -- equi-join on (sequence, start): min end of a there < max end of b;
+    * meets       -- equi-join of a's ends (of non-empty intervals) with b's starts;
+    * overlaps, finished_by, contains -- the pairs where y starts strictly inside x, found by
+      a range join bucketed on time: x is copied to the buckets it spans, y sits in the
+      bucket of its start; then y's end decides the relation. Buckets split a long
+      sequence over many tasks.
+    """
+    iv = instances.select("seq_id", "event", "t_start", "t_end").distinct()
+    # Five branches read the distinct intervals; storing them once cuts the lineage so the
+    # log is resolved and shuffled once, not once per branch.
+    iv = write_table(iv, fresh_dir(iv.sparkSession, "relation_intervals"))
+
+    per_label = iv.groupBy("seq_id", "event").agg(F.min("t_end").alias("min_end"), F.max("t_start").alias("max_start"))
+    before = _pairs_per_sequence(per_label, lambda a, b: a["min_end"] < b["max_start"], "before")
+
+    equals = _self_join(iv.select("seq_id", "t_start", "t_end", "event"), iv.select("seq_id", "t_start", "t_end", "event"),
+                        ["seq_id", "t_start", "t_end"]).select("seq_id", "event_a", F.lit("equals").alias("relation"), "event_b")
+
+    at_start = iv.groupBy("seq_id", "t_start", "event").agg(F.min("t_end").alias("mn"), F.max("t_end").alias("mx"))
+    starts = _self_join(at_start.select("seq_id", "t_start", "event", F.col("mn").alias("_mn_a")),
+                        at_start.select("seq_id", "t_start", "event", F.col("mx").alias("_mx_b")), ["seq_id", "t_start"])
+    starts = starts.filter(F.col("_mn_a") < F.col("_mx_b")).select("seq_id", "event_a", F.lit("starts").alias("relation"), "event_b")
+
+    ends = iv.filter(F.col("t_start") < F.col("t_end")).select("seq_id", F.col("t_end").alias("t"), "event").distinct()
+    begins = iv.select("seq_id", F.col("t_start").alias("t"), "event").distinct()
+    meets = _self_join(ends, begins, ["seq_id", "t"]).select("seq_id", "event_a", F.lit("meets").alias("relation"), "event_b")
+
+    span = iv.groupBy("seq_id").agg(F.max("t_start").alias("_last"))
+    width = F.greatest(F.col("_last") / F.lit(float(BUCKETS)), F.lit(1e-9))
+    sized = iv.join(span, "seq_id").withColumn("_w", width)
+
+    def bucket(t):
+        return F.least(F.floor(t / F.col("_w")), F.lit(BUCKETS)).cast("int")
+
+    xs = sized.select("seq_id", F.col("event").alias("event_a"), F.col("t_start").alias("xs"), F.col("t_end").alias("xe"),
+                      F.explode(F.sequence(bucket(F.col("t_start")), bucket(F.col("t_end")))).alias("_b"))
+    ys = sized.select("seq_id", F.col("event").alias("event_b"), F.col("t_start").alias("ys"), F.col("t_end").alias("ye"),
+                      bucket(F.col("t_start")).alias("_b"))
+    inside = xs.join(ys, ["seq_id", "_b"]).filter(
+        (F.col("event_a") != F.col("event_b")) & (F.col("xs") < F.col("ys")) & (F.col("ys") < F.col("xe")))
+    inside = inside.select(
+        "seq_id", "event_a",
+        F.when(F.col("xe") < F.col("ye"), "overlaps").when(F.col("xe") == F.col("ye"), "finished_by")
+        .otherwise("contains").alias("relation"),
+        "event_b")
+
+    return before.unionByName(equals).unionByName(starts).unionByName(meets).unionByName(inside).distinct()
+
+
+def chain_hierarchy(instances: DataFrame, n, min_support: float, max_level: int | None = None) -> DataFrame:
+    """Frequent temporal chains of distinct labels, level by level.
+
+    A chain a1 -> a2 -> ... -> ak holds in a sequence when it has instances x1..xk of those
+    labels with each ending no later than the next starts. Level 1 is the labels, level 2
+    the follows pairs of distinct labels, and so on while any chain is frequent. A chain's
+    support can only fall as it grows, so each level extends only frequent chains.
+
+    Each sequence keeps, per frequent chain, the earliest end at which the chain can be
+    completed (a greedy choice that is optimal for extension); extending by label b takes
+    the least end among b's instances starting at or after it. Frontiers are written out
+    at every level to bound lineage.
     """
-    cols = instances.select("seq_id", "event", "t_start", "t_end")
-    return cols.groupBy("seq_id").applyInPandas(_relations_of_sequence(), _RELATION_SCHEMA)
+    spark = instances.sparkSession
+    s = F.lit(float(min_support))
+    iv = write_table(instances.select("seq_id", "event", "t_start", "t_end").distinct(),
+                     fresh_dir(spark, "chain_intervals"))
+    frontier = iv.groupBy("seq_id", "event").agg(F.min("t_end").alias("end")).select(
+        "seq_id", F.array("event").alias("chain"), "end")
+    levels = []
+    k = 1
+    while True:
+        counts = frontier.groupBy("chain").agg(F.count(F.lit(1)).alias("seq_count"))
+        counts = counts.withColumn("support", F.col("seq_count") / n).filter(F.col("support") >= s)
+        counts = write_table(counts.withColumn("level", F.lit(k)), fresh_dir(spark, f"chains_level{k}"))
+        if counts.isEmpty():
+            break
+        levels.append(counts)
+        if max_level is not None and k >= max_level:
+            break
+        frontier = frontier.join(counts.select("chain"), "chain", "left_semi")
+        if k == 1:
+            labels = counts.select(F.col("chain")[0].alias("event"))
+            nxt = iv.join(labels, "event", "left_semi")
+        step = frontier.join(nxt.select("seq_id", F.col("event").alias("_b"), "t_start", "t_end"), "seq_id").filter(
+            (F.col("t_start") >= F.col("end")) & ~F.array_contains("chain", F.col("_b")))
+        frontier = step.groupBy("seq_id", F.concat("chain", F.array("_b")).alias("chain")).agg(F.min("t_end").alias("end"))
+        frontier = write_table(frontier, fresh_dir(spark, f"chains_frontier{k + 1}"))
+        k += 1
+    if not levels:
+        return spark.createDataFrame([], "level int, chain array<string>, seq_count bigint, support double")
+    out = levels[0]
+    for extra in levels[1:]:
+        out = out.unionByName(extra)
+    return out.select(F.col("level").cast("int"), "chain", F.col("seq_count").cast("bigint"), "support")

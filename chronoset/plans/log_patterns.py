@@ -128,3 +128,27 @@ SELECT 1 AS level, event AS event_a, NULL AS event_b, seq_id FROM p1
 UNION ALL
 SELECT 2, p.event_a, p.event_b, p.seq_id FROM pairs p JOIN level2 USING (event_a, event_b)
 """
+
+
+def temporal_pattern_hierarchy(spark: SparkSession, data_dir: str, min_support: float = 0.05,
+                               max_level: int | None = None) -> DataFrame:
+    """Multi-level temporal patterns: frequent chains of distinct labels in time order.
+
+    Level k lists k labels, each of which has an instance ending no later than an instance
+    of the next starts, in at least ``min_support`` of the episodes.
+    """
+    check_threshold("min_support", min_support)
+    inst = temporal.well_formed(episode_instances(spark, data_dir, ["t_start", "t_end"]))
+    return temporal.chain_hierarchy(inst, episode_count(spark, data_dir), min_support, max_level)
+
+
+# Reference SQL (DuckDB): chains of two distinct labels, by brute force over instance pairs;
+# the level-2 rows of the hierarchy at support 0.05.
+TEMPORAL_CHAINS_LEVEL2_SQL = f"""WITH {_WELL_FORMED},
+hits AS (
+  SELECT DISTINCT x.seq_id, x.event AS a, y.event AS b
+  FROM wf x JOIN wf y ON x.seq_id = y.seq_id AND x.event <> y.event AND x.t_end <= y.t_start
+)
+SELECT 2 AS level, [a, b] AS chain, count(*) AS seq_count, count(*) / {EPISODE_N} AS support
+FROM hits GROUP BY a, b HAVING count(*) / {EPISODE_N} >= 0.05
+"""

@@ -61,3 +61,35 @@ def test_top_pairs(spark, mid_dir):
     ck = counts[19]
     got = approximate.approx_top_pairs(spark, mid_dir, 20).collect()
     assert len(got) == 20 and all(r.est_count >= 0.95 * ck for r in got)
+
+
+def test_chain_hierarchy_matches_brute_force(spark):
+    # Made-up episodes of labelled intervals.
+    rnd = random.Random(11)
+    rows = []
+    for s in range(40):
+        for _ in range(rnd.randint(0, 6)):
+            a = rnd.randint(0, 20)
+            rows.append((s, rnd.choice("PQRS"), float(a), float(a + rnd.randint(0, 5))))
+    inst = spark.createDataFrame(rows, "seq_id bigint, event string, t_start double, t_end double")
+    got = {tuple(r.chain): r.seq_count for r in temporal.chain_hierarchy(inst, F.lit(40.0), 0.1).collect()}
+
+    def holds(seq_rows, chain):
+        end = float("-inf")
+        for label in chain:
+            ends = [e for (l, st, e) in seq_rows if l == label and st >= end]
+            if not ends:
+                return False
+            end = min(ends)
+        return True
+
+    by_seq = {}
+    for s, l, st, e in rows:
+        by_seq.setdefault(s, []).append((l, st, e))
+    want = {}
+    for k in range(1, 5):
+        for chain in itertools.permutations("PQRS", k):
+            c = sum(1 for r in by_seq.values() if holds(r, chain))
+            if c / 40 >= 0.1:
+                want[chain] = c
+    assert got == want

@@ -41,3 +41,13 @@ def intersect_bitmaps(bitmaps: DataFrame, labels: DataFrame | None = None) -> Da
 def bitmap_pair_counts(pairs: DataFrame) -> DataFrame:
     """Sequences holding both labels, from intersected words: the sum of set bits."""
     return pairs.groupBy("event_a", "event_b").agg(F.sum(F.bit_count("bits")).cast("bigint").alias("seq_count"))
+
+
+def pair_counts_by_bitmap(presence: DataFrame, labels: DataFrame | None = None) -> DataFrame:
+    """Pair counts through presence bitmaps: number the sequences densely, pack them 32 to
+    a word, AND the words of each label pair and count the set bits. Worth it over basket
+    expansion when most sequences hold most of the labels."""
+    from chronoset.operators.ranking import dense_positions
+
+    index = dense_positions(presence.select("seq_id").distinct(), "seq_id", out="i")
+    return bitmap_pair_counts(intersect_bitmaps(event_bitmaps(presence, index), labels))

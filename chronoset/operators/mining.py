@@ -112,6 +112,21 @@ def pair_counts(b: DataFrame, groups: list[str] | None = None, self_pairs: bool
     )
 
 
+def pair_support(b: DataFrame, n, level1: DataFrame, strategy: str = "basket") -> DataFrame:
+    """Support of co-occurring pairs of ``level1`` labels, counted by ``strategy``:
+    ``basket`` (expand each sequence's label set) or ``bitmap`` (AND packed presence words)."""
+    if strategy == "basket":
+        counts = pair_counts(b, labels=level1)
+    elif strategy == "bitmap":
+        from chronoset.operators.bitmaps import pair_counts_by_bitmap
+
+        presence = b.select("seq_id", F.explode("labels").alias("event"))
+        counts = pair_counts_by_bitmap(presence, level1)
+    else:
+        raise ValueError(f"unknown strategy {strategy!r}")
+    return _with_support(counts, n, [])
+
+
 def _restrict(b: DataFrame, labels: DataFrame, groups: list[str]) -> DataFrame:
     """Keep only listed labels in each basket (labels: groups + ``event``)."""
     kept = (

@@ -122,3 +122,14 @@ LEFT JOIN pairs p ON p.event_a = a.event AND p.event_b = b.event
 """
 
 ARCHIVE_PATTERNS_SQL = pattern_sql(ARCHIVE_CTE, ARCHIVE_N, 0.6)
+
+
+def write_positional_lines(sequences: DataFrame, path: str) -> DataFrame:
+    """Write sequences as positional JSON text lines (replacing the folder) and read them
+    back through the positional parser."""
+    from chronoset.sources import json_lines
+
+    json_lines.positional_lines(sequences).select("body").write.mode("overwrite").text(path)
+    back = sequences.sparkSession.read.text(path).select(F.lit(None).cast("bigint").alias("line_id"),
+                                                         F.lit(path).alias("file_name"), F.col("value").alias("body"))
+    return json_lines.parse_lines(back)

@@ -127,3 +127,13 @@ def test_threshold_profile_never_rises(fixture_baskets):
     assert rows[0].n_events == 4 and rows[0].n_pairs == 10
     for a, b in zip(rows, rows[1:]):
         assert b.n_events <= a.n_events and b.n_pairs <= a.n_pairs
+
+
+def test_pair_strategies_agree(spark, mid_dir):
+    from chronoset.plans.log_inputs import episode_baskets, episode_count
+
+    b, n = episode_baskets(spark, mid_dir), episode_count(spark, mid_dir)
+    level1 = mining.frequent_events(b, n, 0.05)
+    a = mining.pair_support(b, n, level1, "basket").collect()
+    c = mining.pair_support(b, n, level1, "bitmap").collect()
+    assert sorted(map(tuple, a)) == sorted(map(tuple, c)) and len(a) > 10

@@ -124,3 +124,17 @@ def test_assemble_is_inverse_of_flatten(spark):
     ids = spark.createDataFrame([(1,), (2,), (3,)], "seq_id bigint")
     got = {r.seq_id: [tuple(x) for x in r.instances] for r in sequences.assemble_sequences(inst, ids).collect()}
     assert got == {1: [("A", 1.0, 9.0), ("A", 2.0, 3.0), ("B", 2.0, 3.0)], 2: [(None, 0.0, 1.0)], 3: []}
+
+
+def test_positional_lines_round_trip(spark, odd_dir, tmp_path):
+    # The positional layout holds two numbers per interval, so a missing time cannot be
+    # written; such sequences come back flagged as bad lines.
+    seqs = archive.load_sequences_nested(spark, odd_dir).select("seq_id", "instances")
+    timed = F.forall("instances", lambda x: x["t_start"].isNotNull() & x["t_end"].isNotNull())
+    back = archive_jobs.write_positional_lines(seqs, str(tmp_path / "lines"))
+    assert back.filter(F.col("reason").isNotNull()).count() == seqs.filter(~timed).count()
+    seqs = seqs.filter(timed)
+    back = back.filter(F.col("reason").isNull())
+    got = sorted((tuple(tuple(x) for x in r.instances) for r in back.collect()), key=repr)
+    want = sorted((tuple(tuple(x) for x in r.instances) for r in seqs.collect()), key=repr)
+    assert got == want

@@ -299,3 +299,37 @@ def patterns_from_counts(singles: DataFrame, pairs: DataFrame, min_support: floa
                         F.lit(None).cast("string").alias("event_b"), "seq_count", "support", "confidence")
     two = level2.select(F.lit(2).alias("level"), "event_a", "event_b", "seq_count", "support", "confidence")
     return one.unionByName(two).select(*_pattern_types())
+
+
+def patterns_for_runs(singles: DataFrame, pairs: DataFrame, runs: list[tuple]) -> DataFrame:
+    """Pattern tables of many mining requests over the same counts, in one pass.
+
+    ``runs`` holds (run_id, min_support, min_confidence or None, self_pairs). Each label and
+    pair row is tagged with the requests it satisfies and exploded once per request, so the
+    count tables are scanned once instead of once per request. Requests with support 0 also
+    take the pairs that never meet, from one shared candidate table.
+    """
+    req = F.array(*[
+        F.struct(F.lit(int(r)).cast("bigint").alias("run_id"), F.lit(float(s)).alias("s"),
+                 F.lit(None if c is None else float(c)).cast("double").alias("c"), F.lit(bool(p)).alias("p"))
+        for r, s, c, p in runs
+    ])
+    one = singles.select(
+        F.explode(F.filter(req, lambda q: F.col("support") >= q["s"])).alias("q"),
+        F.lit(1).alias("level"), F.col("event").alias("event_a"), F.lit(None).cast("string").alias("event_b"),
+        "seq_count", "support", F.lit(1.0).alias("confidence"))
+    level2 = pairs.select("event_a", "event_b", "seq_count", "support", "confidence")
+    if any(s <= 0.0 for _, s, _, _ in runs):
+        cands = candidate_pairs(singles)
+        missing = cands.join(pairs.select("event_a", "event_b"), ["event_a", "event_b"], "left_anti")
+        level2 = level2.unionByName(missing.select(
+            "event_a", "event_b", F.lit(0).cast("bigint").alias("seq_count"),
+            F.lit(0.0).alias("support"), F.lit(0.0).alias("confidence")))
+
+    def passes(q):
+        return ((F.col("support") >= q["s"]) & (q["c"].isNull() | (F.col("confidence") >= q["c"]))
+                & (q["p"] | (F.col("event_a") != F.col("event_b"))))
+
+    two = level2.select(F.explode(F.filter(req, passes)).alias("q"), F.lit(2).alias("level"), "event_a", "event_b",
+                        "seq_count", "support", "confidence")
+    return one.unionByName(two).select(F.col("q.run_id").alias("run_id"), *_pattern_types())

@@ -35,8 +35,8 @@ def settings_sweep(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Run every stored mining request against its target table, tagged by run_id.
 
     Each target is counted once: label and pair counts are computed in one pass and
-    written, and every run of that target filters those small tables with its own
-    thresholds. Invalid runs (a threshold outside [0, 1]) are written to a rejected table
+    written, and all runs of that target are cut from those small tables in a single pass
+    that tags each row with the runs it satisfies. Invalid runs (a threshold outside [0, 1]) are written to a rejected table
     and give no patterns. Patterns are written partitioned by run_id.
     """
     settings = read_table(spark, data_dir, "mining_settings")
@@ -48,18 +48,13 @@ def settings_sweep(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     parts = []
     for target in sorted({r["target"] for r in runs}):
         b, n = _target_inputs(spark, data_dir, target)
-        singles = mining.event_support(b, n)
-        pairs = mining.score_pairs(mining.pair_counts(b), singles, n)
-        singles = write_table(singles, fresh_dir(spark, f"sweep_{target}_events"))
-        pairs = write_table(pairs, fresh_dir(spark, f"sweep_{target}_pairs"))
-        for r in (r for r in runs if r["target"] == target):
-            pats = mining.patterns_from_counts(singles, pairs, r["min_support"], r["min_confidence"],
-                                               bool(r["self_pairs"]))
-            parts.append(pats.select(F.lit(r["run_id"]).cast("bigint").alias("run_id"), "*"))
+        singles = write_table(mining.event_support(b, n), fresh_dir(spark, f"sweep_{target}_events"))
+        pairs = write_table(mining.score_pairs(mining.pair_counts(b), singles, n), fresh_dir(spark, f"sweep_{target}_pairs"))
+        requests = [(r["run_id"], r["min_support"], r["min_confidence"], r["self_pairs"]) for r in runs if r["target"] == target]
+        parts.append(mining.patterns_for_runs(singles, pairs, requests))
     if not parts:
-        empty = spark.createDataFrame([], "run_id bigint, level int, event_a string, event_b string, "
-                                          "seq_count bigint, support double, confidence double")
-        return empty
+        return spark.createDataFrame([], "run_id bigint, level int, event_a string, event_b string, "
+                                         "seq_count bigint, support double, confidence double")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

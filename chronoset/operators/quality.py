@@ -60,20 +60,79 @@ def duplicate_deliveries(log: DataFrame) -> DataFrame:
     return log.groupBy("inst_id", "rev").agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
 
 
-def self_overlaps(instances: DataFrame) -> DataFrame:
+_PARTIAL = "seq_id long, event string, n long, n_overlaps long"
+_EDGES = "part int, first_seq long, first_event string, first_start double, last_seq long, last_event string, last_end double"
+
+
+def _partition_scans():
+    # Built inside a function so these ship by value to the Python workers.
+    import numpy as np
+    import pandas as pd
+
+    def load(batches):
+        pdf = pd.concat(list(batches), ignore_index=True) if batches else None
+        return pdf
+
+    def partials(batches):
+        pdf = load(list(batches))
+        if pdf is None or pdf.empty:
+            return
+        seq, ev = pdf["seq_id"].to_numpy(), pdf["event"].to_numpy(dtype=object)
+        same = np.zeros(len(pdf), dtype=bool)
+        same[1:] = (seq[1:] == seq[:-1]) & (ev[1:] == ev[:-1])
+        over = np.zeros(len(pdf), dtype=np.int64)
+        over[1:] = same[1:] & (pdf["t_start"].to_numpy()[1:] < pdf["t_end"].to_numpy()[:-1])
+        out = pd.DataFrame({"seq_id": seq, "event": ev, "n": 1, "n_overlaps": over})
+        yield out.groupby(["seq_id", "event"], sort=False, as_index=False).sum()
+
+    def edges(batches):
+        pdf = load(list(batches))
+        if pdf is None or pdf.empty:
+            return
+        first, last = pdf.iloc[0], pdf.iloc[-1]
+        yield pd.DataFrame({"part": [int(first["_part"])], "first_seq": [first["seq_id"]],
+                            "first_event": [first["event"]], "first_start": [first["t_start"]],
+                            "last_seq": [last["seq_id"]], "last_event": [last["event"]],
+                            "last_end": [last["t_end"]]})
+
+    return partials, edges
+
+
+def self_overlaps(instances: DataFrame, num_partitions: int | None = None) -> DataFrame:
     """Per (seq_id, event): instances and consecutive overlaps in (t_start, t_end) order.
 
     Only well-formed intervals take part. Touching intervals do not overlap.
+
+    The rows are range partitioned and sorted on (seq_id, event, t_start, t_end), so a
+    label with a large share of all rows is spread over several tasks. Each task compares
+    neighbouring rows of its partition; the only neighbours it cannot see are the last row
+    of the previous non-empty partition, which a one-row-per-partition table of partition
+    edges supplies.
     """
     ok = instances.filter(
         F.col("seq_id").isNotNull() & F.col("event").isNotNull()
         & F.col("t_start").isNotNull() & F.col("t_end").isNotNull()
         & ~F.isnan("t_start") & ~F.isnan("t_end") & (F.col("t_start") <= F.col("t_end"))
-    )
-    w = Window.partitionBy("seq_id", "event").orderBy("t_start", "t_end")
-    marked = ok.withColumn("_overlap", (F.col("t_start") < F.lag("t_end").over(w)).cast("int"))
+    ).select("seq_id", "event", "t_start", "t_end")
+    n = num_partitions or int(ok.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = ["seq_id", "event", "t_start", "t_end"]
+    ranged = ok.repartitionByRange(n, *keys).sortWithinPartitions(*keys).withColumn(
+        "_part", F.spark_partition_id())
+    partials, edges = _partition_scans()
+    inner = ranged.drop("_part").mapInPandas(partials, _PARTIAL)
+    edge = ranged.mapInPandas(edges, _EDGES)
+    prev = Window.orderBy("part")
+    seams = edge.select(
+        "first_seq", "first_event", "first_start",
+        F.lag("last_seq").over(prev).alias("p_seq"), F.lag("last_event").over(prev).alias("p_event"),
+        F.lag("last_end").over(prev).alias("p_end"),
+    ).filter((F.col("first_seq") == F.col("p_seq")) & (F.col("first_event") == F.col("p_event"))
+             & (F.col("first_start") < F.col("p_end")))
+    fixes = seams.select(F.col("first_seq").alias("seq_id"), F.col("first_event").alias("event"),
+                         F.lit(0).cast("long").alias("n"), F.lit(1).cast("long").alias("n_overlaps"))
     return (
-        marked.groupBy("seq_id", "event")
-        .agg(F.count(F.lit(1)).alias("n_instances"), F.coalesce(F.sum("_overlap"), F.lit(0)).cast("bigint").alias("n_overlaps"))
+        inner.unionByName(fixes)
+        .groupBy("seq_id", "event")
+        .agg(F.sum("n").cast("bigint").alias("n_instances"), F.sum("n_overlaps").cast("bigint").alias("n_overlaps"))
         .filter(F.col("n_overlaps") > 0)
     )

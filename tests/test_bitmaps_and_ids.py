@@ -31,3 +31,20 @@ def test_dense_positions_are_dense_and_ordered(spark):
     df = spark.createDataFrame([(i,) for i in ids], "k bigint")
     got = {r.k: r.p for r in dense_positions(df, "k", out="p", start=1, num_partitions=7).collect()}
     assert got == {k: n + 1 for n, k in enumerate(sorted(ids))}
+
+
+def test_self_overlaps_across_partition_seams(spark):
+    from chronoset.operators.quality import self_overlaps
+
+    # Made-up intervals: one long label run that range partitioning must split.
+    rows = [(1, "A", float(i), float(i) + (1.5 if i % 3 == 0 else 0.5)) for i in range(300)]
+    rows += [(2, "B", 0.0, 1.0), (2, "B", 1.0, 2.0), (3, "C", 0.0, 5.0), (3, "C", 1.0, 2.0), (3, "C", 1.5, 3.0)]
+    df = spark.createDataFrame(rows, "seq_id bigint, event string, t_start double, t_end double")
+    got = {(r.seq_id, r.event): (r.n_instances, r.n_overlaps) for r in self_overlaps(df, num_partitions=7).collect()}
+    want = {}
+    for key in {(s, e) for s, e, _, _ in rows}:
+        iv = sorted((a, b) for s, e, a, b in rows if (s, e) == key)
+        over = sum(1 for x, y in zip(iv, iv[1:]) if y[0] < x[1])
+        if over:
+            want[key] = (len(iv), over)
+    assert got == want

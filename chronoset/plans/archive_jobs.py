@@ -88,7 +88,7 @@ def write_json_lines(sequences: DataFrame, path: str) -> DataFrame:
     return sequences.sparkSession.read.schema(SEQUENCES).json(path)
 
 
-# Reference SQL (DuckDB) for the archive jobs.
+# Expected-result SQL (DuckDB) for the archive jobs.
 ARCHIVE_CTE = """
 arc AS (SELECT DISTINCT ON (seq_id) seq_id, instances FROM seq_archive),
 flat AS (

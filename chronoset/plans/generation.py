@@ -42,7 +42,7 @@ def demo_generate_and_mine(spark: SparkSession, data_dir: str, spec_id: int = 1,
     return mining.mine_patterns(b, n, min_support)
 
 
-# Reference SQL (DuckDB): with at least one occurrence of every label in every sequence
+# Expected-result SQL (DuckDB): with at least one occurrence of every label in every sequence
 # (spec 1), the demo result is every label and every pair at support and confidence 1.
 DEMO_PATTERNS_SQL = """
 WITH spec AS (SELECT n_sequences, unnest(labels) AS event FROM synth_specs WHERE spec_id = 1)

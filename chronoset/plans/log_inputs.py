@@ -44,7 +44,7 @@ def episode_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets(episode_instances(spark, data_dir))
 
 
-# Reference SQL (DuckDB) building blocks: current instances, episode instances, presence
+# Expected-result SQL (DuckDB) building blocks: current instances, episode instances, presence
 # and N, as common table expressions over the stored tables.
 CURRENT_LOG_CTE = """
 cur AS (
@@ -63,7 +63,7 @@ EPISODE_N = "(SELECT count(*) FROM episodes)::DOUBLE"
 
 def pattern_sql(ctes: str, n_expr: str, min_support: float, min_confidence: float | None = None,
                 presence: str = "presence") -> str:
-    """Reference SQL for the two-level pattern table over a (seq_id, event) presence table."""
+    """Expected-result SQL for the two-level pattern table over a (seq_id, event) presence table."""
     conf = "" if min_confidence is None else f" AND p.seq_count / greatest(a.seq_count, b.seq_count)::DOUBLE >= {min_confidence!r}"
     return f"""WITH {ctes},
 singles AS (

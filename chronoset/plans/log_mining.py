@@ -66,10 +66,10 @@ def threshold_profile(spark: SparkSession, data_dir: str, steps: int = 20) -> Da
     return mining.threshold_profile(episode_baskets(spark, data_dir), episode_count(spark, data_dir), steps)
 
 
-# Reference SQL (DuckDB) for the two-level pattern table at the default thresholds.
+# Expected-result SQL (DuckDB) for the two-level pattern table at the default thresholds.
 LOG_PATTERNS_SQL = pattern_sql(CURRENT_LOG_CTE, EPISODE_N, 0.6)
 
-# Reference SQL (DuckDB): every label's episode count and support.
+# Expected-result SQL (DuckDB): every label's episode count and support.
 EVENT_SUPPORT_SQL = f"""WITH {CURRENT_LOG_CTE}
 SELECT event, count(*) AS seq_count, count(*) / {EPISODE_N} AS support FROM presence GROUP BY event
 """
@@ -82,20 +82,20 @@ _SINGLES = f"""singles AS (
   FROM presence a JOIN presence b ON a.seq_id = b.seq_id AND a.event <= b.event GROUP BY 1, 2
 )"""
 
-# Reference SQL (DuckDB): support of co-occurring pairs of labels at support >= 0.6.
+# Expected-result SQL (DuckDB): support of co-occurring pairs of labels at support >= 0.6.
 PAIR_SUPPORT_SQL = f"""WITH {CURRENT_LOG_CTE}, {_SINGLES}
 SELECT p.event_a, p.event_b, p.seq_count, p.support FROM pairs p
 JOIN singles a ON a.event = p.event_a AND a.support >= 0.6
 JOIN singles b ON b.event = p.event_b AND b.support >= 0.6
 """
 
-# Reference SQL (DuckDB): candidate pairs of level-1 labels at support 0.6.
+# Expected-result SQL (DuckDB): candidate pairs of level-1 labels at support 0.6.
 CANDIDATE_PAIRS_SQL = f"""WITH {CURRENT_LOG_CTE}, {_SINGLES}
 SELECT a.event AS event_a, b.event AS event_b FROM singles a JOIN singles b
   ON a.event <= b.event WHERE a.support >= 0.6 AND b.support >= 0.6
 """
 
-# Reference SQL (DuckDB): the first 20 level-2 patterns at support 0.6.
+# Expected-result SQL (DuckDB): the first 20 level-2 patterns at support 0.6.
 PREVIEW_PATTERNS_SQL = f"""WITH {CURRENT_LOG_CTE}, {_SINGLES},
 level2 AS (
   SELECT p.event_a, p.event_b, p.seq_count, p.support,
@@ -109,7 +109,7 @@ SELECT * FROM (
 ) WHERE pos <= 20
 """
 
-# Reference SQL (DuckDB): labels and pairs passing each threshold k/20.
+# Expected-result SQL (DuckDB): labels and pairs passing each threshold k/20.
 THRESHOLD_PROFILE_SQL = f"""WITH {CURRENT_LOG_CTE}, {_SINGLES},
 grid AS (SELECT k / 20.0 AS min_support FROM range(0, 21) t(k))
 SELECT g.min_support,

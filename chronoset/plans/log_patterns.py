@@ -74,7 +74,7 @@ _WELL_FORMED = f"""{CURRENT_LOG_CTE},
 wf AS (SELECT * FROM ep_inst WHERE t_end IS NOT NULL AND NOT (NOT isfinite(t_start) AND NOT isinf(t_start)) AND NOT (NOT isfinite(t_end) AND NOT isinf(t_end))
        AND t_start >= 0 AND t_start <= t_end)"""
 
-# Reference SQL (DuckDB): ordered follows pairs at support 0.05, by brute force over instance pairs.
+# Expected-result SQL (DuckDB): ordered follows pairs at support 0.05, by brute force over instance pairs.
 FOLLOWS_PAIRS_SQL = f"""WITH {_WELL_FORMED},
 hits AS (
   SELECT DISTINCT x.seq_id, x.event AS event_a, y.event AS event_b
@@ -84,7 +84,7 @@ SELECT event_a, event_b, count(*) AS seq_count, count(*) / {EPISODE_N} AS suppor
 FROM hits GROUP BY 1, 2 HAVING count(*) / {EPISODE_N} >= 0.05
 """
 
-# Reference SQL (DuckDB): interval relations at support 0.05, by brute force over instance pairs.
+# Expected-result SQL (DuckDB): interval relations at support 0.05, by brute force over instance pairs.
 TEMPORAL_RELATION_PAIRS_SQL = f"""WITH {_WELL_FORMED},
 hits AS (
   SELECT DISTINCT x.seq_id, x.event AS event_a, y.event AS event_b, CASE
@@ -102,7 +102,7 @@ SELECT event_a, relation, event_b, count(*) AS seq_count, count(*) / {EPISODE_N}
 FROM hits GROUP BY 1, 2, 3 HAVING count(*) / {EPISODE_N} >= 0.05
 """
 
-# Reference SQL (DuckDB): frequent triples at support 0.1, by a three-way self-join.
+# Expected-result SQL (DuckDB): frequent triples at support 0.1, by a three-way self-join.
 FREQUENT_TRIPLES_SQL = f"""WITH {CURRENT_LOG_CTE},
 singles AS (SELECT event, count(*) AS seq_count FROM presence GROUP BY event),
 tri AS (
@@ -117,7 +117,7 @@ JOIN singles sc ON sc.event = t.event_c
 WHERE t.seq_count / {EPISODE_N} >= 0.1
 """
 
-# Reference SQL (DuckDB): the episodes holding each two-level pattern at support 0.6.
+# Expected-result SQL (DuckDB): the episodes holding each two-level pattern at support 0.6.
 PATTERN_SEQUENCES_SQL = f"""WITH {CURRENT_LOG_CTE},
 level1 AS (SELECT event FROM presence GROUP BY event HAVING count(*) / {EPISODE_N} >= 0.6),
 p1 AS (SELECT * FROM presence WHERE event IN (SELECT event FROM level1)),
@@ -142,7 +142,7 @@ def temporal_pattern_hierarchy(spark: SparkSession, data_dir: str, min_support:
     return temporal.chain_hierarchy(inst, episode_count(spark, data_dir), min_support, max_level)
 
 
-# Reference SQL (DuckDB): chains of two distinct labels, by brute force over instance pairs;
+# Expected-result SQL (DuckDB): chains of two distinct labels, by brute force over instance pairs;
 # the level-2 rows of the hierarchy at support 0.05.
 TEMPORAL_CHAINS_LEVEL2_SQL = f"""WITH {_WELL_FORMED},
 hits AS (

@@ -134,7 +134,7 @@ def fit_generator_spec(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.fit_generator_spec(episode_instances(spark, data_dir), episode_count(spark, data_dir))
 
 
-# Reference SQL (DuckDB) for the reshaping, indexing and checking jobs.
+# Expected-result SQL (DuckDB) for the reshaping, indexing and checking jobs.
 SORT_INSTANCES_SQL = f"""WITH {CURRENT_LOG_CTE}
 SELECT row_number() OVER (ORDER BY event NULLS FIRST, seq_id NULLS FIRST, t_start NULLS FIRST,
                                    t_end NULLS FIRST) AS pos, event, seq_id, t_start, t_end

@@ -90,13 +90,13 @@ cat_keys AS (
   FROM label_catalog GROUP BY 1
 )"""
 
-# Reference SQL (DuckDB): family patterns at support 0.6.
+# Expected-result SQL (DuckDB): family patterns at support 0.6.
 FAMILY_PATTERNS_SQL = pattern_sql(
     CURRENT_LOG_CTE + """,
 fam AS (SELECT DISTINCT p.seq_id, c.family AS event FROM presence p JOIN label_catalog c ON c.event = p.event)""",
     EPISODE_N, 0.6, presence="fam")
 
-# Reference SQL (DuckDB): patterns after mapping labels onto the catalogue, support 0.6.
+# Expected-result SQL (DuckDB): patterns after mapping labels onto the catalogue, support 0.6.
 NORMALIZED_PATTERNS_SQL = pattern_sql(
     CURRENT_LOG_CTE + "," + _CATALOG_KEYS + """,
 mapped AS (
@@ -108,7 +108,7 @@ mapped AS (
 norm AS (SELECT * FROM mapped WHERE event IS NOT NULL)""",
     EPISODE_N, 0.6, presence="norm")
 
-# Reference SQL (DuckDB): non-catalogue labels, their counts and suggestions.
+# Expected-result SQL (DuckDB): non-catalogue labels, their counts and suggestions.
 LABEL_QUALITY_REPORT_SQL = f"""WITH {CURRENT_LOG_CTE}, {_CATALOG_KEYS}
 SELECT c.event, count(*) AS n_instances, any_value(k.suggestion) AS suggestion
 FROM cur c
@@ -144,9 +144,9 @@ WHERE p.seq_count / t.n >= {min_support!r}
 """
 
 
-# Reference SQL (DuckDB): per-source patterns at support 0.3.
+# Expected-result SQL (DuckDB): per-source patterns at support 0.3.
 PATTERNS_BY_SOURCE_SQL = _grouped_sql("source", "source", 0.3)
 
-# Reference SQL (DuckDB): per-week patterns at support 0.3.
+# Expected-result SQL (DuckDB): per-week patterns at support 0.3.
 WEEKLY_PATTERNS_SQL = _grouped_sql("CAST(date_trunc('week', opened_at AT TIME ZONE 'UTC') AS DATE)",
                                    "week_start", 0.3)

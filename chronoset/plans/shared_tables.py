@@ -54,7 +54,7 @@ def order_part_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.select(F.col("event_a").alias("part_a"), F.col("event_b").alias("part_b"), "seq_count")
 
 
-# Reference SQL (DuckDB): pairs of event types within one user's day at support 0.14.
+# Expected-result SQL (DuckDB): pairs of event types within one user's day at support 0.14.
 USER_DAY_PAIRS_SQL = """
 WITH presence AS (
   SELECT DISTINCT user_id, CAST(ts AS DATE) AS day, event_type AS event
@@ -75,7 +75,7 @@ FROM pairs p JOIN singles a ON a.event = p.event_a JOIN singles b ON b.event = p
 WHERE p.seq_count / (SELECT n FROM total) >= 0.14
 """
 
-# Reference SQL (DuckDB): brand patterns at support 0.02 and confidence 0.15.
+# Expected-result SQL (DuckDB): brand patterns at support 0.02 and confidence 0.15.
 ORDER_BRAND_PATTERNS_SQL = """
 WITH presence AS (
   SELECT DISTINCT l.l_orderkey AS seq_id, p.p_brand AS event
@@ -100,7 +100,7 @@ WHERE p.seq_count / (SELECT n FROM total) >= 0.02
   AND p.seq_count / greatest(a.seq_count, b.seq_count)::DOUBLE >= 0.15
 """
 
-# Reference SQL (DuckDB): orders holding both parts, for every pair of distinct parts.
+# Expected-result SQL (DuckDB): orders holding both parts, for every pair of distinct parts.
 ORDER_PART_PAIR_COUNTS_SQL = """
 WITH presence AS (
   SELECT DISTINCT l_orderkey AS seq_id, l_partkey AS part FROM lineitem

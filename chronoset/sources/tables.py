@@ -17,7 +17,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``data_dir``.
 
     Known tables are read with their declared schema, never an inferred one, so a file that
-    drifts from the contract fails at the scan rather than deep inside a job. Other tables
+    drifts from its declared columns fails at the scan rather than deep inside a job. Other tables
     (the shared order and event tables) are read with the schema stored in the file.
     """
     reader = spark.read

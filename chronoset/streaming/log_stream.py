@@ -153,7 +153,7 @@ def stream_windowed_event_counts(spark: SparkSession, data_dir: str, work_dir: s
     return latest_by_key(rows, ["event", "window_start"]).drop("batch_id")
 
 
-# Reference SQL (DuckDB) for the final state of the log streams.
+# Expected-result SQL (DuckDB) for the final state of the log streams.
 STREAM_DEDUP_INSTANCES_SQL = """
 SELECT DISTINCT inst_id, rev, seq_id, event, t_start, t_end, deleted,
        arrived_at AT TIME ZONE 'UTC' AS arrived_at FROM interval_log

@@ -138,3 +138,19 @@ def test_positional_lines_round_trip(spark, odd_dir, tmp_path):
     got = sorted((tuple(tuple(x) for x in r.instances) for r in back.collect()), key=repr)
     want = sorted((tuple(tuple(x) for x in r.instances) for r in seqs.collect()), key=repr)
     assert got == want
+
+
+def test_layouts_round_trip(spark, small_dir, tmp_path):
+    from chronoset.sources.layouts import load_sequences, write_sequences
+
+    seqs = archive.load_sequences_nested(spark, small_dir).select("seq_id", "instances")
+    for layout in ("named", "parquet"):
+        write_sequences(seqs, str(tmp_path / layout), layout)
+        assert rows(load_sequences(spark, str(tmp_path / layout), layout)) == rows(seqs)
+    timed = seqs.filter(F.forall("instances", lambda x: x["t_start"].isNotNull() & x["t_end"].isNotNull()))
+    write_sequences(timed, str(tmp_path / "positional"), "positional")
+    back = load_sequences(spark, str(tmp_path / "positional"), "positional")
+    assert back.count() == timed.count()
+    assert sorted(r.seq_id for r in back.collect()) == list(range(timed.count()))
+    key = lambda df: sorted((tuple(tuple(x) for x in r.instances) for r in df.collect()), key=repr)
+    assert key(back) == key(timed)

@@ -333,3 +333,22 @@ def patterns_for_runs(singles: DataFrame, pairs: DataFrame, runs: list[tuple]) -
     two = level2.select(F.explode(F.filter(req, passes)).alias("q"), F.lit(2).alias("level"), "event_a", "event_b",
                         "seq_count", "support", "confidence")
     return one.unionByName(two).select(F.col("q.run_id").alias("run_id"), *_pattern_types())
+
+
+def pair_lift(b: DataFrame, n, min_support: float = 0.01) -> DataFrame:
+    """Association measures of co-occurring distinct labels a < b with pair support >= s:
+    lift = supp(a,b) / (supp(a) * supp(b)), and the two rule confidences
+    P(b | a) = count(a,b) / count(a) and P(a | b) = count(a,b) / count(b)."""
+    check_threshold("min_support", min_support)
+    singles = event_support(b, n)
+    pairs = pair_counts(b, self_pairs=False).withColumn("support", F.col("seq_count") / n).filter(
+        F.col("support") >= F.lit(float(min_support)))
+    sa = singles.select(F.col("event").alias("event_a"), F.col("seq_count").alias("_ca"), F.col("support").alias("_sa"))
+    sb = singles.select(F.col("event").alias("event_b"), F.col("seq_count").alias("_cb"), F.col("support").alias("_sb"))
+    j = pairs.join(sa, "event_a").join(sb, "event_b")
+    return j.select(
+        "event_a", "event_b", "seq_count", "support",
+        (F.col("support") / (F.col("_sa") * F.col("_sb"))).alias("lift"),
+        (F.col("seq_count") / F.col("_ca")).alias("confidence_a_to_b"),
+        (F.col("seq_count") / F.col("_cb")).alias("confidence_b_to_a"),
+    )

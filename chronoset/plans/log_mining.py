@@ -120,3 +120,18 @@ SELECT g.min_support,
      AND coalesce(p.support, 0.0) >= g.min_support) AS n_pairs
 FROM grid g
 """
+
+
+def pair_lift(spark: SparkSession, data_dir: str, min_support: float = 0.01) -> DataFrame:
+    """Lift and directional rule confidences of label pairs over the log's episodes."""
+    return mining.pair_lift(episode_baskets(spark, data_dir), episode_count(spark, data_dir), min_support)
+
+
+# Expected-result SQL (DuckDB): lift and rule confidences of pairs at support 0.01.
+PAIR_LIFT_SQL = f"""WITH {CURRENT_LOG_CTE}, {_SINGLES}
+SELECT p.event_a, p.event_b, p.seq_count, p.support, p.support / (a.support * b.support) AS lift,
+       p.seq_count / a.seq_count::DOUBLE AS confidence_a_to_b,
+       p.seq_count / b.seq_count::DOUBLE AS confidence_b_to_a
+FROM pairs p JOIN singles a ON a.event = p.event_a JOIN singles b ON b.event = p.event_b
+WHERE p.event_a < p.event_b AND p.support >= 0.01
+"""

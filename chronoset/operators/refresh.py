@@ -5,7 +5,9 @@ tombstones included), each episode's label set, and the event and pair counts. A
 merges the new rows into the instance state, rebuilds the label sets of only the episodes
 the new rows touch, and adds the difference between their new and old label sets to the
 counts. Any split of the log into batches, refreshed in any order, ends with the counts of
-the whole log; a refresh without rows changes nothing.
+the whole log; a refresh without rows changes nothing. All four tables of one refresh share
+a version number, and only a version present in all four is read, so a refresh stopped
+half-way is simply redone, and replaying the same rows changes nothing.
 """
 
 from __future__ import annotations
@@ -24,8 +26,30 @@ EVENTS = "event string, seq_count bigint"
 PAIRS = "event_a string, event_b string, seq_count bigint"
 
 
-def _latest(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    df = versioned.read_latest(spark, path, schema)
+TABLES = ("instances", "baskets", "events", "pairs")
+
+
+def complete_version(spark: SparkSession, store: str) -> int:
+    """The newest version committed in all four store tables (0 when there is none).
+
+    A refresh writes every table under the same new version number; one stopped half-way
+    leaves that number incomplete, so readers keep using the previous one and the rerun
+    writes the same number again.
+    """
+    common = None
+    for name in TABLES:
+        vs = set(versioned.versions(spark, os.path.join(store, name)))
+        common = vs if common is None else common & vs
+    return max(common) if common else 0
+
+
+def _read(spark: SparkSession, store: str, name: str, version: int, schema) -> DataFrame | None:
+    if version == 0:
+        return None
+    return spark.read.schema(schema).parquet(versioned.version_path(os.path.join(store, name), version))
+
+
+def _or_empty(spark: SparkSession, df: DataFrame | None, schema: str) -> DataFrame:
     return df if df is not None else spark.createDataFrame([], schema)
 
 
@@ -38,35 +62,45 @@ def _apply(old: DataFrame, delta: DataFrame, keys: list[str]) -> DataFrame:
     return both.filter(F.col("seq_count") > 0)
 
 
+def stored_counts(spark: SparkSession, store: str) -> dict[str, DataFrame]:
+    """The event and pair counts of the newest complete version (empty before any refresh)."""
+    v = complete_version(spark, store)
+    return {"events": _or_empty(spark, _read(spark, store, "events", v, EVENTS), EVENTS),
+            "pairs": _or_empty(spark, _read(spark, store, "pairs", v, PAIRS), PAIRS)}
+
+
 def refresh_counts(spark: SparkSession, store: str, new_rows: DataFrame, episodes: DataFrame) -> dict[str, DataFrame]:
     """Merge ``new_rows`` (log rows) into the store at ``store``; return the new tables."""
-    inst_dir, bask_dir = os.path.join(store, "instances"), os.path.join(store, "baskets")
-    ev_dir, pair_dir = os.path.join(store, "events"), os.path.join(store, "pairs")
+    path = {name: os.path.join(store, name) for name in (*TABLES, "affected")}
+    v0 = complete_version(spark, store)
+    v = v0 + 1
     new = new_rows.select(*STATE_COLUMNS)
-    old_state = versioned.read_latest(spark, inst_dir, new.schema)
+    old_state = _read(spark, store, "instances", v0, new.schema)
     merged = latest_revisions(new if old_state is None else old_state.unionByName(new))
-    state = versioned.commit(merged, inst_dir)
+    state = versioned.commit(merged, path["instances"], v)
 
     touched = new.select("inst_id").distinct()
     affected = new.select("seq_id")
     if old_state is not None:
         affected = affected.unionByName(old_state.join(touched, "inst_id", "left_semi").select("seq_id"))
     affected = affected.filter(F.col("seq_id").isNotNull()).distinct()
-    affected = versioned.commit(affected, os.path.join(store, "affected"))
+    affected = versioned.commit(affected, path["affected"], v)
 
     eps = episodes.select("seq_id")
     cur = current_view(state).filter(F.col("event").isNotNull()).join(affected, "seq_id", "left_semi")
     fresh = mining.baskets(cur.join(eps, "seq_id", "left_semi"))
-    old_b = _latest(spark, bask_dir, BASKETS)
+    old_b = _or_empty(spark, _read(spark, store, "baskets", v0, BASKETS), BASKETS)
     stale = old_b.join(affected, "seq_id", "left_semi")
 
     ev_delta = _signed(mining.event_counts(fresh), ["event"], 1).unionByName(
         _signed(mining.event_counts(stale), ["event"], -1))
     pair_delta = _signed(mining.pair_counts(fresh), ["event_a", "event_b"], 1).unionByName(
         _signed(mining.pair_counts(stale), ["event_a", "event_b"], -1))
-    events = versioned.commit(_apply(_latest(spark, ev_dir, EVENTS), ev_delta, ["event"]), ev_dir)
-    pairs = versioned.commit(_apply(_latest(spark, pair_dir, PAIRS), pair_delta, ["event_a", "event_b"]), pair_dir)
-    baskets = versioned.commit(old_b.join(affected, "seq_id", "left_anti").unionByName(fresh), bask_dir)
+    old_ev = _or_empty(spark, _read(spark, store, "events", v0, EVENTS), EVENTS)
+    old_pairs = _or_empty(spark, _read(spark, store, "pairs", v0, PAIRS), PAIRS)
+    baskets = versioned.commit(old_b.join(affected, "seq_id", "left_anti").unionByName(fresh), path["baskets"], v)
+    events = versioned.commit(_apply(old_ev, ev_delta, ["event"]), path["events"], v)
+    pairs = versioned.commit(_apply(old_pairs, pair_delta, ["event_a", "event_b"]), path["pairs"], v)
     return {"events": events, "pairs": pairs, "baskets": baskets}
 
 

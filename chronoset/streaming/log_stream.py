@@ -66,27 +66,49 @@ def stream_dedup_instances(spark: SparkSession, data_dir: str, work_dir: str | N
     return read_sink(spark, sink, RECORD).drop("batch_id")
 
 
-def _episode_baskets(spark: SparkSession, data_dir: str, current: DataFrame) -> DataFrame:
-    inst = current.filter(F.col("seq_id").isNotNull() & F.col("event").isNotNull()).join(
-        read_table(spark, data_dir, "episodes").select("seq_id"), "seq_id", "left_semi")
-    return mining.baskets(inst)
+def maintain_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                    source: str | None = None) -> dict[str, DataFrame]:
+    """Keep label and pair episode counts up to date as log files arrive.
+
+    Each micro-batch is merged into a count store (see ``operators.refresh``): only the
+    episodes its rows touch are re-derived, and their change is added to the stored
+    counts. A replayed batch finds its rows already merged and adds nothing, so a restart
+    on the same checkpoint neither loses nor double-counts a batch; late rows are merged
+    like any other.
+    """
+    from chronoset.operators.refresh import refresh_counts, stored_counts
+
+    base = work_dir or fresh_dir(spark, "count_stream")
+    store = os.path.join(base, "store")
+    episodes = read_table(spark, data_dir, "episodes").select("seq_id")
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            if not batch.isEmpty():
+                refresh_counts(spark, store, batch, episodes)
+        finally:
+            batch.unpersist()
+
+    stream = read_log_stream(spark, source or table_glob(data_dir, "interval_log"))
+    run_available(stream, on_batch, os.path.join(base, "checkpoint"))
+    return stored_counts(spark, store)
 
 
 def stream_event_support(spark: SparkSession, data_dir: str, work_dir: str | None = None,
                          source: str | None = None) -> DataFrame:
-    """Label episode counts and support over the stream-maintained current state."""
-    cur = maintain_current_state(spark, source or table_glob(data_dir, "interval_log"), work_dir)
+    """Label episode counts and support, maintained batch by batch from the log stream."""
+    counts = maintain_counts(spark, data_dir, work_dir, source)["events"]
     n = scalar(read_table(spark, data_dir, "episodes"), F.count(F.lit(1)))
-    return mining.event_support(_episode_baskets(spark, data_dir, cur), n).select("event", "seq_count", "support")
+    return counts.withColumn("support", F.col("seq_count") / n).select("event", "seq_count", "support")
 
 
 def stream_pair_support(spark: SparkSession, data_dir: str, work_dir: str | None = None,
                         source: str | None = None) -> DataFrame:
-    """Pair co-occurrence counts and support over the stream-maintained current state."""
-    cur = maintain_current_state(spark, source or table_glob(data_dir, "interval_log"), work_dir)
+    """Pair co-occurrence counts and support, maintained batch by batch from the log stream."""
+    counts = maintain_counts(spark, data_dir, work_dir, source)["pairs"]
     n = scalar(read_table(spark, data_dir, "episodes"), F.count(F.lit(1)))
-    pairs = mining.pair_counts(_episode_baskets(spark, data_dir, cur))
-    return pairs.withColumn("support", F.col("seq_count") / n)
+    return counts.withColumn("support", F.col("seq_count") / n).select("event_a", "event_b", "seq_count", "support")
 
 
 SEQUENCE_ROW = T.StructType([

@@ -95,3 +95,25 @@ def test_refresh_in_any_split_equals_full_mining(spark, small_dir):
     empty = log.limit(0)
     same = refresh_jobs.refresh_pattern_counts(spark, small_dir, new_rows=empty, store_dir=store, min_support=0.05)
     assert rows(same) == rows(want)
+
+
+def test_half_finished_refresh_is_redone(spark, small_dir):
+    from chronoset.operators.refresh import complete_version, refresh_counts, stored_counts
+    from chronoset.sources import versioned
+
+    log = spark.read.parquet(os.path.join(small_dir, "interval_log.parquet"))
+    episodes = spark.read.parquet(os.path.join(small_dir, "episodes.parquet"))
+    first, second = log.randomSplit([0.5, 0.5], seed=3)
+    store = tempfile.mkdtemp(prefix="chronoset-refresh-")
+    refresh_counts(spark, store, first, episodes)
+    assert complete_version(spark, store) == 1
+    # A stop after one table of the next refresh was written: a stray, committed version 2
+    # of the event counts alone (made up for the test).
+    versioned.commit(spark.createDataFrame([("bogus", 99)], "event string, seq_count bigint"),
+                     os.path.join(store, "events"), 2)
+    assert complete_version(spark, store) == 1
+    refresh_counts(spark, store, second, episodes)
+    whole = tempfile.mkdtemp(prefix="chronoset-refresh-")
+    refresh_counts(spark, whole, log, episodes)
+    assert rows(stored_counts(spark, store)["events"]) == rows(stored_counts(spark, whole)["events"])
+    assert rows(stored_counts(spark, store)["pairs"]) == rows(stored_counts(spark, whole)["pairs"])

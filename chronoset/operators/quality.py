@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chronoset.session import fresh_dir
+from chronoset.sources.sinks import write_table
+
 # Validation rules in the order they are tested; the first that fails names the status.
 RULES = ["null_seq", "unknown_seq", "null_event", "unknown_event", "bad_start", "null_end", "bad_end"]
 
@@ -60,42 +63,41 @@ def duplicate_deliveries(log: DataFrame) -> DataFrame:
     return log.groupBy("inst_id", "rev").agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
 
 
-_PARTIAL = "seq_id long, event string, n long, n_overlaps long"
-_EDGES = "part int, first_seq long, first_event string, first_start double, last_seq long, last_event string, last_end double"
+_SCAN = ("kind string, part int, seq_id long, event string, n long, n_overlaps long, "
+         "first_start double, last_seq long, last_event string, last_end double")
 
 
-def _partition_scans():
-    # Built inside a function so these ship by value to the Python workers.
+def _partition_scan():
+    # Built inside a function so it ships by value to the Python workers.
     import numpy as np
     import pandas as pd
 
-    def load(batches):
-        pdf = pd.concat(list(batches), ignore_index=True) if batches else None
-        return pdf
-
-    def partials(batches):
-        pdf = load(list(batches))
-        if pdf is None or pdf.empty:
+    def scan(batches):
+        """Per partition: one 'group' row per (seq_id, event) with its instances and the
+        overlaps between neighbours inside the partition, and one 'edge' row with the
+        partition's first and last rows."""
+        parts = list(batches)
+        if not parts:
+            return
+        pdf = pd.concat(parts, ignore_index=True)
+        if pdf.empty:
             return
         seq, ev = pdf["seq_id"].to_numpy(), pdf["event"].to_numpy(dtype=object)
         same = np.zeros(len(pdf), dtype=bool)
         same[1:] = (seq[1:] == seq[:-1]) & (ev[1:] == ev[:-1])
         over = np.zeros(len(pdf), dtype=np.int64)
         over[1:] = same[1:] & (pdf["t_start"].to_numpy()[1:] < pdf["t_end"].to_numpy()[:-1])
-        out = pd.DataFrame({"seq_id": seq, "event": ev, "n": 1, "n_overlaps": over})
-        yield out.groupby(["seq_id", "event"], sort=False, as_index=False).sum()
-
-    def edges(batches):
-        pdf = load(list(batches))
-        if pdf is None or pdf.empty:
-            return
+        groups = pd.DataFrame({"seq_id": seq, "event": ev, "n": 1, "n_overlaps": over}).groupby(
+            ["seq_id", "event"], sort=False, as_index=False).sum()
+        groups["kind"] = "group"
         first, last = pdf.iloc[0], pdf.iloc[-1]
-        yield pd.DataFrame({"part": [int(first["_part"])], "first_seq": [first["seq_id"]],
-                            "first_event": [first["event"]], "first_start": [first["t_start"]],
-                            "last_seq": [last["seq_id"]], "last_event": [last["event"]],
-                            "last_end": [last["t_end"]]})
+        edge = pd.DataFrame({"kind": ["edge"], "part": [int(first["_part"])], "seq_id": [first["seq_id"]],
+                             "event": [first["event"]], "first_start": [first["t_start"]],
+                             "last_seq": [last["seq_id"]], "last_event": [last["event"]],
+                             "last_end": [last["t_end"]]})
+        yield pd.concat([groups, edge], ignore_index=True)
 
-    return partials, edges
+    return scan
 
 
 def self_overlaps(instances: DataFrame, num_partitions: int | None = None) -> DataFrame:
@@ -118,9 +120,13 @@ def self_overlaps(instances: DataFrame, num_partitions: int | None = None) -> Da
     keys = ["seq_id", "event", "t_start", "t_end"]
     ranged = ok.repartitionByRange(n, *keys).sortWithinPartitions(*keys).withColumn(
         "_part", F.spark_partition_id())
-    partials, edges = _partition_scans()
-    inner = ranged.drop("_part").mapInPandas(partials, _PARTIAL)
-    edge = ranged.mapInPandas(edges, _EDGES)
+    # One pass writes both kinds of rows, so group partials and partition edges come from
+    # the same partitioning by construction.
+    scanned = write_table(ranged.mapInPandas(_partition_scan(), _SCAN), fresh_dir(ok.sparkSession, "overlap_scan"))
+    inner = scanned.filter(F.col("kind") == "group").select("seq_id", "event", "n", "n_overlaps")
+    edge = scanned.filter(F.col("kind") == "edge").select(
+        "part", F.col("seq_id").alias("first_seq"), F.col("event").alias("first_event"), "first_start",
+        "last_seq", "last_event", "last_end")
     prev = Window.orderBy("part")
     seams = edge.select(
         "first_seq", "first_event", "first_start",

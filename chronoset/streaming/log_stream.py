@@ -159,14 +159,24 @@ WINDOW_ROW = T.StructType([
 
 
 def stream_windowed_event_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None,
-                                 source: str | None = None) -> DataFrame:
+                                 source: str | None = None, lateness: str | None = None) -> DataFrame:
     """Records per label and UTC hour of arrival; copies count once.
 
     The stream drops copies of a record revision, then keeps a running count per
     (label, hour) in state; each batch emits the counts it changed (update mode).
+
+    With ``lateness`` (for example ``"1 hour"``) the stream keeps an event-time watermark
+    on ``arrived_at``: copies, which share their arrival time, are dropped within it and
+    hours older than it leave the state, so state stays bounded on an endless log. Rows
+    arriving later than that behind the newest arrival would then be ignored, so the
+    default keeps all state and is exact for any file order.
     """
     sink, checkpoint = _dirs(spark, "arrival_monitor_stream", work_dir)
-    stream = read_log_stream(spark, source or table_glob(data_dir, "interval_log")).dropDuplicates(["inst_id", "rev"])
+    stream = read_log_stream(spark, source or table_glob(data_dir, "interval_log"))
+    if lateness is None:
+        stream = stream.dropDuplicates(["inst_id", "rev"])
+    else:
+        stream = stream.withWatermark("arrived_at", lateness).dropDuplicatesWithinWatermark(["inst_id", "rev"])
     counts = stream.groupBy("event", F.window("arrived_at", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("n_records"), F.sum(F.col("deleted").cast("long")).alias("n_tombstones"))
     counts = counts.select("event", F.col("w.start").alias("window_start"), "n_records", "n_tombstones")

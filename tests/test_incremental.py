@@ -117,3 +117,13 @@ def test_half_finished_refresh_is_redone(spark, small_dir):
     refresh_counts(spark, whole, log, episodes)
     assert rows(stored_counts(spark, store)["events"]) == rows(stored_counts(spark, whole)["events"])
     assert rows(stored_counts(spark, store)["pairs"]) == rows(stored_counts(spark, whole)["pairs"])
+
+
+def test_windowed_counts_with_watermark_match_exact(spark, small_dir):
+    root, dirs = _stage(spark, small_dir, "interval_log", 3, "arrived_at")
+    inbox = os.path.join(root, "inbox")
+    _arrive(dirs, inbox)
+    exact = log_stream.stream_windowed_event_counts(spark, small_dir, work_dir=os.path.join(root, "a"), source=inbox)
+    bounded = log_stream.stream_windowed_event_counts(spark, small_dir, work_dir=os.path.join(root, "b"),
+                                                      source=inbox, lateness="1 hour")
+    assert rows(bounded) == rows(exact)

@@ -17,7 +17,7 @@ or a scalar subquery) or a DataFrame of group columns plus ``n``, for per-group
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chronoset.operators.ranking import dense_positions
@@ -79,7 +79,7 @@ def frequent_events(b: DataFrame, n, min_support: float, groups: list[str] | Non
     )
 
 
-def _triangle(labels: Column, self_pairs: bool) -> Column:
+def pair_triangle(labels: Column, self_pairs: bool) -> Column:
     """Pairs (a, b) with a before or at b in a sorted label array, as an array of structs."""
     offset = 0 if self_pairs else 1
     return F.flatten(
@@ -104,9 +104,9 @@ def pair_counts(b: DataFrame, groups: list[str] | None = None, self_pairs: bool
     """
     groups = groups or []
     if labels is not None:
-        b = _restrict(b, labels, groups)
+        b = restrict_baskets(b, labels, groups)
     return (
-        b.select(*groups, F.inline(_triangle(F.col("labels"), self_pairs)))
+        b.select(*groups, F.inline(pair_triangle(F.col("labels"), self_pairs)))
         .groupBy(*groups, "event_a", "event_b")
         .agg(F.count(F.lit(1)).alias("seq_count"))
     )
@@ -127,7 +127,7 @@ def pair_support(b: DataFrame, n, level1: DataFrame, strategy: str = "basket") -
     return _with_support(counts, n, [])
 
 
-def _restrict(b: DataFrame, labels: DataFrame, groups: list[str]) -> DataFrame:
+def restrict_baskets(b: DataFrame, labels: DataFrame, groups: list[str]) -> DataFrame:
     """Keep only listed labels in each basket (labels: groups + ``event``)."""
     kept = (
         b.select(*groups, "seq_id", F.explode("labels").alias("event"))
@@ -232,8 +232,6 @@ def preview_patterns(level2: DataFrame, n: int = 20) -> DataFrame:
     Planned as a top-k (TakeOrderedAndProject): each task keeps its own best ``n``.
     """
     top = level2.orderBy(F.col("support").desc(), "event_a", "event_b").limit(n)
-    from pyspark.sql import Window
-
     w = Window.orderBy(F.col("support").desc(), "event_a", "event_b")
     return top.withColumn("pos", F.row_number().over(w).cast("int"))
 

@@ -41,10 +41,10 @@ def pattern_sequences(spark: SparkSession, data_dir: str, min_support: float = 0
     n = episode_count(spark, data_dir)
     level1 = mining.frequent_events(b, n, min_support)
     level2 = mining.frequent_pairs(b, n, min_support, level1=level1, prune=True)
-    kept = mining._restrict(b, level1, [])
+    kept = mining.restrict_baskets(b, level1, [])
     ones = kept.select(F.lit(1).alias("level"), F.explode("labels").alias("event_a"),
                        F.lit(None).cast("string").alias("event_b"), "seq_id")
-    twos = kept.select("seq_id", F.inline(mining._triangle(F.col("labels"), True))).join(
+    twos = kept.select("seq_id", F.inline(mining.pair_triangle(F.col("labels"), True))).join(
         level2.select("event_a", "event_b"), ["event_a", "event_b"], "left_semi"
     ).select(F.lit(2).alias("level"), "event_a", "event_b", "seq_id")
     return ones.unionByName(twos).select(F.col("level").cast("int"), "event_a", "event_b", "seq_id")

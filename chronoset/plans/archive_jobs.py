@@ -133,3 +133,9 @@ def write_positional_lines(sequences: DataFrame, path: str) -> DataFrame:
     back = sequences.sparkSession.read.text(path).select(F.lit(None).cast("bigint").alias("line_id"),
                                                          F.lit(path).alias("file_name"), F.col("value").alias("body"))
     return json_lines.parse_lines(back)
+
+# Expected-result SQL (DuckDB): the typed nested sequences of the archive.
+LOAD_SEQUENCES_NESTED_SQL = """
+WITH arc AS (SELECT DISTINCT ON (seq_id) seq_id, instances FROM seq_archive)
+SELECT seq_id, len(coalesce(instances, []))::INT AS n_instances, coalesce(instances, []) AS instances FROM arc
+"""

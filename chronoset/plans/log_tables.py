@@ -229,3 +229,20 @@ SELECT event,
   max(n) AS max_occ, sum(n) / {EPISODE_N} AS mean_occ
 FROM per GROUP BY event
 """
+
+# Expected-result SQL (DuckDB) for nested results: each episode's ordered instances.
+ASSEMBLE_SEQUENCES_SQL = f"""WITH {CURRENT_LOG_CTE},
+lists AS (
+  SELECT seq_id, list({{'event': event, 't_start': t_start, 't_end': t_end}}
+                      ORDER BY t_start NULLS FIRST, event NULLS FIRST, t_end NULLS FIRST) AS instances
+  FROM cur WHERE seq_id IN (SELECT seq_id FROM episodes) GROUP BY seq_id
+)
+SELECT e.seq_id, coalesce(l.instances, []) AS instances FROM episodes e LEFT JOIN lists l USING (seq_id)
+"""
+
+# Expected-result SQL (DuckDB): each label's intervals per sequence id, ordered.
+COLLECT_INTERVALS_SQL = f"""WITH {CURRENT_LOG_CTE}
+SELECT event, seq_id, list({{'t_start': t_start, 't_end': t_end}}
+                           ORDER BY t_start NULLS FIRST, t_end NULLS FIRST) AS intervals
+FROM cur WHERE seq_id IS NOT NULL AND event IS NOT NULL GROUP BY event, seq_id
+"""

@@ -139,3 +139,13 @@ LOAD_SEQUENCES_NESTED_SQL = """
 WITH arc AS (SELECT DISTINCT ON (seq_id) seq_id, instances FROM seq_archive)
 SELECT seq_id, len(coalesce(instances, []))::INT AS n_instances, coalesce(instances, []) AS instances FROM arc
 """
+
+# Expected-result SQL (DuckDB): the archive's event database as label -> sequence -> intervals.
+EVENT_DATABASE_SQL = f"""WITH {ARCHIVE_CTE},
+per AS (
+  SELECT event, seq_id, list({{'t_start': t_start, 't_end': t_end}}
+                             ORDER BY t_start NULLS FIRST, t_end NULLS FIRST) AS intervals
+  FROM flat WHERE event IS NOT NULL GROUP BY event, seq_id
+)
+SELECT event, map_from_entries(list({{'k': seq_id, 'v': intervals}})) AS occurrences FROM per GROUP BY event
+"""

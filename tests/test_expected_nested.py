@@ -37,3 +37,16 @@ def test_nested(spark, request, which, job, sql):
     got = sorted((_plain(tuple(r)) for r in job(spark, data_dir).collect()), key=repr)
     want = sorted((_plain(r) for r in duck(data_dir, sql)), key=repr)
     assert got == want
+
+
+def _maps(rows_):
+    out = {}
+    for event, occ in rows_:
+        out[event] = {k: [(_plain(i)) for i in v] for k, v in occ.items()}
+    return out
+
+
+def test_event_database(spark, odd_dir):
+    got = _maps((r.event, r.occurrences) for r in archive_jobs.event_database(spark, odd_dir).collect())
+    want = _maps(duck(odd_dir, archive_jobs.EVENT_DATABASE_SQL))
+    assert got == want

@@ -58,10 +58,19 @@ def maintain_current_state(spark: SparkSession, source: str, work_dir: str | Non
 
 
 def stream_dedup_instances(spark: SparkSession, data_dir: str, work_dir: str | None = None,
-                           source: str | None = None) -> DataFrame:
-    """Each record revision passed on exactly once (redelivered copies dropped)."""
+                           source: str | None = None, lateness: str | None = None) -> DataFrame:
+    """Each record revision passed on exactly once (redelivered copies dropped).
+
+    With ``lateness`` the seen keys are kept only within an event-time watermark on
+    ``arrived_at`` (copies share their arrival time), which bounds the state; the default
+    keeps every key and is exact for any file order.
+    """
     sink, checkpoint = _dirs(spark, "dedup_stream", work_dir)
-    stream = read_log_stream(spark, source or table_glob(data_dir, "interval_log")).dropDuplicates(["inst_id", "rev"])
+    stream = read_log_stream(spark, source or table_glob(data_dir, "interval_log"))
+    if lateness is None:
+        stream = stream.dropDuplicates(["inst_id", "rev"])
+    else:
+        stream = stream.withWatermark("arrived_at", lateness).dropDuplicatesWithinWatermark(["inst_id", "rev"])
     run_available(stream, batch_sink(sink), checkpoint)
     return read_sink(spark, sink, RECORD).drop("batch_id")
 

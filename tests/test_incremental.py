@@ -127,3 +127,13 @@ def test_windowed_counts_with_watermark_match_exact(spark, small_dir):
     bounded = log_stream.stream_windowed_event_counts(spark, small_dir, work_dir=os.path.join(root, "b"),
                                                       source=inbox, lateness="1 hour")
     assert rows(bounded) == rows(exact)
+
+
+def test_dedup_with_watermark_matches_exact(spark, small_dir):
+    root, dirs = _stage(spark, small_dir, "interval_log", 3, "arrived_at")
+    inbox = os.path.join(root, "inbox")
+    _arrive(dirs, inbox)
+    exact = log_stream.stream_dedup_instances(spark, small_dir, work_dir=os.path.join(root, "a"), source=inbox)
+    bounded = log_stream.stream_dedup_instances(spark, small_dir, work_dir=os.path.join(root, "b"),
+                                                source=inbox, lateness="1 hour")
+    assert rows(bounded) == rows(exact)

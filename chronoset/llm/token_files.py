@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,8 @@ from chronoset.llm.words import blocks, span_hashes, word_bounds
 from chronoset.session import fresh_dir
 from chronoset.sources.tables import table_path
 
-#: Words kept with their ids before a task forgets them and starts anew.
-MOST_WORDS = 400_000
+#: Words kept with their ids before a worker forgets them and starts anew; about 120 bytes each.
+MOST_WORDS = 1_500_000
 #: Sequences written as one record batch.
 BATCH_SEQUENCES = 512
 
@@ -73,6 +74,12 @@ class WordEncoder:
         return ids, np.diff(upto[rows + np.arange(len(rows))])
 
 
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_file: str, end_id: int) -> WordEncoder:
+    """The encoder of this worker process, which keeps its words from one task to the next."""
+    return WordEncoder(tokenizer_file, end_id)
+
+
 def _sequences(parts: Iterator[np.ndarray], kind: type, length: int) -> Iterator[pa.RecordBatch]:
     """Cut a stream of ids into record batches of whole sequences, the last one padded with 0."""
     def batch(ids: np.ndarray) -> pa.RecordBatch:
@@ -106,7 +113,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     end id. Rows with equal keys all stay, in any order among themselves; null keys come first.
     """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, keys, counts = WordEncoder(tokenizer_file, end_id), [], []
+        encoder, keys, counts = word_encoder(tokenizer_file, end_id), [], []
 
         def parts() -> Iterator[np.ndarray]:
             for b in batches:

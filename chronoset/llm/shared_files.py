@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
@@ -46,3 +47,20 @@ def map_file(path: str) -> pa.NativeFile:
                 copy.write(part)
         copy.flush()
         return pa.memory_map(copy.name)
+
+
+def write_arrays(folder: str, name: str, **arrays: np.ndarray) -> str:
+    """Write arrays of one length as an uncompressed Arrow file; returns its path."""
+    batch = pa.RecordBatch.from_arrays([pa.array(a) for a in arrays.values()], list(arrays))
+
+    def fill(out: pa.NativeFile) -> None:
+        with pa.ipc.new_file(out, batch.schema) as file:
+            file.write_batch(batch)
+
+    return write_file(folder, name, fill)
+
+
+def map_arrays(path: str) -> dict[str, np.ndarray]:
+    """The arrays of a file, mapped into memory rather than read."""
+    batch = pa.ipc.open_file(map_file(path)).get_batch(0)
+    return {name: batch.column(name).to_numpy() for name in batch.schema.names}

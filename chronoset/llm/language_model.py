@@ -4,7 +4,7 @@ Tasks count the word pairs of what they read and send sorted blocks of distinct
 the hash of the first word. Each shard becomes two files of sorted hash arrays in the shared folder: pairs
 with their counts, and words with what followed them. A third kind holds, for each word, how many different
 words it follows. Workers map the files into memory and look up a block of tokens at a time in sorted order.
-The model holds every pair that was counted, so its files grow with the corpus; ``shards`` should too.
+The model holds every pair that was counted, so its files grow with the corpus, and so does their number.
 """
 
 from __future__ import annotations
@@ -26,9 +26,9 @@ from chronoset.sources.tables import table_path
 #: Stand-ins for the beginning and the end of a text.
 BEGIN, END = np.uint64(1), np.uint64(2)
 #: Pairs a task gathers before it sends their counts.
-FLUSH_PAIRS = 3_000_000
-#: Files of each kind; one shard must fit into a task's memory (about 60 bytes for each distinct pair).
-SHARDS = 64
+FLUSH_PAIRS = 2_000_000
+#: Bytes of text behind each shard, which must fit into a task's memory (about 60 bytes for each distinct pair).
+SHARD_BYTES = 16_000_000
 _U = np.uint64
 
 
@@ -216,9 +216,13 @@ class BigramModel:
         return {"n_tokens": np.diff(rows), "n_known": add((total > 0)[own].astype(np.int64)), "base_score": add(base), "score": add(np.log10(p))}
 
 
-def train(docs: DataFrame, text: str = "text", shards: int = SHARDS) -> BigramModel:
-    """Count all texts of ``docs`` and write the model's files to the shared folder. Null counts as empty."""
+def train(docs: DataFrame, text: str = "text", shards: int | None = None) -> BigramModel:
+    """Count all texts of ``docs`` and write the model's files to the shared folder. Null counts as empty.
+
+    ``shards`` is the number of files of each kind; by default it follows the size of the texts.
+    """
     spark = docs.sparkSession
+    shards = shards or 1 + (docs.agg(F.sum(F.octet_length(text))).first()[0] or 0) // SHARD_BYTES
     folder = fresh_dir(spark, "bigram-model")
     blocks_of_pairs = docs.select(F.col(text).alias("text")).mapInArrow(_count(shards), "shard long, words binary, runs binary, seconds binary, counts binary")
     stored = write_table(blocks_of_pairs.groupBy("shard").applyInArrow(

@@ -7,7 +7,8 @@ confirmed on their full sets.
 
 A band that many nodes share is not expanded into all pairs. First every node is tested against the
 smallest node of each of its bands, then against another one; whatever has become one component by then
-needs no further test. Only nodes of a band that are still in different components are paired in full.
+needs no further test. Only nodes that are still apart from the largest component of their band are tested
+against all others there, in blocks, and only the links found leave a task.
 """
 
 from __future__ import annotations
@@ -38,6 +39,8 @@ BAND_VALUES = 5
 #: that is alike enough, at each look.
 BATCH = 16
 MISS = 1e-5
+#: Nodes of a band that are tested against each other in one task.
+GROUP_NODES = 1000
 
 _SEEDS = mix(np.arange(1, SIGNATURE + 1, dtype=np.uint64))
 _BAND_ROWS = np.argsort(mix(np.arange(BANDS * SIGNATURE, dtype=np.uint64) + np.uint64(7)).reshape(BANDS, SIGNATURE), axis=1)[:, :BAND_VALUES]
@@ -116,6 +119,50 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _search_group(group: pa.Table) -> pa.Table:
+    """Links from the queries of a group to its members in other components, one for each pair of components.
+
+    The members' shingles form one sorted list, so a query meets all members at once.
+    """
+    sets = list(shingle_sets(group["text"].combine_chunks()))
+    node, component, asks = (group[c].to_numpy() for c in ("node", "component", "asks"))
+    members, queries = np.flatnonzero(~asks), np.flatnonzero(asks)
+    found = []
+    if len(members) and len(queries):
+        sizes = np.array([len(sets[i]) for i in members])
+        values, owner = np.concatenate([sets[i] for i in members]), np.repeat(np.arange(len(members)), sizes)
+        order = np.argsort(values)
+        values, owner = values[order], owner[order]
+        for q in queries:
+            low, high = np.searchsorted(values, sets[q], "left"), np.searchsorted(values, sets[q], "right")
+            n = high - low
+            hits = owner[np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())]
+            both = np.bincount(hits, minlength=len(members))
+            alike = (100 * both >= PERCENT * (sizes + len(sets[q]) - both)) & (component[members] != component[q])
+            _, first = np.unique(component[members][alike], return_index=True)
+            found += [(node[q], x) for x in node[members][alike][first]]
+    a, b = zip(*found, strict=True) if found else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def _open_links(members: DataFrame, components: DataFrame, texts: DataFrame) -> DataFrame:
+    """Test, within each band that still holds several components, every node outside its largest one.
+
+    Such nodes are queries against all nodes of the band. Both are dealt into blocks of about
+    ``GROUP_NODES``, and each block of queries meets each block of members in one group, on full sets.
+    """
+    placed = members.join(components, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
+    counts = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
+    bands = counts.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.sum("n").alias("n"), F.max("n").alias("most")).where("n > most")
+    blocks_of = lambda n: F.ceil(n / GROUP_NODES).cast("int")
+    placed = placed.join(bands, "band").select("band", "node", "component", "main", blocks_of(F.col("n")).alias("deal"), blocks_of(F.col("n") - F.col("most")).alias("rounds"))
+    every = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
+    own = lambda n: F.pmod(F.xxhash64("node"), n).cast("int")
+    asked = placed.select("band", "node", "component", F.lit(False).alias("asks"), own(F.col("deal")).alias("block"), every(F.col("rounds")).alias("round"))
+    asking = placed.where("component <> main").select("band", "node", "component", F.lit(True).alias("asks"), every(F.col("deal")).alias("block"), own(F.col("rounds")).alias("round"))
+    return asked.union(asking).join(texts, "node").groupBy("band", "block", "round").applyInArrow(_search_group, "a long, b long").distinct()
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles``, ``component_id``, ``kept``.
 
@@ -152,20 +199,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         return table(with_both(likely, texts, "text").mapInArrow(_confirmed, "a long, b long"), "links")
 
     links = confirm(live.select(F.col("node").alias("a"), F.col("first").alias("b")))
-    members = live.select("band", "node")
-    for whole in (False, True):
-        components = connected_components(links)
-        placed = members.select("band", "node").join(components, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
-        split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                           F.max_by("node", F.struct(F.xxhash64("node"), "component")).alias("other"),
-                                           F.max_by("component", F.struct(F.xxhash64("node"), "component")).alias("other_component")).where("low <> high")
-        members = table(placed.join(split, "band"), "open-bands")
-        if whole:
-            one, two = (members.select("band", F.col("node").alias(s), F.col("component").alias(f"of_{s}")) for s in "ab")
-            pairs = one.join(two, "band").where("of_a < of_b")
-        else:
-            pairs = members.where("component <> other_component").select(F.col("node").alias("a"), F.col("other").alias("b"))
-        links = links.union(confirm(pairs.select("a", "b")))
+    components = connected_components(links)
+    placed = live.select("band", "node").join(components, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
+    other = placed.groupBy("band").agg(F.max_by(F.struct("node", "component"), F.struct(F.xxhash64("node"), "node")).alias("other"),
+                                       F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    links = links.union(confirm(placed.join(other, "band").where("component <> other.component").select(F.col("node").alias("a"), F.col("other.node").alias("b"))))
+    links = links.union(table(_open_links(live.select("band", "node"), connected_components(links), texts), "links"))
 
     components = connected_components(links)
     placed = sketch.select("doc_id", "n_shingles", "node").join(components, "node", "left")

@@ -94,7 +94,8 @@ def _partition_scan():
         edge = pd.DataFrame({"kind": ["edge"], "part": [int(first["_part"])], "seq_id": [first["seq_id"]],
                              "event": [first["event"]], "first_start": [first["t_start"]],
                              "last_seq": [last["seq_id"]], "last_event": [last["event"]],
-                             "last_end": [last["t_end"]]})
+                             "last_end": [last["t_end"]]}).astype({"part": "Int64", "last_seq": "Int64"})
+        groups = groups.assign(**{c: pd.array([None] * len(groups), "Int64") for c in ("part", "last_seq")})
         yield pd.concat([groups, edge], ignore_index=True)
 
     return scan

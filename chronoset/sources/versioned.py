@@ -17,6 +17,12 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is there, in whichever file system Spark finds it."""
+    fs, jvm = _fs(spark, path)
+    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(path)))
+
+
 def versions(spark: SparkSession, path: str) -> list[int]:
     """Committed version numbers under ``path``, ascending."""
     fs, jvm = _fs(spark, path)

@@ -58,19 +58,11 @@ def maintain_current_state(spark: SparkSession, source: str, work_dir: str | Non
 
 
 def stream_dedup_instances(spark: SparkSession, data_dir: str, work_dir: str | None = None,
-                           source: str | None = None, lateness: str | None = None) -> DataFrame:
-    """Each record revision passed on exactly once (redelivered copies dropped).
-
-    With ``lateness`` the seen keys are kept only within an event-time watermark on
-    ``arrived_at`` (copies share their arrival time), which bounds the state; the default
-    keeps every key and is exact for any file order.
-    """
+                           source: str | None = None) -> DataFrame:
+    """Each record revision passed on exactly once (redelivered copies dropped), in any order of files."""
     sink, checkpoint = _dirs(spark, "dedup_stream", work_dir)
     stream = read_log_stream(spark, source or table_glob(data_dir, "interval_log"))
-    if lateness is None:
-        stream = stream.dropDuplicates(["inst_id", "rev"])
-    else:
-        stream = stream.withWatermark("arrived_at", lateness).dropDuplicatesWithinWatermark(["inst_id", "rev"])
+    stream = stream.dropDuplicates(["inst_id", "rev"])
     run_available(stream, batch_sink(sink), checkpoint)
     return read_sink(spark, sink, RECORD).drop("batch_id")
 
@@ -146,9 +138,12 @@ def stream_sequence_assembly(spark: SparkSession, data_dir: str, work_dir: str |
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         store_changes(batch, batch_id)
         state = read_sink(spark, changes_dir, RECORD).filter(F.col("batch_id") <= batch_id)
-        touched = batch.select("seq_id").filter(F.col("seq_id").isNotNull()).distinct()
-        cur = latest_by_key(state.join(touched, "seq_id", "left_semi"), ["inst_id"], order="rev")
-        cur = cur.filter(~F.col("deleted")).join(episodes, "seq_id", "left_semi")
+        # A revision may move an instance, so the episodes it was in before change as well.
+        moved = state.join(batch.select("inst_id").distinct(), "inst_id", "left_semi")
+        touched = moved.select("seq_id").filter(F.col("seq_id").isNotNull()).distinct()
+        members = state.join(touched, "seq_id", "left_semi").select("inst_id").distinct()
+        cur = latest_by_key(state.join(members, "inst_id", "left_semi"), ["inst_id"], order="rev")
+        cur = cur.filter(~F.col("deleted")).join(touched, "seq_id", "left_semi").join(episodes, "seq_id", "left_semi")
         rebuilt = sequences.assemble_sequences(cur, all_ids=touched.join(episodes, "seq_id", "left_semi"),
                                                with_inst_id=True)
         store_sequences(rebuilt, batch_id)
@@ -168,24 +163,16 @@ WINDOW_ROW = T.StructType([
 
 
 def stream_windowed_event_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None,
-                                 source: str | None = None, lateness: str | None = None) -> DataFrame:
+                                 source: str | None = None) -> DataFrame:
     """Records per label and UTC hour of arrival; copies count once.
 
     The stream drops copies of a record revision, then keeps a running count per
-    (label, hour) in state; each batch emits the counts it changed (update mode).
-
-    With ``lateness`` (for example ``"1 hour"``) the stream keeps an event-time watermark
-    on ``arrived_at``: copies, which share their arrival time, are dropped within it and
-    hours older than it leave the state, so state stays bounded on an endless log. Rows
-    arriving later than that behind the newest arrival would then be ignored, so the
-    default keeps all state and is exact for any file order.
+    (label, hour) in state; each batch emits the counts it changed (update mode). No row is
+    too late, so the result is exact for any order of files.
     """
     sink, checkpoint = _dirs(spark, "arrival_monitor_stream", work_dir)
     stream = read_log_stream(spark, source or table_glob(data_dir, "interval_log"))
-    if lateness is None:
-        stream = stream.dropDuplicates(["inst_id", "rev"])
-    else:
-        stream = stream.withWatermark("arrived_at", lateness).dropDuplicatesWithinWatermark(["inst_id", "rev"])
+    stream = stream.dropDuplicates(["inst_id", "rev"])
     counts = stream.groupBy("event", F.window("arrived_at", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("n_records"), F.sum(F.col("deleted").cast("long")).alias("n_tombstones"))
     counts = counts.select("event", F.col("w.start").alias("window_start"), "n_records", "n_tombstones")

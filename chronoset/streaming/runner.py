@@ -8,6 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from chronoset.sources.versioned import folder_exists
+
 
 def batch_sink(path: str) -> Callable[[DataFrame, int], None]:
     """A foreachBatch function writing each batch to ``path/batch_id=<n>`` (replacing it)."""
@@ -36,7 +38,7 @@ def run_available(stream: DataFrame, sink: Callable[[DataFrame, int], None], che
 def read_sink(spark: SparkSession, path: str, schema) -> DataFrame:
     """All batches written to a sink, with their ``batch_id``."""
     fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
-    if not os.path.isdir(path) and "://" not in path:
+    if not folder_exists(spark, path):
         return spark.createDataFrame([], f"{fields}, batch_id bigint")
     return spark.read.schema(f"{fields}, batch_id bigint").parquet(path)
 

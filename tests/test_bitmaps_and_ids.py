@@ -33,12 +33,19 @@ def test_dense_positions_are_dense_and_ordered(spark):
     assert got == {k: n + 1 for n, k in enumerate(sorted(ids))}
 
 
+def test_dense_positions_keep_other_columns(spark):
+    df = spark.range(200_000).selectExpr("id * 3 k", "uuid() other")
+    got = dense_positions(df, "k", out="p", num_partitions=5).selectExpr("count(distinct p)", "min(p)", "max(p)", "count_if(p * 3 = k)")
+    assert tuple(got.first()) == (200_000, 0, 199_999, 200_000)
+
+
 def test_self_overlaps_across_partition_seams(spark):
     from chronoset.operators.quality import self_overlaps
 
     # Made-up intervals: one long label run that range partitioning must split.
     rows = [(1, "A", float(i), float(i) + (1.5 if i % 3 == 0 else 0.5)) for i in range(300)]
     rows += [(2, "B", 0.0, 1.0), (2, "B", 1.0, 2.0), (3, "C", 0.0, 5.0), (3, "C", 1.0, 2.0), (3, "C", 1.5, 3.0)]
+    rows = [((1 << 60) + s, *r) for s, *r in rows]  # ids that a double can't hold
     df = spark.createDataFrame(rows, "seq_id bigint, event string, t_start double, t_end double")
     got = {(r.seq_id, r.event): (r.n_instances, r.n_overlaps) for r in self_overlaps(df, num_partitions=7).collect()}
     want = {}

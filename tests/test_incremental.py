@@ -119,21 +119,26 @@ def test_half_finished_refresh_is_redone(spark, small_dir):
     assert rows(stored_counts(spark, store)["pairs"]) == rows(stored_counts(spark, whole)["pairs"])
 
 
-def test_windowed_counts_with_watermark_match_exact(spark, small_dir):
-    root, dirs = _stage(spark, small_dir, "interval_log", 3, "arrived_at")
-    inbox = os.path.join(root, "inbox")
-    _arrive(dirs, inbox)
-    exact = log_stream.stream_windowed_event_counts(spark, small_dir, work_dir=os.path.join(root, "a"), source=inbox)
-    bounded = log_stream.stream_windowed_event_counts(spark, small_dir, work_dir=os.path.join(root, "b"),
-                                                      source=inbox, lateness="1 hour")
-    assert rows(bounded) == rows(exact)
+def test_streams_read_back_from_a_file_uri(spark, small_dir):
+    work = "file:" + tempfile.mkdtemp(prefix="chronoset-uri-")
+    got = log_stream.stream_dedup_instances(spark, small_dir, work_dir=work)
+    log = spark.read.parquet(os.path.join(small_dir, "interval_log.parquet"))
+    assert got.count() == log.select("inst_id", "rev").distinct().count() > 0
 
 
-def test_dedup_with_watermark_matches_exact(spark, small_dir):
-    root, dirs = _stage(spark, small_dir, "interval_log", 3, "arrived_at")
-    inbox = os.path.join(root, "inbox")
-    _arrive(dirs, inbox)
-    exact = log_stream.stream_dedup_instances(spark, small_dir, work_dir=os.path.join(root, "a"), source=inbox)
-    bounded = log_stream.stream_dedup_instances(spark, small_dir, work_dir=os.path.join(root, "b"),
-                                                source=inbox, lateness="1 hour")
-    assert rows(bounded) == rows(exact)
+def test_assembly_follows_moved_and_deleted_instances(spark, small_dir):
+    """Made-up log: a later file moves one instance to another episode and deletes one without naming its episode."""
+    log = spark.read.parquet(os.path.join(small_dir, "interval_log.parquet"))
+    one, two = (r[0] for r in spark.read.parquet(os.path.join(small_dir, "episodes.parquet")).orderBy("seq_id").limit(2).collect())
+    root = tempfile.mkdtemp(prefix="chronoset-moved-")
+    inbox, work = os.path.join(root, "inbox"), os.path.join(root, "work")
+    files = [[(1, 1, one, False), (2, 1, one, False), (3, 1, two, False)], [(1, 2, two, False), (2, 2, None, True)]]
+    for k, revisions in enumerate(files):
+        made = spark.createDataFrame(revisions, "inst_id long, rev int, seq_id long, deleted boolean")
+        whole = made.selectExpr("inst_id", "rev", "seq_id", "'a' event", "double(inst_id) t_start", "inst_id + 1D t_end",
+                                "deleted", "timestamp'2026-03-01' arrived_at", "'x' origin").select(*log.columns)
+        whole.coalesce(1).write.parquet(os.path.join(root, f"f{k}"))
+        _arrive([os.path.join(root, f"f{k}")], inbox)
+        got = log_stream.stream_sequence_assembly(spark, small_dir, work_dir=work, source=inbox)
+    starts = {r["seq_id"]: [x["t_start"] for x in r["instances"]] for r in got.where(F.col("seq_id").isin(one, two)).collect()}
+    assert starts == {one: [], two: [1.0, 3.0]}

@@ -12,9 +12,10 @@ from chronoset.sources.sinks import write_table
 def connected_components(edges: DataFrame) -> DataFrame:
     """The smallest node of its component for every node of ``edges`` (columns ``a``, ``b``).
 
-    Alternates two steps until nothing changes: each node links its larger neighbours, then its smaller
-    ones, to the smallest node it sees. No task gathers a component, and the number of edges never
-    grows. Returns ``node``, ``component``; a component's smallest node is included.
+    Alternates two steps: each node links its larger neighbours, then its smaller ones, to the smallest
+    node it sees. It ends when every component is a star around its smallest node, so a search that
+    starts from an earlier result and some new edges is short. No task gathers a component, and the
+    number of edges never grows. Returns ``node``, ``component``; a component's smallest node is included.
     """
     spark = edges.sparkSession
 
@@ -31,11 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return moved.where("u <> v").distinct()
 
     links = edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
-    links, before = write_table(links, fresh_dir(spark, "links")), None
-    while True:
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == before or now[0] == 0:
-            break
-        before = now
+    links = write_table(links, fresh_dir(spark, "links"))
+    while links.union(links.select("v", "v")).groupBy("u").agg(F.min("v").alias("low"), F.max("v").alias("high")).where("low <> high").count():
         links = write_table(relink(relink(links, True), False), fresh_dir(spark, "links"))
     return links.select(F.col("u").alias("node"), F.col("v").alias("component")).union(links.select("v", "v").distinct())

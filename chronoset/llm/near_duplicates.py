@@ -198,15 +198,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         likely = with_both(pairs, signatures, "signature").mapInArrow(_plausible, "a long, b long")
         return table(with_both(likely, texts, "text").mapInArrow(_confirmed, "a long, b long"), "links")
 
-    links = confirm(live.select(F.col("node").alias("a"), F.col("first").alias("b")))
-    components = connected_components(links)
+    def extend(components: DataFrame, links: DataFrame) -> DataFrame:
+        return connected_components(components.toDF("a", "b").union(links))
+
+    components = connected_components(confirm(live.select(F.col("node").alias("a"), F.col("first").alias("b"))))
     placed = live.select("band", "node").join(components, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
     other = placed.groupBy("band").agg(F.max_by(F.struct("node", "component"), F.struct(F.xxhash64("node"), "node")).alias("other"),
                                        F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    links = links.union(confirm(placed.join(other, "band").where("component <> other.component").select(F.col("node").alias("a"), F.col("other.node").alias("b"))))
-    links = links.union(table(_open_links(live.select("band", "node"), connected_components(links), texts), "links"))
+    components = extend(components, confirm(placed.join(other, "band").where("component <> other.component").select(F.col("node").alias("a"), F.col("other.node").alias("b"))))
+    components = extend(components, table(_open_links(live.select("band", "node"), components, texts), "links"))
 
-    components = connected_components(links)
     placed = sketch.select("doc_id", "n_shingles", "node").join(components, "node", "left")
     placed = placed.withColumn("component", F.coalesce("component", "node"))
     least = placed.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))

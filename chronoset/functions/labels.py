@@ -43,22 +43,29 @@ def suggest_labels(raw: DataFrame, catalog: DataFrame) -> DataFrame:
     or several match. Both inputs are reduced to distinct labels before the UDF runs.
     """
     cat = catalog.select("event").distinct()
-    cat_keys = (
-        cat.withColumn("_key", loose_key("event"))
-        .groupBy("_key")
-        .agg(F.count(F.lit(1)).alias("_n"), F.min("event").alias("_only"))
-        .select("_key", F.when(F.col("_n") == 1, F.col("_only")).alias("suggestion"))
-    )
     labels = raw.select("event").filter(F.col("event").isNotNull()).distinct()
     labels = labels.join(cat.select("event", F.lit(True).alias("exact")), "event", "left")
-    labels = labels.withColumn("_key", loose_key("event")).join(cat_keys, "_key", "left")
+    labels = labels.withColumn("_key", loose_key("event")).join(_catalog_keys(cat), "_key", "left")
     return labels.select("event", F.coalesce("exact", F.lit(False)).alias("exact"), "suggestion")
 
 
+def _catalog_keys(labels: DataFrame) -> DataFrame:
+    """Each loose key of distinct catalogue labels with its label, null where several share it."""
+    keys = labels.withColumn("_key", loose_key("event")).groupBy("_key").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("event").alias("_only"))
+    return keys.select("_key", F.when(F.col("_n") == 1, F.col("_only")).alias("suggestion"))
+
+
 def normalize_labels(instances: DataFrame, catalog: DataFrame) -> DataFrame:
     """Map each instance's label onto the catalogue: exact labels stay, others take their
-    unique loose match, and instances with no unique match are dropped."""
-    mapping = suggest_labels(instances, catalog).select(
-        "event", F.when(F.col("exact"), F.col("event")).otherwise(F.col("suggestion")).alias("_to"))
-    mapping = mapping.filter(F.col("_to").isNotNull())
-    return instances.join(mapping, "event").withColumn("event", F.col("_to")).drop("_to")
+    unique loose match, and instances with no unique match are dropped.
+
+    Instances only ever meet catalogue-sized tables, so a label that many of them share
+    isn't gathered in one task, and loose keys are computed for the inexact ones alone.
+    """
+    cat = catalog.select("event").distinct()
+    exact = instances.join(cat, "event", "left_semi")
+    others = instances.join(cat, "event", "left_anti").withColumn("_key", loose_key("event"))
+    matches = _catalog_keys(cat).filter(F.col("suggestion").isNotNull())
+    mapped = others.join(matches, "_key").withColumn("event", F.col("suggestion")).drop("_key", "suggestion")
+    return exact.unionByName(mapped)

@@ -2,11 +2,9 @@
 
 * Label support uses HyperLogLog++ (``approx_count_distinct``): one small sketch per label,
   merged map-side, no distinct shuffle of (sequence, label).
-* Pair support uses a hash-seeded Bernoulli sample of sequences whose rate is chosen so the
-  rarest pair that must be reported is still expected ``SAMPLE_HITS`` times; at that size
-  the relative standard error is 1/sqrt(SAMPLE_HITS), about 1.25%. When the data is small the
-  rate is 1 and the counts are exact.
-* Top pairs are found on such a sample and then counted exactly for the shortlisted pairs.
+* Pair support counts a hash-seeded Bernoulli sample of sequences, whose ``fraction`` the
+  caller states. A pair held by h sampled sequences has a relative standard error of about
+  1/sqrt(h); the default fraction of 1 counts all sequences, at any size of the log.
 """
 
 from __future__ import annotations
@@ -16,7 +14,6 @@ from pyspark.sql import functions as F
 
 from chronoset.operators import mining
 
-SAMPLE_HITS = 6400
 _UNIT = float(1 << 53)
 
 
@@ -31,43 +28,25 @@ def approx_event_support(instances: DataFrame, n: Column, rsd: float = 0.01) ->
     return est.withColumn("est_support", F.col("est_count") / n)
 
 
-def sample_rate(n: Column, rarest_support: float) -> Column:
-    """Sampling rate that keeps ``SAMPLE_HITS`` expected hits for the rarest reported pair."""
-    if rarest_support <= 0:
-        return F.lit(1.0)
-    return F.least(F.lit(1.0), F.lit(float(SAMPLE_HITS)) / (F.lit(float(rarest_support)) * n))
-
-
-def approx_pair_support(baskets: DataFrame, all_ids: DataFrame, n: Column, min_support: float = 0.01,
-                        seed: int = 0) -> DataFrame:
+def approx_pair_support(baskets: DataFrame, all_ids: DataFrame, min_support: float = 0.01,
+                        fraction: float = 1.0, seed: int = 0) -> DataFrame:
     """Pairs a <= b whose estimated support reaches 0.95 * min_support.
 
     The cut-off sits between the two promises: pairs at ``min_support`` are kept and pairs
     below 0.9 * min_support are dropped, as long as estimates are within 5%.
     """
-    rate = sample_rate(n, 0.9 * min_support)
-    kept_ids = all_ids.filter(unit_hash(F.col("seq_id"), seed) < rate)
-    n_kept = kept_ids.select(F.count(F.lit(1))).scalar()
-    sample = baskets.filter(unit_hash(F.col("seq_id"), seed) < rate)
-    pairs = mining.pair_counts(sample)
+    chosen = unit_hash(F.col("seq_id"), seed) < F.lit(float(fraction))
+    n_kept = all_ids.filter(chosen).select(F.count(F.lit(1))).scalar()
+    pairs = mining.pair_counts(baskets.filter(chosen))
     return pairs.select("event_a", "event_b", (F.col("seq_count") / n_kept).alias("est_support")).filter(
         F.col("est_support") >= F.lit(0.95 * float(min_support)))
 
 
-def approx_top_pairs(baskets: DataFrame, n: Column, k: int = 20, seed: int = 0,
-                     sample_size: int = 1_000_000, shortlist: int | None = None) -> DataFrame:
-    """About the ``k`` pairs of distinct labels held together by the most sequences.
+def top_pairs(baskets: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` pairs of distinct labels held together by the most sequences.
 
-    A repeatable sample of about ``sample_size`` sequences ranks the pairs; the best
-    ``shortlist`` (default 4k) are then counted exactly over all sequences, with the
-    shortlist broadcast (its size is fixed by k). The top k by exact count are returned.
+    Counting every pair combines map-side into one row per pair of labels, which costs less
+    than ranking a sample first and counting its best pairs afterwards.
     """
-    shortlist = shortlist or max(4 * k, k + 50)
-    rate = F.least(F.lit(1.0), F.lit(float(sample_size)) / n)
-    sample = baskets.filter(unit_hash(F.col("seq_id"), seed) < rate)
-    ranked = mining.pair_counts(sample, self_pairs=False).orderBy(
-        F.col("seq_count").desc(), "event_a", "event_b").limit(shortlist)
-    exact = mining.pair_counts(baskets, self_pairs=False).join(
-        F.broadcast(ranked.select("event_a", "event_b")), ["event_a", "event_b"], "left_semi")
-    return exact.orderBy(F.col("seq_count").desc(), "event_a", "event_b").limit(k).select(
-        "event_a", "event_b", F.col("seq_count").cast("double").alias("est_count"))
+    ranked = mining.pair_counts(baskets, self_pairs=False).orderBy(F.col("seq_count").desc(), "event_a", "event_b")
+    return ranked.limit(k).select("event_a", "event_b", F.col("seq_count").cast("double").alias("est_count"))

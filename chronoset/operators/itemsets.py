@@ -2,9 +2,10 @@
 
 Level k+1 is grown from level k Apriori-style, but counted without a candidate product:
 each sequence keeps a *frontier* of the frequent k-sets it holds, and extends each of them
-by its own labels that sort after the set's last label. Counting the extensions aggregates
-map-side; the extensions whose set turned out frequent become the next frontier. The
-frontier is partitioned by sequence and written out at every level, which bounds lineage.
+by its own labels that sort after the set's last label and form a frequent pair with it.
+Counting the extensions aggregates map-side; the extensions whose set turned out frequent
+become the next frontier. The frontier is written out at every level, which bounds lineage;
+a sequence's labels are stored once, not with each of its sets.
 
 Confidence here is the set's count over the largest single-label count among its members
 (all-confidence). It can only fall as a set grows, so pruning by it is safe.
@@ -38,15 +39,17 @@ def frequent_itemsets(b: DataFrame, n, min_support: float, min_confidence: float
                              "seq_count", "support", F.lit(1.0).alias("confidence"))]
     presence = b.select("seq_id", F.explode("labels").alias("event")).join(counts.select("event"), "event", "left_semi")
     basket = presence.groupBy("seq_id").agg(F.sort_array(F.collect_list("event")).alias("labels"))
-    frontier = basket.select("seq_id", "labels", F.explode("labels").alias("_e")).select(
-        "seq_id", "labels", F.array("_e").alias("events"))
-    frontier = write_table(frontier, fresh_dir(spark, "itemsets_frontier1"))
+    basket = write_table(basket, fresh_dir(spark, "itemsets_baskets"))
+    held = basket.select("seq_id", "labels", F.explode(F.transform("labels", lambda e: F.array(e))).alias("events"))
+    followers = None
     k = 1
     while max_level is None or k < max_level:
-        ext = frontier.select(
-            "seq_id", "labels", "events",
-            F.explode(F.filter("labels", lambda x: x > F.element_at(F.col("events"), -1))).alias("_next"),
-        ).select("seq_id", "labels", F.concat("events", F.array("_next")).alias("events"))
+        ext = held.select(
+            "seq_id", "events", F.element_at("events", -1).alias("_last"),
+            F.explode(F.filter("labels", lambda x: x > F.element_at(F.col("events"), -1))).alias("_next"))
+        if followers is not None:
+            ext = ext.join(followers, ["_last", "_next"], "left_semi")
+        ext = ext.select("seq_id", F.concat("events", F.array("_next")).alias("events"))
         level = ext.groupBy("events").agg(F.count(F.lit(1)).alias("seq_count"))
         level = level.withColumn("support", F.col("seq_count") / n).filter(F.col("support") >= s)
         biggest = (
@@ -65,8 +68,10 @@ def frequent_itemsets(b: DataFrame, n, min_support: float, min_confidence: float
         k += 1
         if max_level is not None and k >= max_level:
             break
+        if followers is None:
+            followers = level.select(F.col("events")[0].alias("_last"), F.col("events")[1].alias("_next"))
         frontier = ext.join(level.select("events"), "events", "left_semi")
-        frontier = write_table(frontier, fresh_dir(spark, f"itemsets_frontier{k}"))
+        held = write_table(frontier, fresh_dir(spark, f"itemsets_frontier{k}")).join(basket, "seq_id")
     out = levels[0]
     for extra in levels[1:]:
         out = out.unionByName(extra)

@@ -16,11 +16,10 @@ def validate_revisions(revisions: DataFrame, episodes: DataFrame, catalog: DataF
     """Add ``status``: the first failing rule of ``RULES``, else 'ok'.
 
     ``revisions`` holds one row per (inst_id, rev). Labels must equal a catalogue label
-    exactly. The catalogue is a fixed, small table and is broadcast; episodes are joined
-    by the planner's choice, as they grow with the data.
+    exactly.
     """
     eps = episodes.select("seq_id", F.col("horizon").alias("_horizon"), F.lit(True).alias("_is_episode"))
-    labels = F.broadcast(catalog.select("event", F.lit(True).alias("_known")).dropDuplicates(["event"]))
+    labels = catalog.select("event", F.lit(True).alias("_known")).dropDuplicates(["event"])
     j = revisions.join(eps, "seq_id", "left").join(labels, "event", "left")
     t0, t1 = F.col("t_start"), F.col("t_end")
     status = (

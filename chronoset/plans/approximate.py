@@ -16,16 +16,18 @@ def approx_event_support(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_event_support(episode_instances(spark, data_dir), episode_count(spark, data_dir))
 
 
-def approx_pair_support(spark: SparkSession, data_dir: str, min_support: float = 0.01, seed: int = 0) -> DataFrame:
-    """Estimated support of label pairs from a sized sample of episodes."""
+def approx_pair_support(spark: SparkSession, data_dir: str, min_support: float = 0.01, fraction: float = 1.0,
+                        seed: int = 0) -> DataFrame:
+    """Support of label pairs, estimated from the stated fraction of episodes."""
     check_threshold("min_support", min_support)
+    check_threshold("fraction", fraction)
     return approx.approx_pair_support(episode_baskets(spark, data_dir), episode_ids(spark, data_dir),
-                                      episode_count(spark, data_dir), min_support, seed)
+                                      min_support, fraction, seed)
 
 
-def approx_top_pairs(spark: SparkSession, data_dir: str, k: int = 20, seed: int = 0) -> DataFrame:
-    """About the k most co-occurring pairs of distinct labels."""
-    return approx.approx_top_pairs(episode_baskets(spark, data_dir), episode_count(spark, data_dir), k, seed)
+def approx_top_pairs(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The k most co-occurring pairs of distinct labels."""
+    return approx.top_pairs(episode_baskets(spark, data_dir), k)
 
 
 def sampled_mining(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 0,

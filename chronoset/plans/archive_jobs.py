@@ -62,8 +62,8 @@ def event_database_blocked(spark: SparkSession, data_dir: str, block_size: int =
 
 
 def map_to_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive's event database unpacked to one row per (label, sequence)."""
-    return index.map_to_rows(index.event_database(_archive_instances(spark, data_dir)))
+    """The archive's event database, in blocks, unpacked to one row per (label, sequence)."""
+    return index.map_to_rows(event_database_blocked(spark, data_dir))
 
 
 def export_event_database_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -72,7 +72,9 @@ def export_event_database_json(spark: SparkSession, data_dir: str, out_dir: str
     path = out_dir or fresh_dir(spark, "event_database_json")
     lines.select("line").write.mode("overwrite").text(path)
     back = spark.read.text(path).select(F.col("value").alias("line"))
-    return back.select(F.expr("variant_get(parse_json(line), '$[0]', 'string')").alias("event"), "line")
+    # Only the label at the start is parsed: the line of a common label can be very long.
+    label = F.regexp_extract("line", r'^\[("(?:[^"\\]|\\.)*+")', 1)
+    return back.select(F.from_json(F.concat(F.lit("["), label, F.lit("]")), "array<string>")[0].alias("event"), "line")
 
 
 def write_sequences_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -19,12 +19,9 @@ def _checked(min_support, min_confidence):
 
 def family_patterns(spark: SparkSession, data_dir: str, min_support: float = 0.6,
                     min_confidence: float | None = None) -> DataFrame:
-    """Patterns of label families: each label replaced by its catalogue family first.
-
-    The catalogue is a fixed table of labels; broadcasting it keeps the log side in place.
-    """
+    """Patterns of label families: each label replaced by its catalogue family first."""
     _checked(min_support, min_confidence)
-    cat = F.broadcast(read_table(spark, data_dir, "label_catalog").select("event", "family"))
+    cat = read_table(spark, data_dir, "label_catalog").select("event", "family")
     inst = episode_instances(spark, data_dir).join(cat, "event").select(
         "seq_id", F.col("family").alias("event"))
     return mining.mine_patterns(mining.baskets(inst), episode_count(spark, data_dir),

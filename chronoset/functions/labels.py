@@ -2,24 +2,16 @@
 
 The loose key of a label is its Unicode NFC form, stripped of leading and trailing white
 space and lower-cased. Spark has no NFC function, so the key is computed by a vectorised
-pandas UDF, applied only to the distinct labels (a vocabulary-sized table), never per row.
+pandas UDF, applied only to distinct labels or to those that no catalogue label equals.
 """
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def loose_key_text(label: str | None) -> str | None:
-    if label is None:
-        return None
-    return unicodedata.normalize("NFC", label).strip().lower()
-
-
 def _loose_key_udf():
     # Built inside a function so the UDF ships by value and workers need not import
     # this package.

@@ -25,7 +25,9 @@ class Fence:
     """How far above the usual range of its group a ratio may lie.
 
     The limit is the upper quartile plus ``reach`` times the interquartile range, which counts as at
-    least ``least_range``: a group in which a ratio hardly varies then rejects no ordinary text.
+    least ``least_range``: a group in which a ratio hardly varies then rejects no ordinary text. Most
+    texts hold no symbols and repeat nothing, so there the least range decides. It lies just above what
+    good texts reach.
     """
 
     name: str
@@ -35,10 +37,10 @@ class Fence:
 
 
 FENCES = (
-    Fence("symbols", "n_symbols / word_chars", 0.04),
-    Fence("repeats", "n_repeat_words / n_words", 0.08),
-    Fence("dup_lines", "n_dup_lines / n_words", 0.01),
-    Fence("word_length", "word_chars / n_words", 0.8),
+    Fence("symbols", "n_symbols / word_chars", 0.008),
+    Fence("repeats", "n_repeat_words / n_words", 0.06),
+    Fence("dup_lines", "n_dup_lines / n_words", 0.006),
+    Fence("word_length", "word_chars / n_words", 0.2),
 )
 #: A group of fewer documents is judged by all documents of its language.
 SMALLEST_GROUP = 100

@@ -32,12 +32,24 @@ class Rule:
     any_case: bool = False
 
 
+#: A line break, also as an escape in source code or JSON, with the quotes and marks around it.
+_BREAK = r"""(?:[ \t"'+,]*(?:\r?\n|(?:\\r)?\\n)[ \t"'>#*|]*)+"""
+_LINE_END = r"""(?=[ \t"'+,;]*(?:\r?\n|\\[rn]|\Z))"""
+#: A private key from its header to its END line. If that is missing, it ends with its lines of base64, of which
+#: only the last may be short; where the lines were joined by blanks, with the last long piece.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+    r"(?:(?:(?!-----BEGIN )[\s\S])*?-----END [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+    rf"|(?:{_BREAK}(?:Proc-Type|DEK-Info|Version|Comment|Hash|Charset):[^\n\\]*)*"
+    rf"(?:(?:{_BREAK}[A-Za-z0-9+/=]{{40,}}+{_LINE_END})+(?:{_BREAK}[A-Za-z0-9+/]++=*{_LINE_END})?(?:{_BREAK}=[A-Za-z0-9+/]{{4}}{_LINE_END})?"
+    r"|(?:[ \t]+[A-Za-z0-9+/=]{40,}+)*))")
+
 RULES = (
     Rule("assign", r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
          lambda m: len(m[2]) >= 6, any_case=True),
     Rule("access", r"AKIA[A-Z0-9]+", lambda m: len(m[0]) >= 20),
     Rule("hex", r"(?<![0-9a-f])[0-9a-f]{24,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("git_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("signed_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),

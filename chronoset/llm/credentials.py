@@ -32,8 +32,9 @@ class Rule:
     any_case: bool = False
 
 
-#: A line break, also as an escape in source code or JSON, with the quotes and marks around it.
-_BREAK = r"""(?:[ \t"'+,]*(?:\r?\n|(?:\\r)?\\n)[ \t"'>#*|]*)+"""
+#: A line break, also as an escape in source code or JSON, with the quotes and marks around it. No blank is given
+#: back once taken, so many blank lines in a row cost no more than one pass.
+_BREAK = r"""(?:[ \t"'+,]*+(?:\r?\n|(?:\\r)?\\n)[ \t"'>#*|]*+)+"""
 _LINE_END = r"""(?=[ \t"'+,;]*(?:\r?\n|\\[rn]|\Z))"""
 #: A private key from its header to its END line. If that is missing, it ends with its lines of base64, of which
 #: only the last may be short; where the lines were joined by blanks, with the last long piece.

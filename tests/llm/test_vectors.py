@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from chronoset.llm import hard_negatives, vectors
+from chronoset.llm import hard_negatives, tree_forest, vectors
 
 SCHEMA = "vec_id long, embedding array<double>, label int, score string, anchor int"
 
@@ -67,3 +67,48 @@ def test_vectors_of_unequal_length_count_as_continued_by_zeros(spark):
     import pyarrow as pa
 
     assert vectors.matrix(pa.array([[1.0], [1.0, 2.0, 3.0], []]), 3).tolist() == [[1, 0, 0], [1, 2, 3], [0, 0, 0]]
+
+
+def plain_neighbours(table, every, n=20):
+    rows = [(i, v) for i, v, _ in table if i is not None and v and all(x is not None and np.isfinite(x) for x in v) and any(v)]
+    score = lambda a, b: float(np.dot(a, b))
+    return {i: sorted((-score(v, w), k) for k, w in rows if k != i)[:n] for i, v in rows if i % every == 0}
+
+
+def by_query(rows):
+    out = {}
+    for r in sorted(rows, key=lambda r: (r["query_id"], r["rank"])):
+        out.setdefault(r["query_id"], []).append((-r["score"], r["vec_id"]))
+        assert r["rank"] == len(out[r["query_id"]])
+    return out
+
+
+def test_neighbours_equal_a_plain_search(spark, table):
+    # Whole numbers keep the scores exact, so that ties between different vectors are real ones.
+    table = [(i, v and [x if x is None or not np.isfinite(x) else float(round(2 * x)) for x in v], label) for i, v, label in table]
+    got = tree_forest.nearest_neighbours(rows_of(spark, table).repartition(4), F.col("vec_id") % 3 == 0, recall=1.0).collect()
+    assert by_query(got) == plain_neighbours(table, 3)
+
+
+def test_forest_finds_most_neighbours_of_vectors_of_all_lengths(spark):
+    random = np.random.default_rng(2)
+    table = [(i, [float(x) for x in random.normal(size=8) * random.uniform(0.1, 9)], 0) for i in range(3000)]
+    got, want = (by_query(tree_forest.nearest_neighbours(rows_of(spark, table), F.col("vec_id") % 20 == 0).collect()), plain_neighbours(table, 20))
+    assert got.keys() == want.keys() and all(len(x) == 20 for x in got.values())
+    assert np.mean([len({k for _, k in got[i]} & {k for _, k in want[i]}) / 20 for i in want]) > 0.9
+
+
+def test_a_query_visits_few_leaves_where_vectors_lie_in_groups():
+    random = np.random.default_rng(3)
+    rows = (random.normal(size=(40, 16))[random.integers(0, 40, 4000)] + random.normal(size=(4000, 16)) / 50)
+    rows /= np.linalg.norm(rows, axis=1)[:, None]
+    forest = tree_forest.Forest(rows, 1.0)
+    assert tree_forest.needed_share(forest, rows, 20) < 0.2 and (forest.sizes.sum(axis=1).round(9) == 1).all()
+
+
+def test_neighbours_of_few_rows_and_of_none(spark, table):
+    rows = rows_of(spark, table)
+    near = lambda df: sorted(map(tuple, tree_forest.nearest_neighbours(df, F.col("vec_id") % 2 == 0).select("query_id", "rank", "vec_id").collect()))
+    few = [(i, rank + 1, k) for i, found in plain_neighbours([r for r in table if r[0] in (2, 3, 302, 400)], 2).items() for rank, (_, k) in enumerate(found)]
+    assert near(rows.where("vec_id in (2, 3, 302, 400)")) == few
+    assert near(rows.where("vec_id = 2")) == near(rows.where("vec_id > 299 and vec_id < 400")) == near(rows.where("false")) == []

@@ -65,7 +65,7 @@ class Forest:
         """Projections by vector, tree and level."""
         vectors = vectors / self.longest
         more = np.sqrt(np.maximum(0, 1 - (vectors**2).sum(axis=1))) if indexed else np.zeros(len(vectors))
-        return (np.column_stack([vectors, more]) @ self.directions).reshape(len(vectors), -1, self.depth)
+        return (np.column_stack([vectors, more]) @ self.directions).reshape(len(vectors), len(self.thresholds), self.depth)
 
     def leaves(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf of each indexed vector in each tree, from 0."""

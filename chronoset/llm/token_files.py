@@ -18,20 +18,32 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from chronoset.llm.shared_files import map_file, write_file
-from chronoset.llm.words import blocks, span_hashes, word_bounds
+from chronoset.llm.words import blocks, span_hashes
 from chronoset.session import fresh_dir
 from chronoset.sources.tables import table_path
 
-#: Words kept with their ids before a worker forgets them and starts anew; about 120 bytes each.
-MOST_WORDS = 1_500_000
+#: Pieces kept with their ids before a worker forgets them and starts anew; about 120 bytes each.
+MOST_PIECES = 1_500_000
 #: Sequences written as one record batch.
 BATCH_SEQUENCES = 512
 
 
-class WordEncoder:
-    """Encode texts word by word, each distinct word once, with a tokenizer that never joins words.
+#: Kinds of bytes: white space, letters, digits, the apostrophe, other signs, and parts of characters beyond ASCII.
+_KIND = np.array([0 if i in b" \t\n\v\f\r" else 5 if i > 127 else 3 if i == 39 else 1 if chr(i).isalpha() else 2 if chr(i).isdigit() else 4 for i in range(256)], np.uint8)
+#: Where words fall apart for a tokenizer that never joins letters, digits and signs. An apostrophe stays with
+#: what follows it, as in 's.
+_APART = [(1, 2), (2, 1), (2, 2), (1, 3), (2, 3), (1, 4), (2, 4), (4, 1), (4, 2)]
+#: The capital letter whose lower case depends on what follows, even beyond a sign.
+_SIGMA = "Σ".encode()
+#: New pieces encoded as one text, and the sign that stands between them there.
+JOINED, MARK = 512, "\x00"
 
-    The tokenizer must drop white space and treat words apart; the ids then equal those of whole texts.
+
+class PieceEncoder:
+    """Encode texts piece by piece, each distinct piece once.
+
+    The tokenizer must drop white space and treat words apart; the ids then equal those of whole texts. If it also
+    keeps letters, digits and signs apart, words are cut there, which leaves far fewer distinct pieces.
     """
 
     def __init__(self, tokenizer_file: str, end_id: int):
@@ -42,24 +54,57 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = False
         self.type = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
         self.end_id = end_id
+        self.mark = self._ids([MARK])[0]
+        signs = [chr(i) for i in range(33, 127) if _KIND[i] == 4]
+        probes = [("ab", "7"), ("7", "ab"), ("7", "7"), ("ab", "'s"), ("7", "'s"), *[x for c in signs for x in (("ab", c), ("7", c), (c, "ab"), (c, "7"))]]
+        alone = dict(zip(parts := sorted({x for p in probes for x in p}), self._ids(parts), strict=True))
+        falls_apart = all(both == alone[x] + alone[y] for (x, y), both in zip(probes, self._ids([x + y for x, y in probes]), strict=True))
+        space_only = np.array([[0 in (x, y) for y in range(6)] for x in range(6)])
+        self.cuts = {True: space_only, False: space_only.copy()}
+        if falls_apart:
+            self.cuts[False][tuple(zip(*_APART, strict=True))] = True
         self.forget()
 
     def forget(self) -> None:
         self.numbers: dict[int, int] = {}
         self.ids = np.array([self.end_id], self.type)
-        self.starts = np.array([0, 1])  # word 0 is the end of a document
-
-    def _learn(self, hashes: list[int], words: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        self.numbers.update(zip(hashes, range(len(self.starts) - 1, len(self.starts) - 1 + len(words)), strict=True))
-        self.ids = np.concatenate([self.ids, np.array([i for x in found for i in x], self.type)])
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(x) for x in found])])
+        self.starts = np.array([0, 1])  # piece 0 is the end of a document
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, hashes: list[int], pieces: list[str]) -> None:
+        groups = [pieces[k : k + JOINED] for k in range(0, len(pieces), JOINED)]
+        ids, sizes = [self.ids], []
+        for group, found in zip(groups, self._ids([f" {MARK} ".join(g) for g in groups]), strict=True):
+            found = np.array(found, self.type)
+            marks = np.flatnonzero(found == self.mark[0])
+            if len(self.mark) == 1 and len(marks) == len(group) - 1:
+                ids.append(np.delete(found, marks))
+                sizes.append(np.diff(marks, prepend=-1, append=len(found)) - 1)
+            else:  # one of the pieces holds the mark itself
+                alone = self._ids(group)
+                ids.append(np.array([i for x in alone for i in x], self.type))
+                sizes.append(np.array([len(x) for x in alone]))
+        self.numbers.update(zip(hashes, range(len(self.starts) - 1, len(self.starts) - 1 + len(pieces)), strict=True))
+        self.ids = np.concatenate(ids)
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(np.concatenate(sizes))])
+
+    def bounds(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Byte starts and ends of all pieces, and at which piece each text begins (one more entry than texts)."""
+        kind = _KIND[data]
+        first = np.ones(len(data) + 1, bool)
+        if len(data):
+            first[1:-1] = self.cuts[_SIGMA in data.tobytes()][kind[:-1], kind[1:]]
+        first[offsets] = True
+        starts = np.flatnonzero((kind > 0) & first[:-1])
+        return starts, np.flatnonzero((kind > 0) & first[1:]) + 1, np.searchsorted(starts, offsets)
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a block of texts, each text closed by the end id, and how many each text has."""
-        begin, end, rows = word_bounds(data, offsets)
+        begin, end, rows = self.bounds(data, offsets)
         distinct, first, which = np.unique(span_hashes(data, begin, end), return_index=True, return_inverse=True)
-        if len(self.numbers) + len(distinct) > MOST_WORDS:
+        if len(self.numbers) + len(distinct) > MOST_PIECES:
             self.forget()
         keys = distinct.tolist()
         if new := [i for i, h in enumerate(keys) if h not in self.numbers]:
@@ -75,9 +120,9 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=1)
-def word_encoder(tokenizer_file: str, end_id: int) -> WordEncoder:
-    """The encoder of this worker process, which keeps its words from one task to the next."""
-    return WordEncoder(tokenizer_file, end_id)
+def piece_encoder(tokenizer_file: str, end_id: int) -> PieceEncoder:
+    """The encoder of this worker process, which keeps its pieces from one task to the next."""
+    return PieceEncoder(tokenizer_file, end_id)
 
 
 def _sequences(parts: Iterator[np.ndarray], kind: type, length: int) -> Iterator[pa.RecordBatch]:
@@ -113,7 +158,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     end id. Rows with equal keys all stay, in any order among themselves; null keys come first.
     """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, keys, counts = word_encoder(tokenizer_file, end_id), [], []
+        encoder, keys, counts = piece_encoder(tokenizer_file, end_id), [], []
 
         def parts() -> Iterator[np.ndarray]:
             for b in batches:

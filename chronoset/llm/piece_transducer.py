@@ -1,18 +1,21 @@
-"""Encode and decode texts with a SentencePiece BPE model as a weighted finite-state transducer.
-
-Three transducers are composed with each input: the normaliser (a blank becomes ``▁``, one is put in
-front), the pieces, and byte fallback for characters that no piece has. In the composition a state is a
-place in the text and the piece before it. An arc adds a piece; its weight is 0 if merging would leave
-the two pieces apart, else infinite. The path of least total weight is then the one that merging by score
-finds, so ids equal the library's. Tropical sums over such weights leave at most one live piece per place,
-which keeps the search linear.
+"""Encode and decode texts with a SentencePiece BPE model by a search for the path of least weight.
+
+The paths are those that a transducer of the pieces, composed with the input, would have. A state is a place in
+the text and the piece before it. An arc adds a piece; its weight is 0 if merging would leave the two pieces
+apart, else infinite. The path of least total weight is then the one that merging by score finds, so ids
+equal the library's. (With the scores themselves as weights it would not be: merging is greedy.) Such weights leave
+at most one live piece per place, which keeps the search linear.
+
+No automaton is built for the composition. Its arcs are found as the search goes, the normaliser (a blank becomes
+``▁``, one is put in front) is a replacement of characters, and byte fallback a lookup for characters that no piece
+has.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -44,8 +47,25 @@ class Recent(dict):
         return found
 
 
+def word_pattern(pieces: Iterable[str]) -> re.Pattern:
+    """What to cut texts into, so that no piece can lie across a cut.
+
+    Characters that occur in one piece belong together; a word has characters that do so, directly or through others,
+    after any blanks. In most models letters, each digit and signs fall apart.
+    """
+    groups: dict[str, set[str]] = {}
+    for piece in pieces:
+        own = set(piece) - {BLANK}
+        joined = own.union(*{id(g): g for c in own if (g := groups.get(c))}.values())
+        if any(groups.get(c) is None or len(groups[c]) < len(joined) for c in own):
+            groups.update(dict.fromkeys(joined, joined))
+    several = sorted({id(g): g for g in groups.values() if len(g) > 1}.values(), key=len, reverse=True)
+    runs = [f"[{''.join(map(re.escape, sorted(g)))}]+" for g in several]
+    return re.compile(f"{BLANK}*(?:{'|'.join([*runs, f'[^{BLANK}]'])})|{BLANK}+")
+
+
 class PieceTransducer:
-    """A compiled model. ``encode`` composes and searches; ``decode`` runs the transducer backwards."""
+    """A model ready to search. ``decode`` turns ids back into a text."""
 
     def __init__(self, model_file: str):
         from sentencepiece import sentencepiece_model_pb2
@@ -68,8 +88,10 @@ class PieceTransducer:
             if len(piece) > 2:
                 self.long_sizes.setdefault(piece[:3], set()).add(len(piece))
         self.sizes = Recent(self.arc_sizes)
-        # No piece continues past a blank that follows something else, or has a line break: texts fall apart there.
-        assert not any(re.search(f"[^{BLANK}]{BLANK}|\n", p) for p in self.ids)
+        if any(re.search(f"[^{BLANK}]{BLANK}", p) for p in self.ids):
+            raise ValueError("only models without pieces over several words are supported")
+        self.cut = word_pattern(self.ids).findall
+        self.exact = True  # until a word turns up whose ids don't decode to it
         self.raw = [bytes([self.values[i]]) if i in self.values else p.encode() for i, p in enumerate(self.texts)]
         self.words = Recent(self.shortest_path)
         self.apart = Recent(self.stays_apart)
@@ -145,7 +167,9 @@ class PieceTransducer:
                 open_arcs.pop()
                 dead.add((at, path[-1]))
                 at -= len(path.pop())
-        return tuple(chain.from_iterable(map(self.piece_ids, path)))
+        found = tuple(chain.from_iterable(map(self.piece_ids, path)))
+        self.exact = self.exact and b"".join(map(self.raw.__getitem__, found)) == word.encode()
+        return found
 
     def piece_ids(self, piece: str) -> list[int]:
         """The id of a piece; for a character that has none, those of its bytes."""
@@ -156,8 +180,7 @@ class PieceTransducer:
         """Ids of a whole text. Null or empty: none."""
         if not text:
             return []
-        words = re.findall(f"\n|{BLANK}+[^{BLANK}\n]*|[^{BLANK}\n]+", self.prefix + text.replace(" ", BLANK))
-        return list(chain.from_iterable(map(self.words.__getitem__, words)))
+        return list(chain.from_iterable(map(self.words.__getitem__, self.cut(self.prefix + text.replace(" ", BLANK)))))
 
     def decode(self, ids: list[int]) -> str:
         """The text of a list of ids: the input, with ``▁`` read as a blank."""
@@ -186,7 +209,8 @@ def encode_texts(docs: DataFrame, model_file: str, text: str = "text") -> DataFr
                 batch = whole.slice(k, 256)
                 texts = [t or "" for t in batch.column(text).to_pylist()]
                 ids = [model.encode(t) for t in texts]
-                same = [model.decode(x) == t.replace(BLANK, " ") for x, t in zip(ids, texts, strict=True)]
+                # Words are checked as they are learnt. Only if one failed, whole texts have to be.
+                same = [model.exact or model.decode(x) == t.replace(BLANK, " ") for x, t in zip(ids, texts, strict=True)]
                 flat = np.fromiter(chain.from_iterable(ids), np.int32)
                 ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
                 yield pa.RecordBatch.from_arrays(

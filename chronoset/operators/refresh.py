@@ -1,13 +1,15 @@
 """Incremental maintenance of event and pair counts as new log batches land.
 
-The store holds four versioned tables: the per-instance state (highest revision seen,
-tombstones included), each episode's label set, and the event and pair counts. A refresh
-merges the new rows into the instance state, rebuilds the label sets of only the episodes
-the new rows touch, and adds the difference between their new and old label sets to the
-counts. Any split of the log into batches, refreshed in any order, ends with the counts of
-the whole log; a refresh without rows changes nothing. All four tables of one refresh share
-a version number, and only a version present in all four is read, so a refresh stopped
-half-way is simply redone, and replaying the same rows changes nothing.
+The store is a series of changes, one for each refresh, and nothing in it is ever rewritten. A change holds the new
+revisions, the new label sets of the episodes they touch, and what these add to or take from the event and pair
+counts. Readers add the counts up and take the latest label set. So a refresh writes in proportion to what is
+new, and any split of the log into batches, refreshed in any order, ends with the counts of the whole log.
+
+An episode may be listed after its log rows have arrived. Label sets are kept for unlisted episodes too, marked as not
+counted; the first refresh that finds the episode listed counts it.
+
+A refresh writes all its tables under one number, and a number counts only once all of them are there. One that
+stopped half-way is simply redone. Replaying rows that are in the store changes nothing.
 """
 
 from __future__ import annotations
@@ -19,89 +21,65 @@ from pyspark.sql import functions as F
 
 from chronoset.operators import mining
 from chronoset.operators.merge import STATE_COLUMNS, current_view, latest_revisions
+from chronoset.schemas import INTERVAL_LOG
 from chronoset.sources import versioned
 
-BASKETS = "seq_id bigint, labels array<string>"
-EVENTS = "event string, seq_count bigint"
-PAIRS = "event_a string, event_b string, seq_count bigint"
-
-
-TABLES = ("instances", "baskets", "events", "pairs")
+#: What the store keeps of each refresh.
+TABLES = {
+    "revisions": ", ".join(f"{c} {INTERVAL_LOG[c].dataType.simpleString()}" for c in STATE_COLUMNS),
+    "baskets": "seq_id bigint, labels array<string>, counted boolean, refresh int",
+    "events": "event string, seq_count bigint",
+    "pairs": "event_a string, event_b string, seq_count bigint",
+}
 
 
 def complete_version(spark: SparkSession, store: str) -> int:
-    """The newest version committed in all four store tables (0 when there is none).
-
-    A refresh writes every table under the same new version number; one stopped half-way
-    leaves that number incomplete, so readers keep using the previous one and the rerun
-    writes the same number again.
-    """
-    common = None
-    for name in TABLES:
-        vs = set(versioned.versions(spark, os.path.join(store, name)))
-        common = vs if common is None else common & vs
-    return max(common) if common else 0
-
-
-def _read(spark: SparkSession, store: str, name: str, version: int, schema) -> DataFrame | None:
-    if version == 0:
-        return None
-    return spark.read.schema(schema).parquet(versioned.version_path(os.path.join(store, name), version))
-
-
-def _or_empty(spark: SparkSession, df: DataFrame | None, schema: str) -> DataFrame:
-    return df if df is not None else spark.createDataFrame([], schema)
+    """The number of the last refresh whose tables are all there (0 before the first)."""
+    return max(set.intersection(*[set(versioned.versions(spark, os.path.join(store, name))) for name in TABLES]), default=0)
 
 
-def _signed(counts: DataFrame, keys: list[str], sign: int) -> DataFrame:
-    return counts.select(*keys, (F.col("seq_count") * sign).alias("seq_count"))
+def changes(spark: SparkSession, store: str, name: str, version: int) -> DataFrame:
+    """All rows that refreshes up to ``version`` wrote to one table of the store."""
+    paths = [versioned.version_path(os.path.join(store, name), k) for k in range(1, version + 1)]
+    return spark.read.schema(TABLES[name]).parquet(*paths) if paths else spark.createDataFrame([], TABLES[name])
 
 
-def _apply(old: DataFrame, delta: DataFrame, keys: list[str]) -> DataFrame:
-    both = old.unionByName(delta).groupBy(*keys).agg(F.sum("seq_count").cast("bigint").alias("seq_count"))
-    return both.filter(F.col("seq_count") > 0)
+def _added_up(counts: DataFrame) -> DataFrame:
+    keys = [c for c in counts.columns if c != "seq_count"]
+    return counts.groupBy(*keys).agg(F.sum("seq_count").cast("bigint").alias("seq_count")).where("seq_count <> 0")
 
 
 def stored_counts(spark: SparkSession, store: str) -> dict[str, DataFrame]:
-    """The event and pair counts of the newest complete version (empty before any refresh)."""
+    """The event and pair counts after the last complete refresh."""
     v = complete_version(spark, store)
-    return {"events": _or_empty(spark, _read(spark, store, "events", v, EVENTS), EVENTS),
-            "pairs": _or_empty(spark, _read(spark, store, "pairs", v, PAIRS), PAIRS)}
+    return {name: _added_up(changes(spark, store, name, v)) for name in ("events", "pairs")}
 
 
 def refresh_counts(spark: SparkSession, store: str, new_rows: DataFrame, episodes: DataFrame) -> dict[str, DataFrame]:
-    """Merge ``new_rows`` (log rows) into the store at ``store``; return the new tables."""
-    path = {name: os.path.join(store, name) for name in (*TABLES, "affected")}
-    v0 = complete_version(spark, store)
-    v = v0 + 1
-    new = new_rows.select(*STATE_COLUMNS)
-    old_state = _read(spark, store, "instances", v0, new.schema)
-    merged = latest_revisions(new if old_state is None else old_state.unionByName(new))
-    state = versioned.commit(merged, path["instances"], v)
-
-    touched = new.select("inst_id").distinct()
-    affected = new.select("seq_id")
-    if old_state is not None:
-        affected = affected.unionByName(old_state.join(touched, "inst_id", "left_semi").select("seq_id"))
-    affected = affected.filter(F.col("seq_id").isNotNull()).distinct()
-    affected = versioned.commit(affected, path["affected"], v)
-
-    eps = episodes.select("seq_id")
-    cur = current_view(state).filter(F.col("event").isNotNull()).join(affected, "seq_id", "left_semi")
-    fresh = mining.baskets(cur.join(eps, "seq_id", "left_semi"))
-    old_b = _or_empty(spark, _read(spark, store, "baskets", v0, BASKETS), BASKETS)
-    stale = old_b.join(affected, "seq_id", "left_semi")
-
-    ev_delta = _signed(mining.event_counts(fresh), ["event"], 1).unionByName(
-        _signed(mining.event_counts(stale), ["event"], -1))
-    pair_delta = _signed(mining.pair_counts(fresh), ["event_a", "event_b"], 1).unionByName(
-        _signed(mining.pair_counts(stale), ["event_a", "event_b"], -1))
-    old_ev = _or_empty(spark, _read(spark, store, "events", v0, EVENTS), EVENTS)
-    old_pairs = _or_empty(spark, _read(spark, store, "pairs", v0, PAIRS), PAIRS)
-    baskets = versioned.commit(old_b.join(affected, "seq_id", "left_anti").unionByName(fresh), path["baskets"], v)
-    events = versioned.commit(_apply(old_ev, ev_delta, ["event"]), path["events"], v)
-    pairs = versioned.commit(_apply(old_pairs, pair_delta, ["event_a", "event_b"]), path["pairs"], v)
-    return {"events": events, "pairs": pairs, "baskets": baskets}
+    """Merge ``new_rows`` (log rows) into the store at ``store``; return the event and pair counts."""
+    done = complete_version(spark, store)
+    keep = lambda name, df: versioned.commit(df, os.path.join(store, name), done + 1)
+    added = keep("revisions", latest_revisions(new_rows.select(*STATE_COLUMNS)))
+    log = changes(spark, store, "revisions", done).unionByName(added)
+    listed = episodes.select("seq_id").distinct().withColumn("_listed", F.lit(True))
+    is_listed = F.coalesce("_listed", F.lit(False))
+    before = changes(spark, store, "baskets", done).groupBy("seq_id").agg(F.max_by(F.struct("labels", "counted"), "refresh").alias("b")).select("seq_id", "b.*")
+
+    # A revision may move an instance, so the episodes it was in before are touched as well.
+    moved = log.join(added.select("inst_id").distinct(), "inst_id", "left_semi").select("seq_id")
+    listed_since = before.join(listed, "seq_id", "left").where(F.col("counted") != is_listed).select("seq_id")
+    touched = keep("touched", moved.union(listed_since).where("seq_id is not null").distinct())
+
+    members = log.join(touched, "seq_id", "left_semi").select("inst_id").distinct()
+    current = current_view(latest_revisions(log.join(members, "inst_id", "left_semi"))).where("event is not null")
+    after = touched.join(mining.baskets(current.join(touched, "seq_id", "left_semi")), "seq_id", "left").join(listed, "seq_id", "left")
+    after = keep("baskets", after.select("seq_id", F.coalesce("labels", F.array().cast("array<string>")).alias("labels"), is_listed.alias("counted"),
+                                         F.lit(done + 1).alias("refresh")))
+    stale = before.join(touched, "seq_id", "left_semi")
+    for name, count in (("events", mining.event_counts), ("pairs", mining.pair_counts)):
+        less = count(stale.where("counted")).withColumn("seq_count", -F.col("seq_count"))
+        keep(name, _added_up(count(after.where("counted")).unionByName(less)))
+    return stored_counts(spark, store)
 
 
 def patterns_from_store(events: DataFrame, pairs: DataFrame, n, min_support: float,

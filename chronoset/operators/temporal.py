@@ -5,7 +5,7 @@ Only well-formed intervals take part (both ends present, not NaN, 0 <= start <=
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronoset.session import fresh_dir
@@ -51,9 +51,6 @@ def follows_presence(instances: DataFrame) -> DataFrame:
 
 RELATIONS = ["equals", "starts", "before", "meets", "overlaps", "finished_by", "contains"]
 
-BUCKETS = 64  # time buckets per sequence for the range join
-
-
 def _pairs_per_sequence(per_label: DataFrame, cond, relation: str) -> DataFrame:
     """Label pairs a != b of one sequence whose summaries satisfy ``cond(a, b)``."""
     lists = per_label.groupBy("seq_id").agg(F.collect_list(F.struct(*[c for c in per_label.columns if c != "seq_id"])).alias("_l"))
@@ -79,10 +76,12 @@ def relation_presence(instances: DataFrame) -> DataFrame:
     * equals      -- equi-join on (sequence, start, end);
     * starts      -- equi-join on (sequence, start): min end of a there < max end of b;
     * meets       -- equi-join of a's ends (of non-empty intervals) with b's starts;
-    * overlaps, finished_by, contains -- the pairs where y starts strictly inside x, found by
-      a range join bucketed on time: x is copied to the buckets it spans, y sits in the
-      bucket of its start; then y's end decides the relation. Buckets split a long
-      sequence over many tasks.
+    * finished_by -- equi-join on (sequence, end): min start of a there < max start of b;
+    * overlaps, contains -- the pairs where y starts strictly inside x; y's end decides which. Time is cut
+      into buckets, more for a dense sequence. In the buckets where x begins and ends it
+      meets each y that starts there. Of all the intervals of a label that span a whole bucket only the least and the
+      greatest end matter. So a dense sequence spreads over many tasks, and its work grows far slower than its
+      pairs of instances.
     """
     iv = instances.select("seq_id", "event", "t_start", "t_end").distinct()
     # Five branches read the distinct intervals; storing them once cuts the lineage so the
@@ -104,26 +103,88 @@ def relation_presence(instances: DataFrame) -> DataFrame:
     begins = iv.select("seq_id", F.col("t_start").alias("t"), "event").distinct()
     meets = _self_join(ends, begins, ["seq_id", "t"]).select("seq_id", "event_a", F.lit("meets").alias("relation"), "event_b")
 
-    span = iv.groupBy("seq_id").agg(F.max("t_start").alias("_last"))
-    width = F.greatest(F.col("_last") / F.lit(float(BUCKETS)), F.lit(1e-9))
+    at_end = iv.filter(F.col("t_start") < F.col("t_end")).groupBy("seq_id", "t_end", "event").agg(F.min("t_start").alias("mn"), F.max("t_start").alias("mx"))
+    finished = _self_join(at_end.select("seq_id", "t_end", "event", F.col("mn").alias("_mn_a")),
+                          at_end.select("seq_id", "t_end", "event", F.col("mx").alias("_mx_b")), ["seq_id", "t_end"])
+    finished = finished.filter(F.col("_mn_a") < F.col("_mx_b")).select("seq_id", "event_a", F.lit("finished_by").alias("relation"), "event_b")
+
+    found = before.unionByName(equals).unionByName(starts).unionByName(meets).unionByName(finished)
+    return found.unionByName(_started_inside(iv)).distinct()
+
+
+def _started_inside(iv: DataFrame) -> DataFrame:
+    """The distinct (a, overlaps or contains, b) of each sequence."""
+    span = iv.groupBy("seq_id").agg(F.max("t_start").alias("_last"), F.count(F.lit(1)).alias("_n"))
+    # A short sequence has one bucket; a long one as many as the square root of its instances.
+    span = span.withColumn("_n", F.ceil(F.sqrt("_n") * F.least(F.lit(1.0), F.col("_n") / 1000)))
+    width = F.greatest(F.col("_last") / F.col("_n"), F.lit(1e-9))
     sized = iv.join(span, "seq_id").withColumn("_w", width)
+    bucket = lambda t: F.least(F.floor(F.col(t) / F.col("_w")), F.col("_n")).cast("int")
+    sized = sized.select("seq_id", "event", "t_start", "t_end", bucket("t_start").alias("_first"), bucket("t_end").alias("_final"))
+    ys = sized.select("seq_id", F.col("event").alias("event_b"), F.col("t_start").alias("ys"), F.col("t_end").alias("ye"), F.col("_first").alias("_b"))
+    xs = sized.where("t_start < t_end").withColumnRenamed("event", "event_a")
+
+    edges = xs.select("seq_id", "event_a", "t_start", "t_end", F.explode(F.array_distinct(F.array("_first", "_final"))).alias("_b"))
+    near = edges.join(ys, ["seq_id", "_b"]).where("event_a <> event_b and t_start < ys and ys < t_end and t_end <> ye").select(
+        "seq_id", "event_a", F.when(F.col("t_end") < F.col("ye"), "overlaps").otherwise("contains").alias("relation"), "event_b")
+
+    whole = xs.where("_final - _first > 1").select("seq_id", "event_a", "t_end", F.explode(F.sequence(F.col("_first") + 1, F.col("_final") - 1)).alias("_b"))
+    whole = whole.groupBy("seq_id", "_b", "event_a").agg(F.min("t_end").alias("mn"), F.max("t_end").alias("mx"))
+    kinds = F.array_compact(F.array(F.when(F.col("mn") < F.col("ye"), "overlaps"), F.when(F.col("mx") > F.col("ye"), "contains")))
+    far = whole.join(ys, ["seq_id", "_b"]).where("event_a <> event_b").select("seq_id", "event_a", F.explode(kinds).alias("relation"), "event_b")
+    return near.unionByName(far).distinct()
+
 
-    def bucket(t):
-        return F.least(F.floor(t / F.col("_w")), F.lit(BUCKETS)).cast("int")
-
-    xs = sized.select("seq_id", F.col("event").alias("event_a"), F.col("t_start").alias("xs"), F.col("t_end").alias("xe"),
-                      F.explode(F.sequence(bucket(F.col("t_start")), bucket(F.col("t_end")))).alias("_b"))
-    ys = sized.select("seq_id", F.col("event").alias("event_b"), F.col("t_start").alias("ys"), F.col("t_end").alias("ye"),
-                      bucket(F.col("t_start")).alias("_b"))
-    inside = xs.join(ys, ["seq_id", "_b"]).filter(
-        (F.col("event_a") != F.col("event_b")) & (F.col("xs") < F.col("ys")) & (F.col("ys") < F.col("xe")))
-    inside = inside.select(
-        "seq_id", "event_a",
-        F.when(F.col("xe") < F.col("ye"), "overlaps").when(F.col("xe") == F.col("ye"), "finished_by")
-        .otherwise("contains").alias("relation"),
-        "event_b")
-
-    return before.unionByName(equals).unionByName(starts).unionByName(meets).unionByName(inside).distinct()
+def _relation(x: Column, y: Column) -> Column:
+    """How interval x stands to y, which doesn't come before it in the order of (start, end)."""
+    return (F.when((x["t_start"] == y["t_start"]) & (x["t_end"] == y["t_end"]), "equals").when(x["t_start"] == y["t_start"], "starts")
+            .when(x["t_end"] < y["t_start"], "before").when(x["t_end"] == y["t_start"], "meets")
+            .when(x["t_end"] < y["t_end"], "overlaps").when(x["t_end"] == y["t_end"], "finished_by").otherwise("contains"))
+
+
+def relation_hierarchy(instances: DataFrame, n, min_support: float, max_level: int | None = None) -> DataFrame:
+    """Frequent sets of labels with the time relation of every two members, level by level.
+
+    A pattern (e1..ek; r12, r13, r23, r14, ...) holds in a sequence that has instances x1..xk of these distinct labels, in
+    order of (start, end, label), with relation r of ``RELATIONS`` between each two. Every part of a frequent pattern is
+    frequent, so a level grows from the occurrences of the last one's frequent patterns: each is joined, on its last
+    instance, with the frequent pairs that begin there. Returns ``level``, ``events``, ``relations``,
+    ``seq_count`` and ``support``; level 1 has no relations.
+
+    Occurrences are kept, as a pattern can't be told from those of its pairs. Their number grows with the product of
+    the members' instances in a sequence; a higher ``min_support`` or a ``max_level`` limits it.
+    """
+    spark = instances.sparkSession
+    keep = lambda df, name: write_table(df, fresh_dir(spark, name))
+    iv = instances.select("seq_id", F.struct("t_start", "t_end", "event").alias("x")).distinct()
+
+    def frequent(occurrences: DataFrame, level: int) -> DataFrame:
+        counts = occurrences.select("seq_id", "events", "relations").distinct().groupBy("events", "relations").agg(F.count(F.lit(1)).alias("seq_count"))
+        counts = counts.withColumn("support", F.col("seq_count") / n).where(F.col("support") >= F.lit(float(min_support)))
+        return keep(counts.select(F.lit(level).alias("level"), "events", "relations", "seq_count", "support"), "relation-patterns")
+
+    none = F.array().cast("array<string>")
+    found = keep(iv.select("seq_id", F.array("x").alias("members"), F.array("x.event").alias("events"), none.alias("relations")), "occurrences")
+    level, levels, pairs = 1, [frequent(found, 1)], None
+    while not levels[-1].isEmpty() and level != max_level:
+        found = found.join(levels[-1], ["events", "relations"], "left_semi")
+        if pairs is None:
+            iv = found.select("seq_id", F.col("members")[0].alias("y"))
+            grown = found.withColumn("x", F.col("members")[0]).join(iv, "seq_id").where("x < y")
+        else:
+            pairs = keep(found.select("seq_id", F.col("members")[0].alias("x"), F.col("members")[1].alias("y")), "pairs") if level == 2 else pairs
+            grown = found.withColumn("x", F.element_at("members", -1)).join(pairs, ["seq_id", "x"])
+        grown = grown.where(~F.array_contains("events", F.col("y.event")))
+        found = keep(grown.select(
+            "seq_id", F.concat("members", F.array("y")).alias("members"), F.concat("events", F.array("y.event")).alias("events"),
+            F.concat("relations", F.transform("members", lambda m: _relation(m, F.col("y")))).alias("relations")), "occurrences")
+        pairs = found if pairs is None else pairs
+        level += 1
+        levels.append(frequent(found, level))
+    out = levels[0]
+    for more in levels[1:]:
+        out = out.unionByName(more)
+    return out
 
 
 def chain_hierarchy(instances: DataFrame, n, min_support: float, max_level: int | None = None) -> DataFrame:

@@ -130,9 +130,9 @@ SELECT 2, p.event_a, p.event_b, p.seq_id FROM pairs p JOIN level2 USING (event_a
 """
 
 
-def temporal_pattern_hierarchy(spark: SparkSession, data_dir: str, min_support: float = 0.05,
-                               max_level: int | None = None) -> DataFrame:
-    """Multi-level temporal patterns: frequent chains of distinct labels in time order.
+def temporal_chains(spark: SparkSession, data_dir: str, min_support: float = 0.05,
+                    max_level: int | None = None) -> DataFrame:
+    """Frequent chains of distinct labels in time order.
 
     Level k lists k labels, each of which has an instance ending no later than an instance
     of the next starts, in at least ``min_support`` of the episodes.
@@ -142,8 +142,19 @@ def temporal_pattern_hierarchy(spark: SparkSession, data_dir: str, min_support:
     return temporal.chain_hierarchy(inst, episode_count(spark, data_dir), min_support, max_level)
 
 
+def temporal_pattern_hierarchy(spark: SparkSession, data_dir: str, min_support: float = 0.05,
+                               max_level: int | None = None) -> DataFrame:
+    """The multi-level pattern graph over time: sets of labels with the relation of every two members.
+
+    Level 1 is the frequent labels; each further level adds a label and how its interval stands to all earlier ones.
+    """
+    check_threshold("min_support", min_support)
+    inst = temporal.well_formed(episode_instances(spark, data_dir, ["t_start", "t_end"]))
+    return temporal.relation_hierarchy(inst, episode_count(spark, data_dir), min_support, max_level)
+
+
 # Expected-result SQL (DuckDB): chains of two distinct labels, by brute force over instance pairs;
-# the level-2 rows of the hierarchy at support 0.05.
+# the level-2 rows of the chains at support 0.05.
 TEMPORAL_CHAINS_LEVEL2_SQL = f"""WITH {_WELL_FORMED},
 hits AS (
   SELECT DISTINCT x.seq_id, x.event AS a, y.event AS b

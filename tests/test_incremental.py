@@ -142,3 +142,39 @@ def test_assembly_follows_moved_and_deleted_instances(spark, small_dir):
         got = log_stream.stream_sequence_assembly(spark, small_dir, work_dir=work, source=inbox)
     starts = {r["seq_id"]: [x["t_start"] for x in r["instances"]] for r in got.where(F.col("seq_id").isin(one, two)).collect()}
     assert starts == {one: [], two: [1.0, 3.0]}
+
+
+def _log_rows(spark, revisions):
+    """Log rows made up for the test from (inst_id, rev, seq_id, event, deleted)."""
+    made = spark.createDataFrame(revisions, "inst_id long, rev int, seq_id long, event string, deleted boolean")
+    return made.selectExpr("*", "0D t_start", "1D t_end", "timestamp'2026-03-01' arrived_at")
+
+
+def test_episodes_listed_after_their_rows_are_counted(spark):
+    from chronoset.operators.refresh import refresh_counts
+
+    store = tempfile.mkdtemp(prefix="chronoset-refresh-")
+    listed = lambda *ids: spark.createDataFrame([(i,) for i in ids], "seq_id long")
+    log = _log_rows(spark, [(1, 1, 10, "a", False), (2, 1, 20, "a", False), (3, 1, 20, "b", False)])
+    nothing = _log_rows(spark, [])
+    counts = lambda rows_, *ids: rows(refresh_counts(spark, store, rows_, listed(*ids))["events"])
+    assert counts(log, 10) == [("a", 1)]
+    assert counts(nothing, 10, 20) == [("a", 2), ("b", 1)]
+    assert counts(_log_rows(spark, [(3, 2, 10, "b", False), (2, 2, 20, "a", True)]), 10, 20) == [("a", 1), ("b", 1)]
+    assert counts(nothing, 20) == []
+
+
+def test_a_small_batch_writes_few_rows(spark, small_dir):
+    from chronoset.operators.refresh import TABLES, refresh_counts
+    from chronoset.sources.versioned import version_path
+
+    log = spark.read.parquet(os.path.join(small_dir, "interval_log.parquet"))
+    episodes = spark.read.parquet(os.path.join(small_dir, "episodes.parquet"))
+    store = tempfile.mkdtemp(prefix="chronoset-refresh-")
+    last = log.orderBy("inst_id").limit(3).select("inst_id")
+    refresh_counts(spark, store, log.join(last, "inst_id", "left_anti"), episodes)
+    refresh_counts(spark, store, log.join(last, "inst_id", "left_semi"), episodes)
+    written = lambda v: {name: spark.read.parquet(version_path(os.path.join(store, name), v)).count() for name in TABLES}
+    first, second = written(1), written(2)
+    assert second["revisions"] <= 3 and second["baskets"] <= 3 and first["revisions"] > 1000
+    assert second["events"] <= 3 and second["pairs"] < first["pairs"]

@@ -19,7 +19,8 @@ from chronoset.sources.tables import table_path
 
 #: Edits allowed for each character of an item.
 ERROR_RATE = 0.08
-#: A shorter item can't be told from ordinary prose; it only counts if a document has nothing else.
+#: A shorter item must occur word for word. It can't be told from ordinary prose, so a document is only dropped
+#: for it if it has nothing else.
 LEAST_CHARS = 40
 #: Characters of items that one automaton holds.
 BLOCK_CHARS = 8_000_000
@@ -57,29 +58,37 @@ class ItemFinder:
     def __init__(self, items: list[tuple[int, str]]):
         import ahocorasick
 
-        self.whole, self.items, pieces = defaultdict(list), [], defaultdict(list)
+        self.short, self.items, pieces = defaultdict(list), [], defaultdict(list)
         for key, text in items:
             if 0 < len(text) < LEAST_CHARS:
-                self.whole[text].append(key)
+                self.short[text].append(key)
             elif text:
                 budget = int(ERROR_RATE * len(text))
                 cuts = [len(text) * k // (budget + 1) for k in range(budget + 2)]
                 for a, b in zip(cuts, cuts[1:]):
                     pieces[text[a:b]].append((len(self.items), b))
                 self.items.append((key, text, budget))
+        for text in self.short:
+            pieces[f" {text} "].append((None, text))
         self.automaton = ahocorasick.Automaton()
         for piece, places in pieces.items():
             self.automaton.add_word(piece, places)
         self.automaton.make_automaton()
 
-    def find(self, text: str) -> list[tuple[int, int]]:
-        """The items found in a normalized text, each with its smallest distance."""
-        begins = defaultdict(set)
-        if self.items:
-            for end, places in self.automaton.iter(text):
+    def find(self, text: str, alone: bool = False) -> list[tuple[int, int]]:
+        """The items found in a normalized text, each with its smallest distance.
+
+        ``alone``: short items only count if the text has nothing else.
+        """
+        begins, short = defaultdict(set), set()
+        if len(self.automaton):
+            for end, places in self.automaton.iter(f" {text} "):
                 for item, upto in places:
-                    begins[item].add(end + 1 - upto)
-        out = [(key, 0) for key in self.whole.get(text, ())]
+                    if item is None:
+                        short.add(upto)
+                    else:
+                        begins[item].add(end - upto)
+        out = [(key, 0) for item in short if not alone or item == text for key in self.short[item]]
         for item, starts in begins.items():
             key, wanted, budget = self.items[item]
             best, low, high = budget + 1, None, -1
@@ -107,13 +116,13 @@ def _blocks(items: DataFrame) -> Iterator[list[tuple[int, str]]]:
 
 
 def _scan(docs: DataFrame, items: list[tuple[int, str]], text: str, schema,
-          finish: Callable[[pa.RecordBatch, list], pa.RecordBatch]) -> DataFrame:
+          finish: Callable[[pa.RecordBatch, list], pa.RecordBatch], alone: bool = False) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(items)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finder = ItemFinder(shared.value)
         for batch in batches:
-            yield finish(batch, [finder.find(normalize(t.as_py())) for t in batch.column(text)])
+            yield finish(batch, [finder.find(normalize(t.as_py()), alone) for t in batch.column(text)])
 
     return docs.mapInArrow(run, schema)
 
@@ -122,7 +131,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, text: str = "text", key: str =
     """One row for each document and benchmark item in it: ``key``, ``item_id``, ``distance``.
 
     An item counts if a part of the whole text lies within ``ERROR_RATE`` edits a character of it, after
-    both are normalized. Null or empty texts and items match nothing. Repeated documents each report
+    both are normalized; one under ``LEAST_CHARS`` characters if it occurs there word for word. Null or empty texts and items match nothing. Repeated documents each report
     their items.
     """
     def finish(batch: pa.RecordBatch, found: list) -> pa.RecordBatch:
@@ -141,12 +150,15 @@ def find_leaks(docs: DataFrame, items: DataFrame, text: str = "text", key: str =
 
 
 def drop_leaks(docs: DataFrame, items: DataFrame, text: str = "text") -> DataFrame:
-    """The rows of ``docs``, all columns as they are, whose text holds no benchmark item (see ``find_leaks``)."""
+    """The rows of ``docs``, all columns as they are, whose text holds no benchmark item (see ``find_leaks``).
+
+    An item under ``LEAST_CHARS`` characters only counts if the text has nothing else.
+    """
     def finish(batch: pa.RecordBatch, found: list) -> pa.RecordBatch:
         return batch.filter(pa.array([not hits for hits in found], pa.bool_()))
 
     for block in _blocks(items):
-        docs = _scan(docs, block, text, docs.schema, finish)
+        docs = _scan(docs, block, text, docs.schema, finish, alone=True)
     return docs
 
 

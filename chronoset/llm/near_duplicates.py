@@ -71,8 +71,8 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             nodes.append(int(mix(np.uint64(len(s)) + np.add.reduce(mix(s ^ _SEEDS[0]))[None]).astype(np.int64)[0]) if len(s) else None)
             signatures.append(signature(s).tobytes() if len(s) else None)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(signatures, pa.binary())],
-            ["doc_id", "n_shingles", "node", "signature"])
+            [batch.column("doc_id"), batch.column("text_hash"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(signatures, pa.binary())],
+            ["doc_id", "text_hash", "n_shingles", "node", "signature"])
 
 
 def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,9 +174,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     table = lambda df, name: write_table(df, fresh_dir(spark, name))
-    docs = docs.select("doc_id", "text")
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    sketch = table(docs.mapInArrow(_sketch, f"doc_id {kind}, n_shingles long, node long, signature binary"), "sketches")
+    sketch = table(docs.mapInArrow(_sketch, f"doc_id {kind}, text_hash long, n_shingles long, node long, signature binary"), "sketches")
     nodes = sketch.where("node is not null").select("node", "signature").dropDuplicates(["node"])
     bands = nodes.mapInArrow(_bands, "node long, band long")
     shared = bands.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first <> last")
@@ -184,8 +184,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     candidates = live.select("node").distinct()
     signatures = table(nodes.join(candidates, "node"), "signatures")
-    chosen = sketch.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(candidates, "node")
-    texts = table(docs.join(chosen, "doc_id").select("node", "text").dropDuplicates(["node"]), "texts")
+    # A row is known by its id and text together: ids may repeat or be null, and many rows may share a text.
+    row = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash")
+    chosen = sketch.groupBy("node").agg(F.min(row).alias("row")).join(candidates, "node").select("node", "row.doc_id", "row.text_hash")
+    same_row = F.col("d.doc_id").eqNullSafe(F.col("c.doc_id")) & (F.col("d.text_hash") == F.col("c.text_hash"))
+    texts = table(docs.alias("d").join(chosen.alias("c"), same_row).select("node", "text").dropDuplicates(["node"]), "texts")
 
     def confirm(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) that are really alike."""

@@ -17,7 +17,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronoset.llm.columns import count_kind, join_spans, let
+from chronoset.llm.columns import count_kind, join_spans, let, running_sums
 from chronoset.session import fresh_dir
 from chronoset.sources.sinks import write_table
 from chronoset.sources.tables import table_path
@@ -80,14 +80,9 @@ def _matches(text: Column, kind: str, needs: str, pattern: str) -> Column:
         found = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda m, i: F.struct(
             F.char_length(F.get(gaps, i)).alias("gap"), F.char_length(m).alias("size"), m.alias("match"),
             F.lower(F.right(F.get(gaps, i), F.lit(40))).alias("before")))
-        start = F.struct(F.lit(0).alias("at"), F.expr(
-            "cast(array() as array<struct<start:int,end:int,match:string,before:string>>)").alias("out"))
-        step = lambda acc, m: F.struct(
-            (acc["at"] + m["gap"] + m["size"]).alias("at"),
-            F.concat(acc["out"], F.array(F.struct(
-                (acc["at"] + m["gap"]).alias("start"), (acc["at"] + m["gap"] + m["size"]).alias("end"),
-                m["match"].alias("match"), m["before"].alias("before")))).alias("out"))
-        return F.aggregate(found, start, step)["out"]
+        ends = lambda ms: running_sums(F.transform(ms, lambda m: m["gap"] + m["size"]))
+        return let(found, lambda ms: let(ends(ms), lambda at: F.transform(ms, lambda m, i: F.struct(
+            (F.get(at, i) - m["size"]).alias("start"), F.get(at, i).alias("end"), m["match"].alias("match"), m["before"].alias("before")))))
 
     spans = F.when(text.rlike(needs), let(F.split(text, pattern, -1), located))
     return F.transform(F.coalesce(spans, F.expr("cast(array() as array<struct<start:int,end:int,match:string,before:string>>)")),
@@ -174,12 +169,10 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     docs = docs.drop("candidates", "personal")
     found = write_table(find_candidates(docs, text), fresh_dir(docs.sparkSession, "personal-data"))
     *weights, intercept = train_classifier(found)
-    sure = F.filter("candidates", lambda s: s["order"] < len(BASE))
     likely = lambda s: reduce(lambda a, b: a + b, (w * f for w, f in zip(weights, _features(s), strict=True))) + intercept > 0
-    keep = lambda s: (s["order"] < len(BASE)) | likely(s) & ~F.exists(
-        F.col("sure"), lambda b: (b["start"] < s["end"]) & (b["end"] > s["start"]))
-    spans = F.transform(F.filter("candidates", keep), lambda s: F.struct(s["kind"], s["start"], s["end"]))
-    return found.withColumn("sure", sure).withColumn("personal", spans).drop("candidates", "sure")
+    keep = lambda s, sure: (s["order"] < len(BASE)) | likely(s) & ~F.exists(sure, lambda b: (b["start"] < s["end"]) & (b["end"] > s["start"]))
+    kept = let(F.filter("candidates", lambda s: s["order"] < len(BASE)), lambda sure: F.filter("candidates", lambda s: keep(s, sure)))
+    return found.withColumn("personal", F.transform(kept, lambda s: F.struct(s["kind"], s["start"], s["end"]))).drop("candidates")
 
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

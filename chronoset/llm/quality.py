@@ -42,8 +42,8 @@ FENCES = (
     Fence("dup_lines", "n_dup_lines / n_words", 0.006),
     Fence("word_length", "word_chars / n_words", 0.2),
 )
-#: A group of fewer documents is judged by all documents of its language.
-SMALLEST_GROUP = 100
+#: Documents at which a group's own limits weigh as much as those of its language.
+EVEN_GROUP = 100
 
 
 def _repeat_words(words: Column) -> Column:
@@ -86,7 +86,8 @@ def limits(measured: DataFrame) -> DataFrame:
     """The upper limit of every ratio, per language and source, from mergeable quantile sketches.
 
     Only documents that pass the base rules are sketched, so short scraps don't set the limits. The
-    sketches of a language's sources merge into one for the language, which serves small groups.
+    sketches of a language's sources merge into one for the language. A group's limits are a mean of its own and its
+    language's; its own weigh more the more documents it has.
     """
     usable = measured.where(~F.col("base_failed"))
     ratio = {f.name: F.expr(f.ratio.replace("n_", "measures.n_").replace("word_chars", "measures.word_chars"))
@@ -97,9 +98,12 @@ def limits(measured: DataFrame) -> DataFrame:
     both = groups.alias("g").join(languages.alias("l"), F.col("g.lang").eqNullSafe(F.col("l.lang")))
 
     def limit(f: Fence) -> Column:
-        sketch = F.when(F.col("n") >= SMALLEST_GROUP, F.col(f.name)).otherwise(F.col(f"{f.name}_all"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        return high + f.reach * F.greatest(high - low, F.lit(f.least_range))
+        def of(sketch: str) -> Column:
+            low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+            return high + f.reach * F.greatest(high - low, F.lit(f.least_range))
+
+        own = F.col("n") / (F.col("n") + EVEN_GROUP)
+        return own * of(f.name) + (1 - own) * of(f"{f.name}_all")
 
     return both.select("g.lang", "g.source", F.struct(*[limit(f).alias(f.name) for f in FENCES]).alias("limits"))
 
@@ -110,7 +114,7 @@ def judge(docs: DataFrame, text: str = "text") -> DataFrame:
     ``docs`` has ``lang`` and ``source``; null is a group of its own. Columns beside the text pass
     through; ones named like those added are replaced. A row fails if the base rules reject it or one
     of its ratios exceeds its group's limit. The measured rows are written to the shared folder once,
-    without the text unless ``docs`` carries it in another column, because limits need all of them first.
+    with all their columns, because limits need all of them first.
     """
     docs = docs.drop("measures", "base_failed", "limits", "kept")
     measured = write_table(measure(docs, text), fresh_dir(docs.sparkSession, "quality-measures"))
@@ -119,9 +123,8 @@ def judge(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def apply_limits(measured: DataFrame, cut: DataFrame) -> DataFrame:
     """Join each measured row with its group's limits and decide."""
-    cut = cut.withColumnsRenamed({"lang": "cut_lang", "source": "cut_source"})
-    joined = measured.join(cut, F.col("lang").eqNullSafe(F.col("cut_lang"))
-                           & F.col("source").eqNullSafe(F.col("cut_source")), "left").drop("cut_lang", "cut_source")
+    same = F.col("m.lang").eqNullSafe(F.col("c.lang")) & F.col("m.source").eqNullSafe(F.col("c.source"))
+    joined = measured.alias("m").join(cut.alias("c"), same, "left").select("m.*", "c.limits")
     over = F.lit(False)
     for f in FENCES:
         ratio = F.expr(f.ratio.replace("n_", "measures.n_").replace("word_chars", "measures.word_chars"))

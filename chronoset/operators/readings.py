@@ -22,6 +22,18 @@ def upper_half_limits(readings: DataFrame) -> DataFrame:
     return values.join(kinds, "kind").where("2 * (at - first) >= n").groupBy("kind").agg(F.min("value").alias("limit"))
 
 
+def exact_quantiles(readings: DataFrame, shares: list[float]) -> DataFrame:
+    """Per kind and share q the least value that at least q of its readings don't exceed (``kind``, ``quantiles``).
+
+    The values stand at known places of one distributed sort, however many readings a kind has.
+    """
+    ranked = dense_positions(readings.select("kind", "value"), ["kind", "value"])
+    kinds = ranked.groupBy("kind").agg(F.min("pos").alias("first"), F.count("*").alias("n"))
+    asked = F.array(*[F.struct(F.lit(i).alias("i"), (F.col("first") + F.greatest(F.ceil(F.col("n") * q), F.lit(1)) - 1).alias("pos")) for i, q in enumerate(shares)])
+    found = kinds.select("kind", F.inline(asked)).join(ranked, ["kind", "pos"])
+    return found.groupBy("kind").agg(F.transform(F.sort_array(F.collect_list(F.struct("i", "value"))), lambda x: x["value"]).alias("quantiles"))
+
+
 def state_runs(readings: DataFrame) -> DataFrame:
     """Runs of equal ``state`` within each series, from one change to the next.
 

@@ -31,3 +31,14 @@ def broken_rules(b: DataFrame, rules: DataFrame) -> DataFrame:
     return broken.where(~F.array_contains("labels", F.col("expected"))).groupBy("seq_id", F.col("expected").alias("missing_event")).agg(
         F.min(F.struct((-F.col("confidence")).alias("c"), "event")).alias("best"), F.count("*").alias("n_rules")).select(
         "seq_id", "missing_event", F.col("best.event").alias("because_event"), (-F.col("best.c")).alias("confidence"), "n_rules")
+
+
+def set_counts(b: DataFrame, sets: DataFrame, group: str, values: list[str]) -> DataFrame:
+    """How many baskets of each group hold all labels of a set: ``events`` and ``n_<value>`` for each of ``values``.
+
+    A basket meets only the sets whose first label it holds.
+    """
+    sets = sets.where(F.size("events") > 0)
+    held = b.select(group, "labels", F.explode("labels").alias("_first")).join(sets.withColumn("_first", F.col("events")[0]), "_first")
+    held = held.where(F.size(F.array_intersect("events", "labels")) == F.size("events"))
+    return held.groupBy("events").agg(*[F.count_if(F.col(group) == v).alias(f"n_{v}") for v in values])

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chronoset.operators import coverage, precursors, readings, rules
+from chronoset.operators import coverage, itemsets, precursors, readings, rules
 from chronoset.plans.log_inputs import CURRENT_LOG_CTE, EPISODE_N, current_log, episode_baskets, episode_count, episode_instances
 from chronoset.schemas import check_threshold
+from chronoset.session import fresh_dir
+from chronoset.sources.sinks import write_table
 from chronoset.sources.tables import read_table
 
 
@@ -74,6 +76,69 @@ def series_to_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.select("seq_id", F.concat_ws(":", "kind", "state").alias("event"), "t_start", "t_end", "n_readings")
 
 
+def unusual_durations(spark: SparkSession, data_dir: str, factor: float = 3) -> DataFrame:
+    """Instances that last far longer than is usual for their label: stuck states and missed end signals.
+
+    Durations count in whole milliseconds. The limit is the label's upper quartile plus ``factor`` times the range
+    between its quartiles.
+    """
+    duration = F.round((F.col("t_end") - F.col("t_start")) * 1000).cast("bigint")
+    rows = _timed_instances(spark, data_dir).select("inst_id", "seq_id", "event", duration.alias("duration_ms"))
+    usual = readings.exact_quantiles(rows.select(F.col("event").alias("kind"), F.col("duration_ms").alias("value")), [0.25, 0.5, 0.75])
+    low, middle, high = (F.col("quantiles")[i] for i in range(3))
+    limits = usual.select(F.col("kind").alias("event"), middle.alias("usual_ms"), (high + F.lit(float(factor)) * (high - low)).alias("limit_ms"))
+    return rows.join(limits, "event").where("duration_ms > limit_ms").select("inst_id", "seq_id", "event", "duration_ms", "usual_ms", "limit_ms")
+
+
+def forecast_open_episodes(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """For each episode still running, the ``k`` labels most likely to start next and how soon.
+
+    What followed the label of its last instance in closed episodes decides.
+    """
+    log = current_log(spark, data_dir, ["inst_id", "seq_id", "event", "t_start"])
+    log = log.where("seq_id is not null and event is not null and t_start >= 0 and t_start < double('infinity')")
+    status = read_table(spark, data_dir, "episodes").where("status in ('open', 'closed')").select("seq_id", "status")
+    log = log.join(status, "seq_id")
+    following = following_labels(log.where("status = 'closed'"), k)
+    last = log.where("status = 'open'").groupBy("seq_id").agg(F.max(F.struct("t_start", "event", "inst_id"))["event"].alias("last_event"))
+    return last.join(following, "last_event").select("seq_id", "rank", "last_event", "next_event", "share", "wait_s")
+
+
+def following_labels(log: DataFrame, k: int) -> DataFrame:
+    """Per label the ``k`` labels that follow it most often, with their share and the median wait (the lower of two)."""
+    order = Window.partitionBy("seq_id").orderBy("t_start", "event", "inst_id")
+    steps = log.select(F.col("event").alias("last_event"), F.lead("event").over(order).alias("next_event"),
+                       (F.lead("t_start").over(order) - F.col("t_start")).alias("wait_s")).where("next_event is not null")
+    counts = steps.groupBy("last_event", "next_event").agg(F.count("*").alias("n"), F.expr("percentile_disc(0.5) within group (order by wait_s)").alias("wait_s"))
+    label = Window.partitionBy("last_event")
+    ranked = counts.withColumn("share", F.col("n") / F.sum("n").over(label)).withColumn("rank", F.row_number().over(label.orderBy(F.col("n").desc(), "next_event")))
+    return ranked.where(F.col("rank") <= k).drop("n")
+
+
+def aborted_episode_patterns(spark: SparkSession, data_dir: str, min_support: float = 0.15) -> DataFrame:
+    """Label sets and how much more common they are in aborted episodes than in closed ones.
+
+    A set is listed if it reaches ``min_support`` in either; chi2 tells how clearly the two differ.
+    """
+    check_threshold("min_support", min_support)
+    episodes = read_table(spark, data_dir, "episodes").where("status in ('aborted', 'closed')").select("seq_id", "status")
+    b = write_table(episode_baskets(spark, data_dir).join(episodes, "seq_id"), fresh_dir(spark, "finished-episodes"))
+    total = {s: episodes.where(F.col("status") == s).count() for s in ("aborted", "closed")}
+    sets = None
+    for s, n in total.items():
+        if n:
+            found = itemsets.frequent_itemsets(b.where(F.col("status") == s).drop("status"), F.lit(n), min_support).select("events")
+            sets = found if sets is None else sets.union(found)
+    if sets is None:
+        sets = spark.createDataFrame([], "events array<string>")
+    counts = rules.set_counts(b, sets.distinct(), "status", list(total))
+    a, c = (F.lit(float(total[s])) for s in ("aborted", "closed"))
+    held = F.col("n_aborted") + F.col("n_closed")
+    share = lambda s: (F.col(f"n_{s}") / F.nullif(F.lit(total[s]), F.lit(0))).alias(f"share_{s}")
+    chi2 = F.try_divide((a + c) * F.pow(F.col("n_aborted") * c - F.col("n_closed") * a, 2), a * c * held * (a + c - held))
+    return counts.select("events", "n_aborted", "n_closed", share("aborted"), share("closed"), chi2.alias("chi2"))
+
+
 _TIMED = f"""{CURRENT_LOG_CTE},
 timed AS (
   SELECT c.*, e.source, e.opened_at FROM ep_inst c JOIN episodes e USING (seq_id)
@@ -166,3 +231,29 @@ runs AS (SELECT user_id, event_type, state, run, min(ts) AS a, max(ts) AS b, cou
 SELECT user_id AS seq_id, event_type || ':' || state AS event, a AS t_start,
        coalesce(lead(a) OVER (PARTITION BY user_id, event_type ORDER BY run), b) AS t_end, n AS n_readings FROM runs
 """
+
+# Expected-result SQL (DuckDB): instances beyond the upper quartile plus three times the range between quartiles.
+UNUSUAL_DURATIONS_SQL = f"""WITH {_TIMED},
+lasting AS (SELECT inst_id, seq_id, event, round((t_end - t_start) * 1000)::BIGINT AS d FROM timed),
+usual AS (SELECT event, quantile_disc(d, 0.25) AS a, quantile_disc(d, 0.5) AS b, quantile_disc(d, 0.75) AS c FROM lasting GROUP BY 1)
+SELECT inst_id, seq_id, event, d AS duration_ms, b AS usual_ms, (c + 3 * (c - a))::DOUBLE AS limit_ms
+FROM lasting JOIN usual USING (event) WHERE d > c + 3 * (c - a)
+"""
+
+# Expected-result SQL (DuckDB): the three labels that most often follow an open episode's last one.
+FORECAST_OPEN_EPISODES_SQL = f"""WITH {CURRENT_LOG_CTE},
+placed AS (
+  SELECT seq_id, status, event, t_start, lead(event) OVER w AS next_event, lead(t_start) OVER w - t_start AS wait
+  FROM ep_inst JOIN episodes USING (seq_id) WHERE isfinite(t_start) AND t_start >= 0
+  WINDOW w AS (PARTITION BY seq_id ORDER BY t_start, event, inst_id)
+),
+steps AS (
+  SELECT event, next_event, count(*) AS n, quantile_disc(wait, 0.5) AS wait_s FROM placed
+  WHERE status = 'closed' AND next_event IS NOT NULL GROUP BY 1, 2
+),
+ranked AS (
+  SELECT *, n / sum(n) OVER (PARTITION BY event) AS share, row_number() OVER (PARTITION BY event ORDER BY n DESC, next_event) AS rank FROM steps
+)
+SELECT p.seq_id, r.rank, p.event AS last_event, r.next_event, r.share, r.wait_s
+FROM placed p JOIN ranked r USING (event) WHERE p.status = 'open' AND p.next_event IS NULL AND r.rank <= 3
+"""

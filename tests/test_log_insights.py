@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
 from chronoset.operators import coverage, precursors, readings, rules
 from chronoset.plans import log_insights
+from chronoset.plans.log_inputs import CURRENT_LOG_CTE
 from tests.conftest import assert_same, duck, rows
 
 CASES = [
@@ -17,6 +19,8 @@ CASES = [
     (log_insights.severe_event_precursors, log_insights.SEVERE_EVENT_PRECURSORS_SQL),
     (log_insights.missing_expected_events, log_insights.MISSING_EXPECTED_EVENTS_SQL),
     (log_insights.series_to_intervals, log_insights.SERIES_TO_INTERVALS_SQL),
+    (log_insights.unusual_durations, log_insights.UNUSUAL_DURATIONS_SQL),
+    (log_insights.forecast_open_episodes, log_insights.FORECAST_OPEN_EPISODES_SQL),
 ]
 INTERVALS = "seq_id long, event string, t_start double, t_end double"
 
@@ -110,3 +114,23 @@ def test_equally_strong_broken_rules_go_to_the_smallest_label(spark):
     found = rules.broken_rules(b, rules.directed_rules(b, F.lit(10), 0.5, 0.8))
     assert rows(found) == [(8, "c", "a", round(8 / 9, 9), 2)]
     assert rules.broken_rules(b, rules.directed_rules(b, F.lit(10), 1.0, 0.8)).count() == 0
+
+
+def test_aborted_episode_patterns_equal_counting_all_sets(spark, odd_dir):
+    status = dict(duck(odd_dir, "SELECT seq_id, status FROM episodes WHERE status IN ('aborted', 'closed')"))
+    total = Counter(status.values())
+    held = defaultdict(set)
+    for seq, event in duck(odd_dir, f"WITH {CURRENT_LOG_CTE} SELECT seq_id, event FROM presence"):
+        if seq in status:
+            held[seq].add(event)
+    single = Counter((event, status[seq]) for seq, events in held.items() for event in events)
+    common = {event for (event, s), n in single.items() if n / total[s] >= 0.15}
+    count = Counter((sets, status[seq]) for seq, events in held.items() for k in range(1, 6) for sets in combinations(sorted(events & common), k))
+    want = {sets: (count[sets, "aborted"], count[sets, "closed"]) for sets, s in count if count[sets, s] / total[s] >= 0.15}
+    got = {tuple(r["events"]): r for r in log_insights.aborted_episode_patterns(spark, odd_dir).collect()}
+    assert {k: (r["n_aborted"], r["n_closed"]) for k, r in got.items()} == want and max(map(len, want)) in (2, 3, 4)
+    a, c = total["aborted"], total["closed"]
+    for n_a, n_c in want.values():
+        r = next(r for r in got.values() if (r["n_aborted"], r["n_closed"]) == (n_a, n_c))
+        expected = [[a * (n_a + n_c) / (a + c), c * (n_a + n_c) / (a + c)], [a * (a + c - n_a - n_c) / (a + c), c * (a + c - n_a - n_c) / (a + c)]]
+        assert r["chi2"] == pytest.approx(sum((x - e) ** 2 / e for xs, es in zip(((n_a, n_c), (a - n_a, c - n_c)), expected, strict=True) for x, e in zip(xs, es, strict=True)))

@@ -1,10 +1,13 @@
 """Score texts with a bigram model: interpolated modified Kneser-Ney, counted over the corpus.
 
-Tasks count the word pairs of what they read and send sorted blocks of distinct pairs, cut into shards by
-the hash of the first word. Each shard becomes two files of sorted hash arrays in the shared folder: pairs
-with their counts, and words with what followed them. A third kind holds, for each word, how many different
-words it follows. Workers map the files into memory and look up a block of tokens at a time in sorted order.
-The model holds every pair that was counted, so its files grow with the corpus, and so does their number.
+Tasks count the word pairs of what they read and send blocks of distinct pairs, cut into shards by the hash
+of the whole pair, so a frequent word spreads over all shards. Each shard becomes a file of sorted hash arrays
+in the shared folder. What a shard knows of each word (how often it is followed, by how many words, and how
+many it follows) is summed over the shards by Spark and becomes the files of words. Workers map the files that
+a text needs into memory and look up a block of tokens at a time in sorted order.
+
+The model holds every pair that was counted, so its files grow with the corpus, and so does their number. A
+file's name follows from its shard, so neither the driver nor the tasks keep lists of files.
 """
 
 from __future__ import annotations
@@ -14,7 +17,8 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from chronoset.llm.shared_files import map_arrays, write_arrays
@@ -23,32 +27,48 @@ from chronoset.session import fresh_dir
 from chronoset.sources.sinks import write_table
 from chronoset.sources.tables import table_path
 
-#: Stand-ins for the beginning and the end of a text.
-BEGIN, END = np.uint64(1), np.uint64(2)
+#: Stands before the first word of a text and after its last one.
+EDGE = np.uint64(0)
+#: Bits of a word's hash.
+WORD_BITS = 48
 #: Pairs a task gathers before it sends their counts.
 FLUSH_PAIRS = 2_000_000
-#: Bytes of text behind each shard, which must fit into a task's memory (about 60 bytes for each distinct pair).
+#: Most bytes of text behind each file of pairs, which must fit into a task's memory (about 60 bytes for each distinct pair).
 SHARD_BYTES = 16_000_000
+#: Most words in a file of words, about.
+FILE_WORDS = 4_000_000
+#: Files that a worker keeps mapped.
+OPEN_FILES = 10_000
+#: What is known of a word: how often another token follows it, how many different ones follow it once, twice, three
+#: times, four times, and three times or more, and how many different ones it follows.
+WORD_COUNTS = ("total", "once", "twice", "thrice", "four_times", "often", "follows")
 _U = np.uint64
 
 
 def token_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all tokens of a block of texts, each text closed by ``END``, and where each text begins."""
+    """Hashes of all tokens of a block of texts, each text closed by ``EDGE``, and where each text begins."""
     words, rows = word_hashes(data, offsets)
-    return np.insert(np.maximum(words, _U(3)), rows[1:], END), rows + np.arange(len(rows))
+    return np.insert(np.maximum(words >> _U(64 - WORD_BITS), _U(1)), rows[1:], EDGE), rows + np.arange(len(rows))
 
 
-def contexts_of(tokens: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """What stands before each token; ``BEGIN`` before the first of a text."""
-    before = np.empty_like(tokens)
-    before[1:] = tokens[:-1]
-    before[rows[:-1]] = BEGIN
-    return before
+def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Hashes of word pairs."""
+    return mix(first * _U(0x9E3779B97F4A7C15) + second)
 
 
-def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Hashes of word pairs. ``second`` has the upper 48 bits of its hashes. Keys sort by the first word's upper 16 bits."""
-    return (first & _U(0xFFFF << 48)) | (mix(first * _U(3) + second) >> _U(16))
+def shard_of(keys: np.ndarray, shard_bits: int, key_bits: int = 64) -> np.ndarray:
+    """The shard of each key: its upper ``shard_bits``."""
+    return keys >> _U(1) >> _U(key_bits - 1 - shard_bits)
+
+
+def runs(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins, and the end of the last."""
+    return np.concatenate([[0], np.flatnonzero(values[1:] != values[:-1]) + 1, [len(values)]]) if len(values) else np.zeros(1, np.int64)
+
+
+def smallest(values: np.ndarray) -> np.ndarray:
+    """Whole numbers in the narrowest type that holds them all."""
+    return values.astype(np.min_scalar_type(int(values.max(initial=0))))
 
 
 def pack(values: np.ndarray, ascending: bool = False) -> bytes:
@@ -62,49 +82,41 @@ def unpack(data: bytes, kind: type, ascending: bool = False) -> np.ndarray:
     return np.cumsum(values, dtype=kind) if ascending else values
 
 
-def merged(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys in ascending order with the sums of their counts."""
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.empty(0, np.int64)
-    return keys[starts], np.add.reduceat(counts[order], starts, dtype=counts.dtype) if len(starts) else counts[:0]
-
-
-def _count(shards: int):
-    """Per task: distinct pairs with counts, in one row for each shard and flush."""
-    def send(tokens: list[np.ndarray], before: list[np.ndarray]) -> pa.RecordBatch:
-        size = sum(map(len, tokens))
-        words, number = np.unique(np.concatenate([*before, *tokens]), return_inverse=True)
-        pairs, counts = np.unique(number[:size].astype(np.uint64) << _U(32) | number[size:].astype(np.uint64), return_counts=True)
-        first, second = words[pairs >> _U(32)], words[pairs & _U(0xFFFFFFFF)] >> _U(16)
-        edges = np.searchsorted(first, np.array([k * (1 << 64) // shards for k in range(shards)], np.uint64))
-        rows = []
-        for k, (a, b) in enumerate(zip(edges.tolist(), [*edges[1:].tolist(), len(first)], strict=True)):
-            if b > a:
-                own, runs = np.unique(first[a:b], return_counts=True)
-                low = second[a:b]
-                rows.append((k, pack(own, True), pack(runs.astype(np.uint32)), pack(low.astype(np.uint32)) + pack((low >> _U(32)).astype(np.uint16)), pack(counts[a:b].astype(np.uint32))))
+def _count(shard_bits: int):
+    """Per task: distinct pairs with counts, in one row for each flush and shard that has any."""
+    def send(tokens: np.ndarray) -> pa.RecordBatch:
+        words, number = np.unique(tokens, return_inverse=True)
+        number = number.astype(np.uint64)
+        pairs, counts = np.unique(np.append(EDGE, number[:-1]) << _U(32) | number, return_counts=True)
+        first, second = words[pairs >> _U(32)], words[pairs & _U(0xFFFFFFFF)]
+        shard = smallest(shard_of(pair_keys(first, second), shard_bits))
+        order = np.argsort(shard, kind="stable")
+        shard, first, second, counts = shard[order], first[order], second[order], counts[order].astype(np.uint32)
+        rows, edges = [], runs(shard)
+        for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
+            own, times = np.unique(first[a:b], return_counts=True)
+            low = second[a:b]
+            rows.append((int(shard[a]), pack(own, True), pack(times.astype(np.uint32)),
+                         pack(low.astype(np.uint32)) + pack((low >> _U(32)).astype(np.uint16)), pack(counts[a:b])))
         return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], ["shard", "words", "runs", "seconds", "counts"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, before, size = [], [], 0
+        tokens, size = [], 0
         for batch in batches:
             for _, data, offsets in blocks(batch.column("text")):
-                t, rows = token_hashes(data, offsets)
-                tokens.append(t)
-                before.append(contexts_of(t, rows))
-                size += len(t)
+                tokens.append(token_hashes(data, offsets)[0])
+                size += len(tokens[-1])
                 if size >= FLUSH_PAIRS:
-                    yield send(tokens, before)
-                    tokens, before, size = [], [], 0
+                    yield send(np.concatenate(tokens))
+                    tokens, size = [], 0
         if size:
-            yield send(tokens, before)
+            yield send(np.concatenate(tokens))
 
     return run
 
 
-def _store_pairs(folder: str, shards: int):
-    """Merge the blocks of a shard, write its files, and pass on which words follow how many others."""
+def _store_pairs(folder: str):
+    """Merge the blocks of a shard, write its file, and pass on what it knows of each word."""
     def run(group: pa.Table) -> pa.Table:
         firsts, seconds, counts = [], [], []
         for r in group.to_pylist():
@@ -114,39 +126,31 @@ def _store_pairs(folder: str, shards: int):
             counts.append(unpack(r["counts"], np.uint32))
         first, second, counts = np.concatenate(firsts), np.concatenate(seconds), np.concatenate(counts)
         del firsts, seconds
-        order = np.argsort(pair_keys(first, second))
-        first, second, counts = first[order], second[order], counts[order]
         keys = pair_keys(first, second)
-        starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-        keys, first, second, counts = keys[starts], first[starts], second[starts], np.add.reduceat(counts, starts).astype(np.uint32)
-        words, total = merged(first, counts.astype(np.uint64))
-        kinds = [merged(first, (np.minimum(counts, 3) == k).astype(np.uint32))[1] for k in (1, 2, 3)]
-        followed, times = merged(second, np.ones(len(second), np.uint32))
-        shard = group["shard"][0].as_py()
-        edges = np.append(np.searchsorted(followed, np.array([k * (1 << 48) // shards for k in range(shards)], np.uint64)), len(followed))
-        parts = [(k, a, b) for k, (a, b) in enumerate(zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True)) if b > a]
-        pairs_file = write_arrays(folder, "pairs", key=keys, count=counts)
-        words_file = write_arrays(folder, "words", key=words, total=total, **{f"n{k + 1}": n for k, n in enumerate(kinds)})
-        n = len(parts)
-        return pa.table({
-            "shard": [shard] * n, "part": [k for k, _, _ in parts],
-            "followed": [pack(followed[a:b], True) for _, a, b in parts], "times": [pack(times[a:b]) for _, a, b in parts],
-            "pairs_file": [pairs_file] * n, "words_file": [words_file] * n,
-            "tokens": pa.array([int(total.sum())] * n, pa.int64()), "distinct": pa.array([len(words)] * n, pa.int64()),
-            "of_count": [[int((counts == k).sum()) for k in (1, 2, 3, 4)]] * n})
+        order = np.argsort(keys)
+        keys, first, second, counts = keys[order], first[order], second[order], counts[order]
+        starts = runs(keys)[:-1]
+        keys, first, second = keys[starts], first[starts], second[starts]
+        counts = np.add.reduceat(counts, starts, dtype=np.int64) if len(starts) else np.empty(0, np.int64)
+        write_arrays(folder, f"pairs-{group['shard'][0].as_py()}", key=keys, count=smallest(counts))
+
+        words, at = np.unique(np.concatenate([first, second]), return_inverse=True)
+        of_first, of_second = at[: len(keys)], at[len(keys) :]
+        add = lambda which, weights=None: np.bincount(which, weights, len(words)).astype(np.int64)
+        known = [add(of_first, counts), *[add(of_first[counts == k]) for k in (1, 2, 3, 4)], add(of_first[counts > 2]), add(of_second)]
+        return pa.table({"word": words.astype(np.int64), **dict(zip(WORD_COUNTS, known, strict=True))})
 
     return run
 
 
-def _store_followed(folder: str):
-    """Merge, for a range of words, how many different words each of them follows."""
+def _store_words(folder: str):
+    """Write a file of words; rows without a word only make sure that the file exists."""
     def run(group: pa.Table) -> pa.Table:
-        rows = group.to_pylist()
-        keys, times = merged(np.concatenate([unpack(r["followed"], np.uint64, True) for r in rows]),
-                             np.concatenate([unpack(r["times"], np.uint32) for r in rows]))
-        return pa.table({"part": [rows[0]["part"]], "file": [write_arrays(folder, "followed", key=keys, times=times)],
-                         "total": pa.array([int(times.sum())], pa.int64()), "of_count": [[int((times == k).sum()) for k in (1, 2, 3, 4)]],
-                         "more": pa.array([int((times > 2).sum())], pa.int64())})
+        shard = group["shard"][0].as_py()
+        group = group.filter(pc.is_valid(group["word"])).sort_by("word")
+        write_arrays(folder, f"words-{shard}", key=group["word"].to_numpy().astype(np.uint64),
+                     **{c: smallest(group[c].to_numpy()) for c in WORD_COUNTS if c not in ("thrice", "four_times")})
+        return pa.table({"shard": [shard]})
 
     return run
 
@@ -163,27 +167,26 @@ def discounts(of_count: list[int]) -> np.ndarray:
     return np.array([0.0, *[min(k, max(0.1, k - (k + 1) * share * n[k] / n[k - 1])) for k in (1, 2, 3)]])
 
 
-@lru_cache(maxsize=1)
-def _mapped(files: tuple[tuple[str, ...], ...]) -> list[list[dict[str, np.ndarray]]]:
-    return [[map_arrays(f) if f else {} for f in kind] for kind in files]
+_mapped = lru_cache(maxsize=OPEN_FILES)(map_arrays)
 
 
 class BigramModel:
-    """A trained model: paths of its files by shard (empty for none), and its totals."""
+    """A trained model: the folder of its files, how many bits of a key tell its file, and its totals."""
 
-    def __init__(self, files: tuple[tuple[str, ...], ...], tokens: int, distinct: int, pairs: int,
-                 of_pairs: list[int], of_followed: list[int], more: int):
-        self.files, self.tokens, self.distinct, self.pairs = files, tokens, distinct, pairs
-        self.pair_discount, self.word_discount = discounts(of_pairs), discounts(of_followed)
-        self.kinds = np.array([of_followed[0], of_followed[1], more], float)
+    def __init__(self, folder: str, pair_bits: int, word_bits: int, totals: Row):
+        self.folder, self.pair_bits, self.word_bits = folder, pair_bits, word_bits
+        self.tokens, self.distinct, self.pairs = totals["tokens"], totals["distinct"], totals["pairs"]
+        self.pair_discount, self.word_discount = discounts(list(totals["of_pairs"])), discounts(list(totals["of_words"]))
+        self.kinds = np.array([*totals["of_words"][:2], totals["more"]], float)
 
-    def look_up(self, kind: int, keys: np.ndarray, names: tuple[str, ...], bits: int = 64) -> list[np.ndarray]:
+    def look_up(self, kind: str, keys: np.ndarray, names: tuple[str, ...], shard_bits: int, key_bits: int = 64) -> list[np.ndarray]:
         """Values of ascending keys from the files of one kind; 0 for a key that isn't there."""
         out = [np.zeros(len(keys)) for _ in names]
-        shards = _mapped(self.files)[kind]
-        edges = np.append(np.searchsorted(keys, np.array([k * (1 << bits) // len(shards) for k in range(len(shards))], np.uint64)), len(keys))
-        for arrays, a, b in zip(shards, edges[:-1].tolist(), edges[1:].tolist(), strict=True):
-            if b > a and arrays:
+        shard = shard_of(keys, shard_bits, key_bits)
+        edges = runs(shard)
+        for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
+            arrays = _mapped(f"{self.folder}/{kind}-{shard[a]}")
+            if len(arrays["key"]):
                 at = np.minimum(np.searchsorted(arrays["key"], keys[a:b]), len(arrays["key"]) - 1)
                 hit = arrays["key"][at] == keys[a:b]
                 for values, name in zip(out, names, strict=True):
@@ -193,50 +196,50 @@ class BigramModel:
     def score(self, data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
         """Per text of a block: ``n_tokens``, ``n_known``, ``base_score`` and ``score``."""
         tokens, rows = token_hashes(data, offsets)
-        before = contexts_of(tokens, rows)
-        known, of_before = np.unique(before, return_inverse=True)
-        own = np.append(of_before[1:], 0)  # a token is the next one's context; the end counts like the beginning, the least hash
-        total, *followers = self.look_up(1, known, ("total", "n1", "n2", "n3"))
-        times = self.look_up(2, known >> _U(16), ("times",), 48)[0]
-        keys = pair_keys(before, tokens >> _U(16))
+        known, own = np.unique(tokens, return_inverse=True)
+        before = np.append(0, own[:-1])  # each text ends with the edge, the least hash, which also stands before the next one
+        total, *followers, follows = self.look_up("words", known, ("total", "once", "twice", "often", "follows"), self.word_bits, WORD_BITS)
+        keys = pair_keys(known[before], tokens)
         order = np.argsort(keys)
         counts = np.empty(len(keys))
-        counts[order] = self.look_up(0, keys[order], ("count",))[0]
+        counts[order] = self.look_up("pairs", keys[order], ("count",), self.pair_bits)[0]
 
-        spread = 1 / (self.distinct + 1)
+        lower = np.full(len(known), 1 / (self.distinct + 1))
         if self.pairs:
             left = float(self.word_discount[1:] @ self.kinds)
-            spread = (times - self.word_discount[np.minimum(times, 3).astype(int)] + left * spread) / self.pairs
-        lower = np.broadcast_to(spread, len(known))[own]
+            lower = (follows - self.word_discount[np.minimum(follows, 3).astype(int)] + left * lower) / self.pairs
         weight = sum(d * n for d, n in zip(self.pair_discount[1:], followers, strict=True))
         seen = np.maximum(total, 1)
-        p = (counts - self.pair_discount[np.minimum(counts, 3).astype(int)]) / seen[of_before] + np.where(total > 0, weight / seen, 1)[of_before] * lower
+        p = (counts - self.pair_discount[np.minimum(counts, 3).astype(int)]) / seen[before] + np.where(total > 0, weight / seen, 1)[before] * lower[own]
         base = np.log10((total + 1) / (self.tokens + self.distinct + 1))[own]
         add = lambda x: np.add.reduceat(x, rows[:-1])
         return {"n_tokens": np.diff(rows), "n_known": add((total > 0)[own].astype(np.int64)), "base_score": add(base), "score": add(np.log10(p))}
 
 
-def train(docs: DataFrame, text: str = "text", shards: int | None = None) -> BigramModel:
+def train(docs: DataFrame, text: str = "text", shard_bytes: int = SHARD_BYTES, file_words: int = FILE_WORDS) -> BigramModel:
     """Count all texts of ``docs`` and write the model's files to the shared folder. Null counts as empty.
 
-    ``shards`` is the number of files of each kind; by default it follows the size of the texts.
+    ``shard_bytes`` and ``file_words`` set how much goes into a file; they don't change any score.
     """
     spark = docs.sparkSession
-    shards = shards or 1 + (docs.agg(F.sum(F.octet_length(text))).first()[0] or 0) // SHARD_BYTES
     folder = fresh_dir(spark, "bigram-model")
-    blocks_of_pairs = docs.select(F.col(text).alias("text")).mapInArrow(_count(shards), "shard long, words binary, runs binary, seconds binary, counts binary")
-    stored = write_table(blocks_of_pairs.groupBy("shard").applyInArrow(
-        _store_pairs(folder, shards), "shard long, part long, followed binary, times binary, pairs_file string, words_file string, tokens long, distinct long, of_count array<long>"),
-        fresh_dir(spark, "followed-words"))
-    shard_rows = stored.drop("part", "followed", "times").dropDuplicates(["shard"]).collect()
-    word_rows = stored.select("part", "followed", "times").groupBy("part").applyInArrow(
-        _store_followed(folder), "part long, file string, total long, of_count array<long>, more long").collect()
-    pairs_files, words_files, followed_files = {r["shard"]: r["pairs_file"] for r in shard_rows}, {r["shard"]: r["words_file"] for r in shard_rows}, {r["part"]: r["file"] for r in word_rows}
-    add = lambda rows: [sum(r["of_count"][k] for r in rows) for k in range(4)]
-    return BigramModel(
-        tuple(tuple(kind.get(k, "") for k in range(shards)) for kind in (pairs_files, words_files, followed_files)),
-        sum(r["tokens"] for r in shard_rows), sum(r["distinct"] for r in shard_rows), sum(r["total"] for r in word_rows),
-        add(shard_rows), add(word_rows), sum(r["more"] for r in word_rows))
+    pair_bits = int((docs.agg(F.sum(F.octet_length(text))).first()[0] or 0) // shard_bytes).bit_length()
+    found = docs.select(F.col(text).alias("text")).mapInArrow(_count(pair_bits), "shard long, words binary, runs binary, seconds binary, counts binary")
+    nothing = F.lit(b"")  # one row without pairs for each shard, so that every file exists
+    every = spark.range(1 << pair_bits).select(F.col("id").alias("shard"), *[nothing.alias(c) for c in found.columns[1:]])
+    partial = found.union(every).groupBy("shard").applyInArrow(_store_pairs(folder), ", ".join(f"{c} long" for c in ("word", *WORD_COUNTS)))
+    words = write_table(partial.groupBy("word").agg(*[F.sum(c).alias(c) for c in WORD_COUNTS]), fresh_dir(spark, "bigram-words"))
+
+    total = lambda x: F.coalesce(F.sum(x), F.lit(0))
+    totals = words.agg(
+        F.count("*").alias("words"), total("total").alias("tokens"), F.count_if(F.col("total") > 0).alias("distinct"), total("follows").alias("pairs"),
+        F.array(*map(total, WORD_COUNTS[1:5])).alias("of_pairs"), F.array(*[F.count_if(F.col("follows") == k) for k in (1, 2, 3, 4)]).alias("of_words"),
+        F.count_if(F.col("follows") > 2).alias("more")).first()
+    word_bits = (totals["words"] // file_words).bit_length()
+    every = spark.range(1 << word_bits).select(F.col("id").alias("shard"))
+    placed = words.withColumn("shard", F.shiftright("word", WORD_BITS - word_bits)).unionByName(every, allowMissingColumns=True)
+    placed.groupBy("shard").applyInArrow(_store_words(folder), "shard long").count()
+    return BigramModel(folder, pair_bits, word_bits, totals)
 
 
 def score_texts(docs: DataFrame, model: BigramModel, text: str = "text") -> DataFrame:

@@ -49,18 +49,23 @@ def map_file(path: str) -> pa.NativeFile:
         return pa.memory_map(copy.name)
 
 
-def write_arrays(folder: str, name: str, **arrays: np.ndarray) -> str:
-    """Write arrays of one length as an uncompressed Arrow file; returns its path."""
+def write_arrays(folder: str, name: str, **arrays: np.ndarray) -> None:
+    """Write arrays of one length as an uncompressed Arrow file called ``name``.
+
+    The file gets its name once it is complete. A task that runs twice puts the same arrays in its place.
+    """
     batch = pa.RecordBatch.from_arrays([pa.array(a) for a in arrays.values()], list(arrays))
 
     def fill(out: pa.NativeFile) -> None:
         with pa.ipc.new_file(out, batch.schema) as file:
             file.write_batch(batch)
 
-    return write_file(folder, name, fill)
+    system, where = resolve(write_file(folder, name, fill))
+    system.move(where, f"{resolve(folder)[1]}/{name}")
 
 
 def map_arrays(path: str) -> dict[str, np.ndarray]:
-    """The arrays of a file, mapped into memory rather than read."""
-    batch = pa.ipc.open_file(map_file(path)).get_batch(0)
+    """The arrays of a file, mapped into memory rather than read. The mapping outlives the closed file."""
+    with map_file(path) as source:
+        batch = pa.ipc.open_file(source).get_batch(0)
     return {name: batch.column(name).to_numpy() for name in batch.schema.names}

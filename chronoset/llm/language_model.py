@@ -35,8 +35,8 @@ WORD_BITS = 48
 FLUSH_PAIRS = 2_000_000
 #: Most bytes of text behind each file of pairs, which must fit into a task's memory (about 60 bytes for each distinct pair).
 SHARD_BYTES = 16_000_000
-#: Most words in a file of words, about.
-FILE_WORDS = 4_000_000
+#: Most words in a file of words, about. One task sorts them, at some 250 bytes each.
+FILE_WORDS = 500_000
 #: Files that a worker keeps mapped.
 OPEN_FILES = 10_000
 #: What is known of a word: how often another token follows it, how many different ones follow it once, twice, three
@@ -149,7 +149,7 @@ def _store_words(folder: str):
         shard = group["shard"][0].as_py()
         group = group.filter(pc.is_valid(group["word"])).sort_by("word")
         write_arrays(folder, f"words-{shard}", key=group["word"].to_numpy().astype(np.uint64),
-                     **{c: smallest(group[c].to_numpy()) for c in WORD_COUNTS if c not in ("thrice", "four_times")})
+                     **{c: smallest(group[c].to_numpy()) for c in group.column_names[1:-1]})
         return pa.table({"shard": [shard]})
 
     return run
@@ -237,7 +237,7 @@ def train(docs: DataFrame, text: str = "text", shard_bytes: int = SHARD_BYTES, f
         F.count_if(F.col("follows") > 2).alias("more")).first()
     word_bits = (totals["words"] // file_words).bit_length()
     every = spark.range(1 << word_bits).select(F.col("id").alias("shard"))
-    placed = words.withColumn("shard", F.shiftright("word", WORD_BITS - word_bits)).unionByName(every, allowMissingColumns=True)
+    placed = words.drop("thrice", "four_times").withColumn("shard", F.shiftright("word", WORD_BITS - word_bits)).unionByName(every, allowMissingColumns=True)
     placed.groupBy("shard").applyInArrow(_store_words(folder), "shard long").count()
     return BigramModel(folder, pair_bits, word_bits, totals)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chronoset.operators import coverage, itemsets, precursors, readings, rules
+from chronoset.operators import coverage, history, itemsets, precursors, readings, rules
 from chronoset.plans.log_inputs import CURRENT_LOG_CTE, EPISODE_N, current_log, episode_baskets, episode_count, episode_instances
 from chronoset.schemas import check_threshold
 from chronoset.session import fresh_dir
@@ -90,6 +90,16 @@ def unusual_durations(spark: SparkSession, data_dir: str, factor: float = 3) ->
     return rows.join(limits, "event").where("duration_ms > limit_ms").select("inst_id", "seq_id", "event", "duration_ms", "usual_ms", "limit_ms")
 
 
+def support_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each label's support as the log showed it at the end of each day, beside today's count.
+
+    It shows how long results take to settle: late rows make early counts too low, later revisions and tombstones
+    may have made them too high.
+    """
+    log = read_table(spark, data_dir, "interval_log").select("inst_id", "rev", "deleted", "seq_id", "event", "arrived_at")
+    return history.support_by_day(log, read_table(spark, data_dir, "episodes").select("seq_id", "opened_at"))
+
+
 def forecast_open_episodes(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """For each episode still running, the ``k`` labels most likely to start next and how soon.
 
@@ -257,3 +267,23 @@ ranked AS (
 SELECT p.seq_id, r.rank, p.event AS last_event, r.next_event, r.share, r.wait_s
 FROM placed p JOIN ranked r USING (event) WHERE p.status = 'open' AND p.next_event IS NULL AND r.rank <= 3
 """
+
+# Expected-result SQL (DuckDB): the log is resolved anew for every day.
+SUPPORT_HISTORY_SQL = f"""WITH {CURRENT_LOG_CTE},
+days AS (SELECT DISTINCT arrived_at::DATE AS day FROM interval_log),
+as_of AS (
+  SELECT day, inst_id, arg_max_null(seq_id, rev) AS seq_id, arg_max_null(event, rev) AS event, max(rev) AS rev,
+         arg_max(deleted, rev) AS deleted
+  FROM days JOIN interval_log ON arrived_at::DATE <= day GROUP BY 1, 2
+),
+shown AS (
+  SELECT day, event, count(DISTINCT seq_id) AS n FROM as_of JOIN episodes USING (seq_id)
+  WHERE NOT deleted AND event IS NOT NULL AND opened_at::DATE <= day GROUP BY 1, 2
+),
+final AS (
+  SELECT day, event, count(*) AS n FROM presence JOIN episodes USING (seq_id) JOIN days ON opened_at::DATE <= day GROUP BY 1, 2
+)
+SELECT day, event, coalesce(shown.n, 0) AS seq_count,
+       coalesce(shown.n, 0) / (SELECT count(*) FROM episodes WHERE opened_at::DATE <= day) AS support, coalesce(final.n, 0) AS final_count
+FROM shown FULL JOIN final USING (day, event)
+"""

@@ -9,7 +9,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from chronoset.operators import coverage, precursors, readings, rules
+from chronoset.operators import coverage, history, precursors, readings, rules
 from chronoset.plans import log_insights
 from chronoset.plans.log_inputs import CURRENT_LOG_CTE
 from tests.conftest import assert_same, duck, rows
@@ -21,6 +21,7 @@ CASES = [
     (log_insights.series_to_intervals, log_insights.SERIES_TO_INTERVALS_SQL),
     (log_insights.unusual_durations, log_insights.UNUSUAL_DURATIONS_SQL),
     (log_insights.forecast_open_episodes, log_insights.FORECAST_OPEN_EPISODES_SQL),
+    (log_insights.support_history, log_insights.SUPPORT_HISTORY_SQL),
 ]
 INTERVALS = "seq_id long, event string, t_start double, t_end double"
 
@@ -134,3 +135,16 @@ def test_aborted_episode_patterns_equal_counting_all_sets(spark, odd_dir):
         r = next(r for r in got.values() if (r["n_aborted"], r["n_closed"]) == (n_a, n_c))
         expected = [[a * (n_a + n_c) / (a + c), c * (n_a + n_c) / (a + c)], [a * (a + c - n_a - n_c) / (a + c), c * (a + c - n_a - n_c) / (a + c)]]
         assert r["chi2"] == pytest.approx(sum((x - e) ** 2 / e for xs, es in zip(((n_a, n_c), (a - n_a, c - n_c)), expected, strict=True) for x, e in zip(xs, es, strict=True)))
+
+
+def test_support_history_follows_revisions(spark):
+    """Episode 1 has "a" until a tombstone comes, episode 2 opens after its rows arrive, and two instances share a label."""
+    log = [(1, 1, False, 1, "a", 1), (1, 1, False, 1, "a", 1), (1, 2, True, 1, "a", 3), (2, 1, False, 2, "a", 1), (3, 1, False, 2, "a", 2),
+           (4, 1, False, 1, "b", 4), (4, 2, False, 1, "c", 4), (5, 1, False, 9, "a", 1), (6, 1, False, None, "a", 1), (7, 1, False, 1, None, 1)]
+    day = lambda c: F.expr(f"timestamp'2026-03-01 23:59:59' + make_interval(0, 0, 0, {c} - 1)")
+    rows_of = lambda t: spark.createDataFrame(t, "inst_id long, rev int, deleted boolean, seq_id long, event string, d int").withColumn("arrived_at", day("d"))
+    episodes = spark.createDataFrame([(1, 1), (2, 3)], "seq_id long, d int").withColumn("opened_at", day("d"))
+    found = sorted((r["day"].day, *r[1:]) for r in history.support_by_day(rows_of(log), episodes).collect())
+    assert found == [(1, "a", 1, 1.0, 0), (1, "c", 0, 0.0, 1), (2, "a", 1, 1.0, 0), (2, "c", 0, 0.0, 1), (3, "a", 1, 0.5, 1), (3, "c", 0, 0.0, 1),
+                     (4, "a", 1, 0.5, 1), (4, "c", 1, 0.5, 1)]
+    assert not history.support_by_day(rows_of([]), episodes).count()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -13,32 +13,21 @@ from chronoset.plans.log_inputs import CURRENT_LOG_CTE, EPISODE_N
 from chronoset.schemas import INTERVAL_LOG
 from chronoset.session import fresh_dir, scalar
 from chronoset.sources.tables import read_table, table_glob
-from chronoset.streaming.runner import batch_sink, latest_by_key, read_sink, run_available
+from chronoset.streaming.runner import batch_sink, latest_by_key, read_arriving, read_sink, run_available
 
 RECORD = T.StructType([f for f in INTERVAL_LOG.fields if f.name != "origin"])
 
 
-def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
+def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The log as a file stream with the declared schema, oldest files first."""
-    return (
-        spark.readStream.schema(INTERVAL_LOG)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(path)
-        .select(*RECORD.fieldNames())
-    )
+    return read_arriving(spark, INTERVAL_LOG, path, max_files_per_trigger).select(*RECORD.fieldNames())
 
 
-def current_state_changes(stream: DataFrame) -> DataFrame:
-    """Per inst_id, its highest revision so far, re-emitted whenever a batch touches it.
-
-    A streaming aggregation (update mode) keeps the running maximum of
-    (rev, values...) per instance in the state store, so copies and revisions that
-    arrive after a newer one change nothing. A tombstone is passed on like any
-    revision; readers of the stored table resolve it.
-    """
+def batch_top_revisions(batch: DataFrame) -> DataFrame:
+    """Per inst_id, its highest revision in ``batch``; a tombstone is kept like any revision."""
     fields = [c for c in RECORD.fieldNames() if c != "inst_id"]
-    agg = stream.groupBy("inst_id").agg(F.max(F.struct(*fields)).alias("_top"))
-    return agg.select("inst_id", *[F.col(f"_top.{c}").alias(c) for c in fields])
+    top = Window.partitionBy("inst_id").orderBy(*[F.col(c).desc() for c in fields])
+    return batch.withColumn("_rk", F.row_number().over(top)).filter(F.col("_rk") == 1).select(*RECORD.fieldNames())
 
 
 def _dirs(spark: SparkSession, name: str, work_dir: str | None) -> tuple[str, str]:
@@ -47,11 +36,15 @@ def _dirs(spark: SparkSession, name: str, work_dir: str | None) -> tuple[str, st
 
 
 def maintain_current_state(spark: SparkSession, source: str, work_dir: str | None = None,
-                           max_files_per_trigger: int = 1) -> DataFrame:
-    """Run the revision-resolving stream and return the current instances it maintains."""
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run the revision-resolving stream and return the current instances it maintains.
+
+    Copies and revisions that arrive after a newer one change nothing.
+    """
     sink, checkpoint = _dirs(spark, "current_state_stream", work_dir)
-    run_available(current_state_changes(read_log_stream(spark, source, max_files_per_trigger)),
-                  batch_sink(sink), checkpoint, output_mode="update")
+    store = batch_sink(sink)
+    run_available(read_log_stream(spark, source, max_files_per_trigger),
+                  lambda batch, batch_id: store(batch_top_revisions(batch), batch_id), checkpoint)
     rows = read_sink(spark, sink, RECORD)
     latest = latest_by_key(rows, ["inst_id"], order="rev")
     return latest.filter(~F.col("deleted")).drop("deleted", "batch_id")
@@ -133,23 +126,27 @@ def stream_sequence_assembly(spark: SparkSession, data_dir: str, work_dir: str |
     seq_dir = os.path.join(base, "sequences")
     episodes = read_table(spark, data_dir, "episodes").select("seq_id")
     store_changes = batch_sink(changes_dir)
-    store_sequences = batch_sink(seq_dir)
+    touched_dir = os.path.join(base, "touched")
+    store_sequences, store_touched = batch_sink(seq_dir), batch_sink(touched_dir)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        store_changes(batch, batch_id)
+        store_changes(batch_top_revisions(batch), batch_id)
         state = read_sink(spark, changes_dir, RECORD).filter(F.col("batch_id") <= batch_id)
-        # A revision may move an instance, so the episodes it was in before change as well.
-        moved = state.join(batch.select("inst_id").distinct(), "inst_id", "left_semi")
-        touched = moved.select("seq_id").filter(F.col("seq_id").isNotNull()).distinct()
-        members = state.join(touched, "seq_id", "left_semi").select("inst_id").distinct()
-        cur = latest_by_key(state.join(members, "inst_id", "left_semi"), ["inst_id"], order="rev")
-        cur = cur.filter(~F.col("deleted")).join(touched, "seq_id", "left_semi").join(episodes, "seq_id", "left_semi")
-        rebuilt = sequences.assemble_sequences(cur, all_ids=touched.join(episodes, "seq_id", "left_semi"),
-                                               with_inst_id=True)
-        store_sequences(rebuilt, batch_id)
-
-    run_available(current_state_changes(read_log_stream(spark, source or table_glob(data_dir, "interval_log"))),
-                  on_batch, os.path.join(base, "checkpoint"), output_mode="update")
+        added, earlier = state.filter(F.col("batch_id") == batch_id), state.filter(F.col("batch_id") < batch_id)
+        touched, latest = added.select("seq_id"), added
+        if batch_id > 0:
+            # A revision may move an instance, so the episodes it was in before change as well.
+            moved = earlier.join(added.select("inst_id"), "inst_id", "left_semi")
+            touched = touched.union(moved.select("seq_id"))
+        store_touched(touched.join(episodes, "seq_id", "left_semi").distinct(), batch_id)
+        touched = read_sink(spark, touched_dir, episodes.schema).filter(F.col("batch_id") == batch_id).select("seq_id")
+        if batch_id > 0:
+            members = state.join(touched, "seq_id", "left_semi").select("inst_id")
+            latest = latest_by_key(state.join(members, "inst_id", "left_semi"), ["inst_id"], order="rev")
+        cur = latest.filter(~F.col("deleted")).join(touched, "seq_id", "left_semi")
+        store_sequences(sequences.assemble_sequences(cur, all_ids=touched, with_inst_id=True), batch_id)
+
+    run_available(read_log_stream(spark, source or table_glob(data_dir, "interval_log")), on_batch, os.path.join(base, "checkpoint"))
     latest = latest_by_key(read_sink(spark, seq_dir, SEQUENCE_ROW), ["seq_id"]).drop("batch_id")
     empty = F.array().cast(SEQUENCE_ROW["instances"].dataType)
     out = episodes.join(latest, "seq_id", "left").select("seq_id", F.coalesce("instances", empty).alias("instances"))

@@ -7,9 +7,20 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chronoset.sources.versioned import folder_exists
 
+#: Bytes of files that a micro-batch takes in, about. Every batch looks up what earlier ones stored and has fixed costs,
+#: so a backlog of many small files is read in few batches.
+BATCH_BYTES = 1 << 30
+
+
+def read_arriving(spark: SparkSession, schema: StructType, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The Parquet files at ``path`` as a stream, oldest first, in batches of ``BATCH_BYTES`` or of so many files."""
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if max_files_per_trigger is None else ("maxFilesPerTrigger", max_files_per_trigger)
+    return spark.readStream.schema(schema).option(*limit).parquet(path)
+
 
 def batch_sink(path: str) -> Callable[[DataFrame, int], None]:
     """A foreachBatch function writing each batch to ``path/batch_id=<n>`` (replacing it)."""

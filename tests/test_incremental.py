@@ -69,6 +69,16 @@ def test_dedup_stream_passes_each_revision_once(spark, small_dir):
     assert got.count() == log.select("inst_id", "rev").distinct().count() == got.select("inst_id", "rev").distinct().count()
 
 
+def test_log_streams_take_a_backlog_of_small_files_at_once(spark, small_dir):
+    root, dirs = _stage(spark, small_dir, "interval_log", 3, "arrived_at")
+    _arrive(dirs, inbox := os.path.join(root, "inbox"))
+    jobs = {"stream_dedup_instances": "sink", "stream_windowed_event_counts": "sink", "stream_sequence_assembly": "sequences", "stream_pair_support": "store/pairs",
+            "stream_event_support": "store/events"}
+    for name, stored in jobs.items():
+        getattr(log_stream, name)(spark, small_dir, work_dir=os.path.join(root, name), source=inbox)
+        assert len([x for x in os.listdir(os.path.join(root, name, stored)) if x[0] != "."]) == 1, name
+
+
 def test_json_ingest_stream_resumes(spark, small_dir):
     from chronoset.sources import json_lines
 

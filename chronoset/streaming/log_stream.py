@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -50,13 +51,29 @@ def maintain_current_state(spark: SparkSession, source: str, work_dir: str | Non
     return latest.filter(~F.col("deleted")).drop("deleted", "batch_id")
 
 
+def new_records_sink(path: str) -> Callable[[DataFrame, int], None]:
+    """A foreachBatch function that stores the record revisions which no earlier batch has stored.
+
+    What is stored is also what later batches are compared with, so nothing has to stay in memory between them.
+    """
+    store = batch_sink(path)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = batch.dropDuplicates(["inst_id", "rev"])
+        if batch_id > 0:
+            seen = read_sink(batch.sparkSession, path, batch.select("inst_id", "rev").schema).filter(F.col("batch_id") < batch_id)
+            seen = seen.select(F.col("inst_id").alias("_inst_id"), F.col("rev").alias("_rev"))
+            new = new.join(seen, F.col("inst_id").eqNullSafe(F.col("_inst_id")) & F.col("rev").eqNullSafe(F.col("_rev")), "left_anti")
+        store(new, batch_id)
+
+    return write
+
+
 def stream_dedup_instances(spark: SparkSession, data_dir: str, work_dir: str | None = None,
                            source: str | None = None) -> DataFrame:
     """Each record revision passed on exactly once (redelivered copies dropped), in any order of files."""
     sink, checkpoint = _dirs(spark, "dedup_stream", work_dir)
-    stream = read_log_stream(spark, source or table_glob(data_dir, "interval_log"))
-    stream = stream.dropDuplicates(["inst_id", "rev"])
-    run_available(stream, batch_sink(sink), checkpoint)
+    run_available(read_log_stream(spark, source or table_glob(data_dir, "interval_log")), new_records_sink(sink), checkpoint)
     return read_sink(spark, sink, RECORD).drop("batch_id")
 
 

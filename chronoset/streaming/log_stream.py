@@ -180,19 +180,24 @@ def stream_windowed_event_counts(spark: SparkSession, data_dir: str, work_dir: s
                                  source: str | None = None) -> DataFrame:
     """Records per label and UTC hour of arrival; copies count once.
 
-    The stream drops copies of a record revision, then keeps a running count per
-    (label, hour) in state; each batch emits the counts it changed (update mode). No row is
-    too late, so the result is exact for any order of files.
+    Each batch stores the record revisions that are new and how many of them each (label, hour) has; the counts of
+    all batches add up. No row is too late, so the result is exact for any order of files.
     """
     sink, checkpoint = _dirs(spark, "arrival_monitor_stream", work_dir)
-    stream = read_log_stream(spark, source or table_glob(data_dir, "interval_log"))
-    stream = stream.dropDuplicates(["inst_id", "rev"])
-    counts = stream.groupBy("event", F.window("arrived_at", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("n_records"), F.sum(F.col("deleted").cast("long")).alias("n_tombstones"))
-    counts = counts.select("event", F.col("w.start").alias("window_start"), "n_records", "n_tombstones")
-    run_available(counts, batch_sink(sink), checkpoint, output_mode="update")
-    rows = read_sink(spark, sink, WINDOW_ROW)
-    return latest_by_key(rows, ["event", "window_start"]).drop("batch_id")
+    records_dir = os.path.join(os.path.dirname(sink), "records")
+    store_records, store_counts = new_records_sink(records_dir), batch_sink(sink)
+    stream = read_log_stream(spark, source or table_glob(data_dir, "interval_log")).select("inst_id", "rev", "event", "deleted", "arrived_at")
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        store_records(batch, batch_id)
+        new = read_sink(spark, records_dir, batch.schema).filter(F.col("batch_id") == batch_id)
+        counts = new.groupBy("event", F.window("arrived_at", "1 hour").alias("w")).agg(
+            F.count(F.lit(1)).alias("n_records"), F.sum(F.col("deleted").cast("long")).alias("n_tombstones"))
+        store_counts(counts.select("event", F.col("w.start").alias("window_start"), "n_records", "n_tombstones"), batch_id)
+
+    run_available(stream, on_batch, checkpoint)
+    return read_sink(spark, sink, WINDOW_ROW).groupBy("event", "window_start").agg(
+        F.sum("n_records").alias("n_records"), F.sum("n_tombstones").alias("n_tombstones"))
 
 
 # Expected-result SQL (DuckDB) for the final state of the log streams.

@@ -79,6 +79,17 @@ def test_log_streams_take_a_backlog_of_small_files_at_once(spark, small_dir):
         assert len([x for x in os.listdir(os.path.join(root, name, stored)) if x[0] != "."]) == 1, name
 
 
+def test_arrival_counts_resume_and_count_late_copies_once(spark):
+    """Made-up log: the second file brings a copy of a record and a new revision."""
+    root = tempfile.mkdtemp(prefix="chronoset-copies-")
+    inbox, work = os.path.join(root, "inbox"), os.path.join(root, "work")
+    for k, revisions in enumerate([[(1, 1, 10, "a", False), (2, 1, 10, "a", False)], [(1, 1, 10, "a", False), (2, 2, 10, "a", True)]]):
+        _log_rows(spark, revisions).withColumn("origin", F.lit("x")).coalesce(1).write.parquet(os.path.join(root, f"f{k}"))
+        _arrive([os.path.join(root, f"f{k}")], inbox)
+        got = log_stream.stream_windowed_event_counts(spark, root, work_dir=work, source=inbox)
+    assert [(r["event"], r["n_records"], r["n_tombstones"]) for r in got.collect()] == [("a", 3, 1)]
+
+
 def test_json_ingest_stream_resumes(spark, small_dir):
     from chronoset.sources import json_lines
 

@@ -11,7 +11,7 @@ from chronoset.schemas import INSTANCE, SEQ_JSON
 from chronoset.session import fresh_dir
 from chronoset.sources import json_lines
 from chronoset.sources.tables import table_glob
-from chronoset.streaming.runner import batch_sink, read_sink, run_available
+from chronoset.streaming.runner import batch_sink, read_arriving, read_sink, run_available
 
 LOADED = T.StructType([
     T.StructField("seq_id", T.LongType()), T.StructField("n_instances", T.IntegerType()),
@@ -24,20 +24,19 @@ QUARANTINED = T.StructType([
 
 
 def stream_json_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None,
-                       source: str | None = None, max_files_per_trigger: int = 1) -> DataFrame:
+                       source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Load valid lines and quarantine bad ones as export files arrive; return the loaded table."""
     base = work_dir or fresh_dir(spark, "json_ingest_stream")
     loaded_dir, bad_dir = os.path.join(base, "loaded"), os.path.join(base, "quarantine")
     load, quarantine = batch_sink(loaded_dir), batch_sink(bad_dir)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = json_lines.parse_lines(batch).persist()
-        load(json_lines.valid_sequences(parsed.drop("reason", "instances")), batch_id)
-        quarantine(json_lines.invalid_lines(parsed.drop("reason", "instances")), batch_id)
+        parsed = json_lines.parse_lines(batch).drop("body").persist()
+        load(json_lines.parsed_sequences(parsed), batch_id)
+        quarantine(json_lines.parsed_rejects(parsed), batch_id)
         parsed.unpersist()
 
-    stream = (spark.readStream.schema(SEQ_JSON).option("maxFilesPerTrigger", max_files_per_trigger)
-              .parquet(source or table_glob(data_dir, "seq_json")))
+    stream = read_arriving(spark, SEQ_JSON, source or table_glob(data_dir, "seq_json"), max_files_per_trigger)
     run_available(stream, on_batch, os.path.join(base, "checkpoint"))
     return read_sink(spark, loaded_dir, LOADED).drop("batch_id")
 

@@ -56,8 +56,6 @@ OTHER = ("the driver must show a license to the officer", "a license plate was f
          "work is under way in the city", "version 3 of the report is out", "the authors thank all readers", "all of the seats are reserved",
          "released under pressure", "this work is hard", "subject to the terms of the agreement")
 FAMILIES = (None, *NOTICES)
-#: Every notice holds one of these words at least; a paragraph with none of them isn't classified.
-MARKERS = tuple(sorted({w for texts in NOTICES.values() for x in texts for w in x.split() if len(w) > 5} | {"cc", "cc0", "mit", "bsd", "gpl"}))
 #: Documents that lend a piece each to train the other class, about.
 SAMPLE = 2000
 FEATURES = 1 << 14
@@ -81,24 +79,19 @@ def _plain_words(text: Column) -> Column:
     return words_of(F.regexp_replace(F.lower(text), "[^\\p{L}\\p{N}]+", " "))
 
 
-def pieces(docs: DataFrame, marked: bool = True) -> DataFrame:
+def pieces(docs: DataFrame) -> DataFrame:
     """The pieces of every paragraph in ``body``: ``kept`` as it is, ``row``, ``paragraph`` from 0, and ``words``.
 
-    Blank lines separate paragraphs. A line is cut into pieces of up to ``WINDOW`` words; one more piece joins its end
-    with the lines that follow, where a wrapped notice goes on. ``marked``: only lines that hold one of ``MARKERS``, on
-    their own or with the next ones.
+    Blank lines separate paragraphs. Each line is cut into pieces of up to ``WINDOW`` words, so that a short notice on a
+    line of its own stands alone. A paragraph of several lines is also cut as a whole, so that a notice may be wrapped
+    anywhere. Pieces overlap by half, and every word is in one.
     """
     half = WINDOW // 2
     blocks = docs.select("kept", F.monotonically_increasing_id().alias("row"), F.posexplode(F.split("body", r"\n(?:[\x20\t\r]*+\n)+")).alias("paragraph", "block"))
-    rows = blocks.select("kept", "row", "paragraph", F.split("block", "\n").alias("lines")).select("*", F.posexplode("lines").alias("i", "line"))
-    after = lambda k: F.coalesce(F.get("lines", F.col("i") + k), F.lit(""))
-    rows = rows.select("kept", "row", "paragraph", _plain_words(F.col("line")).alias("own"), _plain_words(F.concat_ws(" ", after(1), after(2))).alias("more"))
     cut = lambda w: F.transform(F.sequence(F.lit(0), F.greatest(F.size(w) - half - 1, F.lit(0)), F.lit(half)), lambda k: F.slice(w, k + 1, WINDOW))
-    seam = F.when(F.size("more") > 0, F.array(F.concat(F.slice("own", F.greatest(F.size("own") - half + 1, F.lit(1)), half), F.slice("more", 1, half))))
-    every = F.concat(cut(F.col("own")), F.coalesce(seam, F.array().cast("array<array<string>>")))
-    if marked:
-        every = F.filter(every, lambda w: F.arrays_overlap(w, F.array(*map(F.lit, MARKERS))))
-    return rows.select("kept", "row", "paragraph", F.explode(every).alias("words")).where("size(words) > 0")
+    lines = F.filter(F.transform(F.split("block", "\n"), _plain_words), lambda w: F.size(w) > 0)
+    every = let(lines, lambda x: F.concat(F.flatten(F.transform(x, cut)), F.when(F.size(x) > 1, let(F.flatten(x), cut)).otherwise(F.array().cast("array<array<string>>"))))
+    return blocks.select("kept", "row", "paragraph", F.explode(every).alias("words"))
 
 
 def train(sample: DataFrame) -> LogisticRegressionModel:
@@ -147,7 +140,7 @@ def find_licences(docs: DataFrame, text: str = "text") -> DataFrame:
 
     # One piece of each document that a hash picks, so the sample covers the whole table and stays small.
     n = docs.count()
-    sample = pieces(docs.where(F.pmod(F.xxhash64("body"), F.lit(max(n, 1))) < SAMPLE), marked=False).where("size(words) > 3")
+    sample = pieces(docs.where(F.pmod(F.xxhash64("body"), F.lit(max(n, 1))) < SAMPLE)).where("size(words) > 3")
     sample = sample.groupBy("row").agg(F.min_by("words", F.xxhash64("words")).alias("words")).select("words")
     scored = predict(pieces(docs), train(sample))
     closest = let(closest_notice(F.col("words")), lambda c: F.struct(((c["share"] >= CONFIRM) & (c["family"] == F.col("family"))).alias("known"), c["share"].alias("share")))

@@ -66,12 +66,16 @@ def refresh_counts(spark: SparkSession, store: str, new_rows: DataFrame, episode
     before = changes(spark, store, "baskets", done).groupBy("seq_id").agg(F.max_by(F.struct("labels", "counted"), "refresh").alias("b")).select("seq_id", "b.*")
 
     # A revision may move an instance, so the episodes it was in before are touched as well.
-    moved = log.join(added.select("inst_id").distinct(), "inst_id", "left_semi").select("seq_id")
+    # The first refresh has nothing earlier to look up.
+    moved = (log.join(added.select("inst_id"), "inst_id", "left_semi") if done else added).select("seq_id")
     listed_since = before.join(listed, "seq_id", "left").where(F.col("counted") != is_listed).select("seq_id")
     touched = keep("touched", moved.union(listed_since).where("seq_id is not null").distinct())
 
-    members = log.join(touched, "seq_id", "left_semi").select("inst_id").distinct()
-    current = current_view(latest_revisions(log.join(members, "inst_id", "left_semi"))).where("event is not null")
+    latest = added
+    if done:
+        members = log.join(touched, "seq_id", "left_semi").select("inst_id")
+        latest = latest_revisions(log.join(members, "inst_id", "left_semi").select("inst_id", "rev", "seq_id", "event", "deleted"))
+    current = current_view(latest).where("event is not null")
     after = touched.join(mining.baskets(current.join(touched, "seq_id", "left_semi")), "seq_id", "left").join(listed, "seq_id", "left")
     after = keep("baskets", after.select("seq_id", F.coalesce("labels", F.array().cast("array<string>")).alias("labels"), is_listed.alias("counted"),
                                          F.lit(done + 1).alias("refresh")))

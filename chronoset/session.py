@@ -36,6 +36,15 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), "chronoset", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def parts(df: DataFrame, rows: int = 250_000) -> int:
+    """How many parts hold about ``rows`` rows of ``df`` each, but at least one for every core.
+
+    Sorts and joins over that many parts need the same memory in each task, however large the table is.
+    ``df`` is counted, so it should be a stored table.
+    """
+    return max(df.sparkSession.sparkContext.defaultParallelism, df.count() // rows)
+
+
 def scalar(df: DataFrame, expr: Column) -> Column:
     """A one-value aggregate of ``df`` as a scalar-subquery column.
 

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chronoset.session import scalar
+from chronoset.session import parts, scalar
 
 #: Stands for "until today" where a day ends a period.
 OPEN_END = date(9999, 12, 31)
@@ -23,7 +23,7 @@ def valid_periods(log: DataFrame) -> DataFrame:
     A revision is replaced on the first day a higher one has arrived. Redelivered copies change nothing.
     """
     higher = Window.partitionBy("inst_id").orderBy("rev").rangeBetween(1, Window.unboundedFollowing)
-    periods = log.withColumn("since", utc_date("arrived_at")).withColumn("until", F.coalesce(F.min("since").over(higher), F.lit(OPEN_END)))
+    periods = log.repartition(parts(log), "inst_id").withColumn("since", utc_date("arrived_at")).withColumn("until", F.coalesce(F.min("since").over(higher), F.lit(OPEN_END)))
     return periods.where("not deleted and event is not null and since < until").select("seq_id", "event", "since", "until")
 
 
@@ -36,7 +36,8 @@ def support_by_day(log: DataFrame, episodes: DataFrame) -> DataFrame:
     per label, and the calendar that goes to all tasks, have a row for each day at most.
     """
     opened = episodes.select("seq_id", utc_date("opened_at").alias("opened"))
-    held = valid_periods(log).join(opened, "seq_id").withColumn("since", F.greatest("since", "opened")).where("since < until").distinct()
+    n = parts(log)
+    held = valid_periods(log).repartition(n, "seq_id").join(opened.repartition(n, "seq_id"), "seq_id").withColumn("since", F.greatest("since", "opened")).where("since < until").distinct()
     earlier = Window.partitionBy("seq_id", "event").orderBy("since", "until").rowsBetween(Window.unboundedPreceding, -1)
     apart = held.withColumn("since", F.greatest("since", F.max("until").over(earlier))).where("since < until")
 

@@ -6,13 +6,14 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chronoset.operators import current
+from chronoset.operators import current, history
 
 
 @pytest.fixture(scope="module")
 def long_log(spark) -> DataFrame:
     return spark.range(4_000_000).select(
-        F.col("id").alias("inst_id"), F.lit(1).alias("rev"), (F.col("id") % 100_000).alias("seq_id"), F.lit("a").alias("event"), F.lit(False).alias("deleted"),
+        F.col("id").alias("inst_id"), F.lit(1).alias("rev"), (F.col("id") % 100_000).alias("seq_id"), F.lit("a").alias("event"),
+        F.lit(0.0).alias("t_start"), F.lit(1.0).alias("t_end"), F.lit(False).alias("deleted"),
         F.timestamp_seconds(F.col("id") % 1000).alias("arrived_at"))
 
 
@@ -20,5 +21,13 @@ def largest_part(df: DataFrame) -> int:
     return df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
 
+def largest_file(spark, pattern: str) -> int:
+    return spark.read.parquet(pattern).groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0]
+
+
 def test_current_instances_of_a_long_log(long_log):
     assert largest_part(current.current_instances(long_log, ["seq_id", "event"])) < 300_000
+
+
+def test_valid_periods_of_a_long_log(long_log):
+    assert largest_part(history.valid_periods(long_log)) < 300_000

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chronoset.session import fresh_dir
+from chronoset.session import fresh_dir, parts
 from chronoset.sources.sinks import write_table
 
 
@@ -198,14 +198,14 @@ def chain_hierarchy(instances: DataFrame, n, min_support: float, max_level: int
     Each sequence keeps, per frequent chain, the earliest end at which the chain can be
     completed (a greedy choice that is optimal for extension); extending by label b takes
     the least end among b's instances starting at or after it. Frontiers are written out
-    at every level to bound lineage.
+    at every level to bound lineage, and joined in more parts when there are more of them.
     """
     spark = instances.sparkSession
     s = F.lit(float(min_support))
     iv = write_table(instances.select("seq_id", "event", "t_start", "t_end").distinct(),
                      fresh_dir(spark, "chain_intervals"))
-    frontier = iv.groupBy("seq_id", "event").agg(F.min("t_end").alias("end")).select(
-        "seq_id", F.array("event").alias("chain"), "end")
+    frontier = write_table(iv.groupBy("seq_id", "event").agg(F.min("t_end").alias("end")).select(
+        "seq_id", F.array("event").alias("chain"), "end"), fresh_dir(spark, "chains_frontier1"))
     levels = []
     k = 1
     while True:
@@ -217,11 +217,13 @@ def chain_hierarchy(instances: DataFrame, n, min_support: float, max_level: int
         levels.append(counts)
         if max_level is not None and k >= max_level:
             break
-        frontier = frontier.join(counts.select("chain"), "chain", "left_semi")
+        ends = frontier.join(counts.select("chain"), "chain", "left_semi")
         if k == 1:
             labels = counts.select(F.col("chain")[0].alias("event"))
             nxt = iv.join(labels, "event", "left_semi")
-        step = frontier.join(nxt.select("seq_id", F.col("event").alias("_b"), "t_start", "t_end"), "seq_id").filter(
+        n_parts = max(parts(frontier), parts(iv))
+        nexts = nxt.select("seq_id", F.col("event").alias("_b"), "t_start", "t_end").repartition(n_parts, "seq_id")
+        step = ends.repartition(n_parts, "seq_id").join(nexts, "seq_id").filter(
             (F.col("t_start") >= F.col("end")) & ~F.array_contains("chain", F.col("_b")))
         frontier = step.groupBy("seq_id", F.concat("chain", F.array("_b")).alias("chain")).agg(F.min("t_end").alias("end"))
         frontier = write_table(frontier, fresh_dir(spark, f"chains_frontier{k + 1}"))

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chronoset.operators import current, history
+from chronoset.operators import current, history, temporal
+from chronoset.session import shared_dir
 
 
 @pytest.fixture(scope="module")
@@ -31,3 +32,12 @@ def test_current_instances_of_a_long_log(long_log):
 
 def test_valid_periods_of_a_long_log(long_log):
     assert largest_part(history.valid_periods(long_log)) < 300_000
+
+
+def test_chains_of_many_sequences(spark):
+    k = F.col("id") % 2
+    pairs = spark.range(4_000_000).select(F.floor(F.col("id") / 2).alias("seq_id"), F.when(k == 0, "a").otherwise("b").alias("event"),
+                                          k.cast("double").alias("t_start"), k.cast("double").alias("t_end"))
+    found = temporal.chain_hierarchy(pairs, F.lit(2_000_000), 0.5, max_level=2).where("level = 2").collect()
+    assert [(r["chain"], r["seq_count"]) for r in found] == [(["a", "b"], 2_000_000)]
+    assert largest_file(spark, f"{shared_dir(spark)}/chronoset/chains_frontier2-*") < 200_000

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from chronoset.operators import mining
 from chronoset.operators.merge import STATE_COLUMNS, current_view, latest_revisions
 from chronoset.schemas import INTERVAL_LOG
+from chronoset.session import parts
 from chronoset.sources import versioned
 
 #: What the store keeps of each refresh.
@@ -59,21 +60,24 @@ def refresh_counts(spark: SparkSession, store: str, new_rows: DataFrame, episode
     """Merge ``new_rows`` (log rows) into the store at ``store``; return the event and pair counts."""
     done = complete_version(spark, store)
     keep = lambda name, df: versioned.commit(df, os.path.join(store, name), done + 1)
-    added = keep("revisions", latest_revisions(new_rows.select(*STATE_COLUMNS)))
+    added = keep("revisions", latest_revisions(new_rows.select(*STATE_COLUMNS).repartition(parts(new_rows), "inst_id")))
     log = changes(spark, store, "revisions", done).unionByName(added)
+    # Joins of the whole log follow the parts of their keys, so that no task sorts a part that grows with the log.
+    # Few keys are sent to all tasks instead.
+    n_parts = parts(log)
     listed = episodes.select("seq_id").distinct().withColumn("_listed", F.lit(True))
     is_listed = F.coalesce("_listed", F.lit(False))
     before = changes(spark, store, "baskets", done).groupBy("seq_id").agg(F.max_by(F.struct("labels", "counted"), "refresh").alias("b")).select("seq_id", "b.*")
 
     # A revision may move an instance, so the episodes it was in before are touched as well.
     # The first refresh has nothing earlier to look up.
-    moved = (log.join(added.select("inst_id"), "inst_id", "left_semi") if done else added).select("seq_id")
+    moved = (log.join(added.select("inst_id").repartition(n_parts, "inst_id"), "inst_id", "left_semi") if done else added).select("seq_id")
     listed_since = before.join(listed, "seq_id", "left").where(F.col("counted") != is_listed).select("seq_id")
     touched = keep("touched", moved.union(listed_since).where("seq_id is not null").distinct())
 
     latest = added
     if done:
-        members = log.join(touched, "seq_id", "left_semi").select("inst_id")
+        members = log.join(touched.repartition(n_parts, "seq_id"), "seq_id", "left_semi").select("inst_id").repartition(n_parts, "inst_id")
         latest = latest_revisions(log.join(members, "inst_id", "left_semi").select("inst_id", "rev", "seq_id", "event", "deleted"))
     current = current_view(latest).where("event is not null")
     after = touched.join(mining.baskets(current.join(touched, "seq_id", "left_semi")), "seq_id", "left").join(listed, "seq_id", "left")

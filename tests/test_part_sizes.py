@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chronoset.operators import current, history, temporal
+from chronoset.operators import current, history, refresh, temporal
 from chronoset.session import shared_dir
 
 
@@ -41,3 +41,9 @@ def test_chains_of_many_sequences(spark):
     found = temporal.chain_hierarchy(pairs, F.lit(2_000_000), 0.5, max_level=2).where("level = 2").collect()
     assert [(r["chain"], r["seq_count"]) for r in found] == [(["a", "b"], 2_000_000)]
     assert largest_file(spark, f"{shared_dir(spark)}/chronoset/chains_frontier2-*") < 200_000
+
+
+def test_a_refresh_with_many_new_rows(spark, long_log, tmp_path):
+    counts = refresh.refresh_counts(spark, str(tmp_path), long_log, spark.range(100_000).withColumnRenamed("id", "seq_id"))
+    assert [tuple(r) for r in counts["events"].collect()] == [("a", 100_000)]
+    assert largest_file(spark, str(tmp_path / "revisions" / "*")) < 300_000

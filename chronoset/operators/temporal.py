@@ -65,12 +65,37 @@ def _self_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     return a.join(b, keys).filter(F.col("event_a") != F.col("event_b"))
 
 
+#: A sequence with more distinct intervals is dense: its pairs are not compared one by one.
+DENSE = 200
+
+
 def relation_presence(instances: DataFrame) -> DataFrame:
     """Per sequence: the distinct (event_a, relation, event_b) shown by some instance pair,
     a != b, x of a first (earlier start, or same start and no later end); the relation is
     the first of ``RELATIONS`` that holds.
 
-    Every relation is found without comparing all instance pairs of a sequence:
+    Sequences of up to ``DENSE`` intervals are dealt out once, and each is compared where it lies. The few dense
+    ones are spread over many tasks.
+    """
+    # Storing the distinct intervals cuts the lineage, so the log is resolved once, not once per branch.
+    iv = write_table(instances.select("seq_id", "event", "t_start", "t_end").distinct(), fresh_dir(instances.sparkSession, "relation_intervals"))
+    dense = iv.groupBy("seq_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > DENSE).select("seq_id")
+    dense = write_table(dense, fresh_dir(iv.sparkSession, "dense_sequences"))
+    return _compared(iv.join(dense, "seq_id", "left_anti"), parts(iv, 100_000)).unionByName(_dense_presence(iv.join(dense, "seq_id", "left_semi")))
+
+
+def _compared(iv: DataFrame, n_parts: int) -> DataFrame:
+    """The relations of short sequences, from all pairs of their intervals."""
+    dealt = iv.repartition(n_parts, "seq_id")
+    side = lambda name: dealt.select("seq_id", F.struct("event", "t_start", "t_end").alias(name))
+    x, y = F.col("x"), F.col("y")
+    first = (x["t_start"] < y["t_start"]) | ((x["t_start"] == y["t_start"]) & (x["t_end"] <= y["t_end"]))
+    return side("x").join(side("y"), "seq_id").where((x["event"] != y["event"]) & first).select(
+        "seq_id", x["event"].alias("event_a"), _relation(x, y).alias("relation"), y["event"].alias("event_b")).distinct()
+
+
+def _dense_presence(iv: DataFrame) -> DataFrame:
+    """The relations of dense sequences, each found without comparing all pairs of intervals:
 
     * before      -- per-label aggregates: min end of a < max start of b;
     * equals      -- equi-join on (sequence, start, end);
@@ -83,11 +108,6 @@ def relation_presence(instances: DataFrame) -> DataFrame:
       greatest end matter. So a dense sequence spreads over many tasks, and its work grows far slower than its
       pairs of instances.
     """
-    iv = instances.select("seq_id", "event", "t_start", "t_end").distinct()
-    # Five branches read the distinct intervals; storing them once cuts the lineage so the
-    # log is resolved and shuffled once, not once per branch.
-    iv = write_table(iv, fresh_dir(iv.sparkSession, "relation_intervals"))
-
     per_label = iv.groupBy("seq_id", "event").agg(F.min("t_end").alias("min_end"), F.max("t_start").alias("max_start"))
     before = _pairs_per_sequence(per_label, lambda a, b: a["min_end"] < b["max_start"], "before")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import defaultdict
 from itertools import combinations
 
@@ -62,3 +63,9 @@ def test_a_sequence_of_100000_instances_ends(spark):
     dense = spark.range(100_000).select(F.lit(1).alias("seq_id"), F.concat(F.lit("e"), F.col("id") % 20).alias("event"), start.alias("t_start"))
     found = temporal.relation_presence(dense.withColumn("t_end", F.col("t_start") + 20_000 * F.rand(2)))
     assert {r["relation"]: r["n"] for r in found.groupBy("relation").agg(F.count("*").alias("n")).collect()} == {"before": 380, "overlaps": 380, "contains": 380}
+
+
+def test_short_sequences_are_dealt_out_once(spark, capsys):
+    temporal._compared(spark.createDataFrame(table(5, 20, 6), SCHEMA), 3).explain()
+    keys = re.findall(r"Exchange hashpartitioning\((\w+)#\w+, (\w+)", capsys.readouterr().out)
+    assert keys and set(keys) == {("seq_id", "3")}

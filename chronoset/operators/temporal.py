@@ -5,6 +5,8 @@ Only well-formed intervals take part (both ends present, not NaN, 0 <= start <=
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -167,44 +169,52 @@ def relation_hierarchy(instances: DataFrame, n, min_support: float, max_level: i
 
     A pattern (e1..ek; r12, r13, r23, r14, ...) holds in a sequence that has instances x1..xk of these distinct labels, in
     order of (start, end, label), with relation r of ``RELATIONS`` between each two. Every part of a frequent pattern is
-    frequent, so a level grows from the occurrences of the last one's frequent patterns: each is joined, on its last
-    instance, with the frequent pairs that begin there. Returns ``level``, ``events``, ``relations``,
-    ``seq_count`` and ``support``; level 1 has no relations.
+    frequent, so a level grows from the occurrences of the last one's frequent patterns: two that differ only in their last
+    instance make one of the next level, if those two instances form a frequent pair. Returns ``level``, ``events``,
+    ``relations``, ``seq_count`` and ``support``; level 1 has no relations.
 
-    Occurrences are kept, as a pattern can't be told from those of its pairs. Their number grows with the product of
-    the members' instances in a sequence; a higher ``min_support`` or a ``max_level`` limits it.
+    Occurrences of frequent patterns are kept, as a pattern can't be told from those of its pairs; the others are only
+    counted. Their number grows with the product of the members' instances in a sequence; a higher ``min_support`` or a
+    ``max_level`` limits it.
     """
     spark = instances.sparkSession
     keep = lambda df, name: write_table(df, fresh_dir(spark, name))
-    iv = instances.select("seq_id", F.struct("t_start", "t_end", "event").alias("x")).distinct()
-
-    def frequent(occurrences: DataFrame, level: int) -> DataFrame:
-        counts = occurrences.select("seq_id", "events", "relations").distinct().groupBy("events", "relations").agg(F.count(F.lit(1)).alias("seq_count"))
-        counts = counts.withColumn("support", F.col("seq_count") / n).where(F.col("support") >= F.lit(float(min_support)))
-        return keep(counts.select(F.lit(level).alias("level"), "events", "relations", "seq_count", "support"), "relation-patterns")
-
-    none = F.array().cast("array<string>")
-    found = keep(iv.select("seq_id", F.array("x").alias("members"), F.array("x.event").alias("events"), none.alias("relations")), "occurrences")
-    level, levels, pairs = 1, [frequent(found, 1)], None
+    number = F.monotonically_increasing_id()
+
+    def frequent(occurrences: DataFrame, pattern: list[str]) -> DataFrame:
+        counts = occurrences.select("seq_id", *pattern).distinct().groupBy(*pattern).agg(F.count(F.lit(1)).alias("seq_count"))
+        return counts.withColumn("support", F.col("seq_count") / n).where(F.col("support") >= F.lit(float(min_support)))
+
+    iv = keep(instances.select("seq_id", "event", "t_start", "t_end").distinct(), "relation-intervals")
+    # Numbers stand for labels and patterns from here on. Those of labels keep their order.
+    labels = keep(frequent(iv, ["event"]).orderBy("event").select(
+        number.alias("pattern"), F.array("event").alias("events"), F.array().cast("array<string>").alias("relations"), "seq_count", "support"), "relation-patterns")
+    found = iv.join(labels.select(F.col("events")[0].alias("event"), "pattern"), "event").select(
+        "seq_id", F.lit(0).cast("long").alias("stem"), "pattern", F.struct("t_start", "t_end", F.col("pattern").alias("label")).alias("last"))
+    level, levels, pairs = 1, [labels], None
     while not levels[-1].isEmpty() and level != max_level:
-        found = found.join(levels[-1], ["events", "relations"], "left_semi")
-        if pairs is None:
-            iv = found.select("seq_id", F.col("members")[0].alias("y"))
-            grown = found.withColumn("x", F.col("members")[0]).join(iv, "seq_id").where("x < y")
-        else:
-            pairs = keep(found.select("seq_id", F.col("members")[0].alias("x"), F.col("members")[1].alias("y")), "pairs") if level == 2 else pairs
-            grown = found.withColumn("x", F.element_at("members", -1)).join(pairs, ["seq_id", "x"])
-        grown = grown.where(~F.array_contains("events", F.col("y.event")))
-        found = keep(grown.select(
-            "seq_id", F.concat("members", F.array("y")).alias("members"), F.concat("events", F.array("y.event")).alias("events"),
-            F.concat("relations", F.transform("members", lambda m: _relation(m, F.col("y")))).alias("relations")), "occurrences")
-        pairs = found if pairs is None else pairs
+        # An occurrence is its last instance and the number of its stem, the occurrence without that instance.
+        found = keep(found.withColumn("id", number), "occurrences")
+        dealt = found.repartition(parts(found, 100_000), "seq_id", "stem")
+        x, y = F.col("x"), F.col("y")
+        grown = dealt.select("seq_id", "stem", "id", F.col("pattern").alias("first"), F.col("last").alias("x")).join(
+            dealt.select("seq_id", "stem", F.col("pattern").alias("second"), F.col("last").alias("y")), ["seq_id", "stem"])
+        grown = grown.where((x["label"] != y["label"]) & (x < y)).withColumn("relation", _relation(x, y))
+        if pairs is not None:
+            grown = grown.join(pairs, (x["label"] == pairs["a"]) & (y["label"] == pairs["b"]) & (grown["relation"] == pairs["r"]), "left_semi")
+        kinds = keep(frequent(grown, ["first", "second", "relation"]).withColumn("pattern", number), "relation-kinds")
+        pairs = kinds.select(F.col("first").alias("a"), F.col("second").alias("b"), F.col("relation").alias("r")) if pairs is None else pairs
+        named = lambda key: levels[-1].select(F.col("pattern").alias(key), F.struct("events", "relations").alias(f"_{key}"))
+        # The second pattern's last relations are those of the new instance to the stem.
+        stem = F.slice("_second.relations", (level - 1) * (level - 2) // 2 + 1, level - 1)
+        levels.append(keep(kinds.join(named("first"), "first").join(named("second"), "second").select(
+            "pattern", F.concat("_first.events", F.slice("_second.events", -1, 1)).alias("events"),
+            F.concat("_first.relations", stem, F.array("relation")).alias("relations"), "seq_count", "support"), "relation-patterns"))
+        found = grown.join(kinds.select("first", "second", "relation", "pattern"), ["first", "second", "relation"]).select(
+            "seq_id", F.col("id").alias("stem"), "pattern", y.alias("last"))
         level += 1
-        levels.append(frequent(found, level))
-    out = levels[0]
-    for more in levels[1:]:
-        out = out.unionByName(more)
-    return out
+    out = [df.select(F.lit(k).alias("level"), "events", "relations", "seq_count", "support") for k, df in enumerate(levels, 1)]
+    return reduce(DataFrame.unionByName, out)
 
 
 def chain_hierarchy(instances: DataFrame, n, min_support: float, max_level: int | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import random
 import re
 from collections import defaultdict
@@ -11,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chronoset.operators import temporal
+from chronoset.session import shared_dir
 
 SCHEMA = "seq_id long, event string, t_start double, t_end double"
 
@@ -47,6 +49,16 @@ def test_hierarchy_equals_a_search_over_all_tuples(spark):
     assert temporal.relation_hierarchy(spark.createDataFrame([], SCHEMA), F.lit(0), 0.5).count() == 0
 
 
+def test_occurrences_of_rare_patterns_are_not_stored(spark):
+    spans = [(0.0, 9.0), (0.0, 12.0), (10.0, 12.0), (9.0, 12.0), (5.0, 12.0), (5.0, 9.0), (5.0, 8.0)]  # one for each relation
+    rows = [(s, event, *span) for s, b in enumerate(spans) for event, span in (("a", (0.0, 9.0)), ("b", b))]
+    stored = lambda: set(glob.glob(f"{shared_dir(spark)}/chronoset/occurrences-*"))
+    earlier = stored()
+    got = temporal.relation_hierarchy(spark.createDataFrame(rows, SCHEMA), F.lit(7), 0.5).collect()
+    assert {(tuple(r["events"]), r["seq_count"]) for r in got} == {(("a",), 7), (("b",), 7)}
+    assert sum(spark.read.parquet(folder).count() for folder in stored() - earlier) == len(rows)
+
+
 @pytest.mark.parametrize("instances,span", [(1500, 900), (1200, 40), (20, 6)])
 def test_relations_of_dense_sequences_equal_all_pairs(spark, instances, span):
     rows = table(2, instances, span, "abcdefg")

@@ -9,13 +9,16 @@ built-in SQL functions and Spark's own models.
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronoset.llm.columns import let, words_of
+from chronoset.llm.columns import let
 from chronoset.session import fresh_dir, scalar
 from chronoset.sources.sinks import write_table
 from chronoset.sources.tables import table_path
@@ -66,38 +69,69 @@ UNKNOWN = 0.001
 #: Words of a paragraph read at a time. A notice inside a long paragraph then stands out from its
 #: surroundings; pieces overlap by half.
 WINDOW = 24
+#: Words whose pieces are looked at together, a multiple of half a piece.
+STRETCH = 48
 #: Share of a known notice's word pairs that a piece must hold to confirm its family.
 CONFIRM = 0.6
 
 
 def _terms(words: Column) -> Column:
     """Words and pairs of neighbouring words."""
-    return F.concat(words, F.transform(F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda w, i: F.concat_ws(" ", words[i], w)))
+    return F.concat(words, F.transform(F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda w, i: F.concat(words[i], F.lit(" "), w)))
 
 
-def _plain_words(text: Column) -> Column:
-    return words_of(F.regexp_replace(F.lower(text), "[^\\p{L}\\p{N}]+", " "))
+def _plain_lines(text: str) -> Column:
+    """The words of every line that has any: letters and digits in lower case."""
+    plain = F.transform(F.split(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]+", " "), "\n"), lambda line: F.btrim(line))
+    return F.transform(F.filter(plain, lambda line: line != ""), lambda line: F.split(line, " "))
 
 
-def pieces(docs: DataFrame) -> DataFrame:
-    """The pieces of every paragraph in ``body``: ``kept`` as it is, ``row``, ``paragraph`` from 0, and ``words``.
+def _piece_size(at: Column, total: Column) -> Column:
+    """How many words the piece has that starts at ``at``, a multiple of half a piece, of ``total`` words; 0 if none does."""
+    return F.when((at == 0) | (total - at > WINDOW // 2), F.least(F.lit(WINDOW), total - at)).otherwise(0)
+
 
-    Blank lines separate paragraphs. Each line is cut into pieces of up to ``WINDOW`` words, so that a short notice on a
-    line of its own stands alone. A paragraph of several lines is also cut as a whole, so that a notice may be wrapped
-    anywhere. Pieces overlap by half, and every word is in one.
+def stretches(docs: DataFrame) -> DataFrame:
+    """The paragraphs in ``body``, in stretches with all words of the pieces that start in their first ``STRETCH`` words.
+
+    ``kept`` as it is, ``row``, ``paragraph`` from 0, ``words``, and how long the pieces are that start at each of the first
+    words (``in_line``) and at each half piece (``in_block``), 0 for none. Blank lines separate paragraphs. Each line is cut
+    into pieces of up to ``WINDOW`` words, so that a short notice on a line of its own stands alone. A paragraph of several
+    lines is also cut as a whole, so that a notice may be wrapped anywhere. Pieces overlap by half, and every word is in one.
     """
-    half = WINDOW // 2
     blocks = docs.select("kept", F.monotonically_increasing_id().alias("row"), F.posexplode(F.split("body", r"\n(?:[\x20\t\r]*+\n)+")).alias("paragraph", "block"))
-    cut = lambda w: F.transform(F.sequence(F.lit(0), F.greatest(F.size(w) - half - 1, F.lit(0)), F.lit(half)), lambda k: F.slice(w, k + 1, WINDOW))
-    lines = F.filter(F.transform(F.split("block", "\n"), _plain_words), lambda w: F.size(w) > 0)
-    every = let(lines, lambda x: F.concat(F.flatten(F.transform(x, cut)), F.when(F.size(x) > 1, let(F.flatten(x), cut)).otherwise(F.array().cast("array<array<string>>"))))
-    return blocks.select("kept", "row", "paragraph", F.explode(every).alias("words"))
+    half = WINDOW // 2
+    sizes = lambda n: F.flatten(F.transform(F.sequence(F.lit(0), n - 1, F.lit(half)), lambda k: F.concat(
+        F.array(_piece_size(k, n)), F.array_repeat(F.lit(0), F.least(F.lit(half), n - k) - 1))))
+
+    def stretch(text: Column, start: Column) -> Column:
+        in_block = F.transform(F.array(*map(F.lit, range(0, STRETCH, half))), lambda i: F.when(text["wrapped"], _piece_size(start + i, F.size(text["words"]))).otherwise(0))
+        return F.struct(F.slice(text["words"], start + 1, STRETCH + WINDOW - 1).alias("words"), F.slice(text["in_line"], start + 1, STRETCH).alias("in_line"),
+                        in_block.alias("in_block"))
+
+    starts = lambda text: F.sequence(F.lit(0), F.greatest(F.size(text["words"]) - 1, F.lit(0)), F.lit(STRETCH))
+    text = lambda lines: F.struct(F.flatten(lines).alias("words"), F.flatten(F.transform(lines, lambda line: sizes(F.size(line)))).alias("in_line"),
+                                  (F.size(lines) > 1).alias("wrapped"))
+    every = let(_plain_lines("block"), lambda lines: let(text(lines), lambda t: F.transform(starts(t), lambda k: stretch(t, k))))
+    return blocks.select("kept", "row", "paragraph", F.inline(every))
+
+
+def cut(stretches: DataFrame) -> DataFrame:
+    """The pieces that start in each stretch, with their ``words``."""
+    of = lambda sizes, step: F.transform(sizes, lambda n, i: F.slice("words", i * step + 1, n))
+    every = F.filter(F.concat(of("in_line", 1), of("in_block", WINDOW // 2)), lambda piece: F.size(piece) > 0)
+    return stretches.select("kept", "row", "paragraph", F.explode(every).alias("words"))
+
+
+def pieces(docs: DataFrame) -> DataFrame:
+    """The pieces of every paragraph in ``body``: ``kept`` as it is, ``row``, ``paragraph`` from 0, and ``words``."""
+    return cut(stretches(docs))
 
 
 def train(sample: DataFrame) -> LogisticRegressionModel:
     """The classifier. ``sample`` has ``words``; its pieces that hold a known notice don't count."""
     rows = [(float(FAMILIES.index(f)), x, 20.0) for f, texts in NOTICES.items() for x in texts] + [(0.0, x, 10.0) for x in OTHER]
-    known = sample.sparkSession.createDataFrame(rows, "label double, text string, weight double").select("label", _plain_words(F.col("text")).alias("words"), "weight")
+    known = sample.sparkSession.createDataFrame(rows, "label double, text string, weight double").select("label", F.flatten(_plain_lines("text")).alias("words"), "weight")
     clean = sample.where(closest_notice(F.col("words"))["share"] < CONFIRM).select(F.lit(0.0).alias("label"), "words", F.lit(1.0).alias("weight"))
     clean = write_table(clean, fresh_dir(sample.sparkSession, "licence-sample"))
     return LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=40, family="multinomial").fit(featurize(known.union(clean)))
@@ -116,6 +150,27 @@ def predict(pieces: DataFrame, model: LogisticRegressionModel) -> DataFrame:
     return scored.withColumn("best", best).select("*", "best.*").drop("best", "scores", "features")
 
 
+def within_reach(features: str, model: LogisticRegressionModel) -> Column:
+    """Whether a piece with any of these ``features`` could be a notice with a probability of ``SURE``.
+
+    It can't be if all features that speak for a family don't make up for the family's rarity: others only lower its
+    probability.
+    """
+    weights, common = model.coefficientMatrix.toArray(), model.interceptVector.toArray()
+    needed = math.log(SURE / (1 - SURE)) + common[0] - common[1:]
+    if needed.min() <= 0:
+        return F.lit(True)
+    shares = F.lit((np.maximum(weights[1:] - weights[0], 0) / needed[:, None]).max(axis=0))
+    return F.aggregate(F.unwrap_udt(features)["indices"], F.lit(0.0), lambda total, i: total + F.get(shares, i)) > 1 - 1e-6
+
+
+def likely_stretches(docs: DataFrame, model: LogisticRegressionModel) -> DataFrame:
+    """For every stretch its number of ``pieces``, and the ``stretch`` itself if one of them could be a notice, else null."""
+    count = F.size(F.array_remove(F.concat("in_line", "in_block"), 0))
+    whole = F.struct("kept", "row", "paragraph", "words", "in_line", "in_block")
+    return featurize(stretches(docs)).select(count.alias("pieces"), F.when(within_reach("features", model), whole).alias("stretch"))
+
+
 def closest_notice(words: Column) -> Column:
     """The family whose notice a piece holds the largest ``share`` of, by words and word pairs."""
     known = F.array(*[F.struct(F.lit(f).alias("family"), F.split(F.lit(x), " ").alias("words")) for f, texts in NOTICES.items() for x in texts])
@@ -142,12 +197,19 @@ def find_licences(docs: DataFrame, text: str = "text") -> DataFrame:
     n = docs.count()
     sample = pieces(docs.where(F.pmod(F.xxhash64("body"), F.lit(max(n, 1))) < SAMPLE)).where("size(words) > 3")
     sample = sample.groupBy("row").agg(F.min_by("words", F.xxhash64("words")).alias("words")).select("words")
-    scored = predict(pieces(docs), train(sample))
+    model = train(sample)
+    # Words and pairs are hashed once for each stretch, and again only for the pieces of those that could hold a notice.
+    looked = write_table(likely_stretches(docs, model), fresh_dir(docs.sparkSession, "licence-stretches"))
+    scored = predict(cut(looked.where("stretch is not null").select("stretch.*")), model)
     closest = let(closest_notice(F.col("words")), lambda c: F.struct(((c["share"] >= CONFIRM) & (c["family"] == F.col("family"))).alias("known"), c["share"].alias("share")))
-    # Of pieces that can't be notices only the probability is kept: it counts for the limit.
     likely = F.struct("kept", "row", "paragraph", "family", closest.alias("closest"))
     scored = write_table(scored.select("probability", F.when(F.col("probability") >= SURE, likely).alias("likely")), fresh_dir(docs.sparkSession, "licence-pieces"))
-    limit = scalar(scored.where("likely is null or not likely.closest.known"), F.percentile_approx("probability", 1 - UNKNOWN, 100_000))
+    # The limit for unknown notices is a rank among all pieces that no known one confirms; the unlikely ones only count.
+    unknown = scored.where("not likely.closest.known")
+    few, known = unknown.count(), scored.where("likely.closest.known").count()
+    others = (looked.agg(F.sum("pieces")).first()[0] or 0) - known
+    below = few - 1 - others + math.ceil((1 - UNKNOWN) * others)
+    limit = scalar(unknown, F.percentile_approx("probability", max(0.0, (below + 0.5) / max(few, 1)), 100_000))
     found = scored.where("likely is not null").select("likely.*", "probability").where(F.col("closest.known") | (F.col("probability") >= limit))
     notice = F.struct("closest.known", "closest.share", "probability", F.when(F.col("closest.known"), F.col("family")).otherwise("unknown").alias("family"))
     best = found.withColumn("notice", notice).groupBy("row", "paragraph").agg(F.max("notice").alias("notice"), F.first("kept").alias("kept"))
